@@ -58,7 +58,7 @@ def live_kpis(readings: DataFrame, as_of) -> DataFrame:
 
 def first_active_meters(readings: DataFrame, as_of, n: int = 5) -> DataFrame:
     """The ``n`` smallest meter IDs (binary text order) with a reading in the last hour."""
-    return (_last_hour(readings, as_of).groupBy("meter_id").agg()
+    return (_last_hour(readings, as_of).select("meter_id").distinct()
             .orderBy("meter_id").limit(n))
 
 
@@ -189,7 +189,7 @@ def rollup_freshness(hourly: DataFrame, daily: DataFrame, as_of,
 
 def region_key(readings: DataFrame) -> DataFrame:
     """One row per distinct meter: its region and display label."""
-    return (readings.groupBy("meter_id").agg()
+    return (readings.select("meter_id").distinct()
             .select("meter_id", region_of("meter_id").alias("region"),
                     region_label(region_of("meter_id")).alias("region_label"))
             .orderBy("meter_id"))

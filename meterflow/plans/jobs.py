@@ -486,10 +486,12 @@ def layout_benchmark(spark: SparkSession, day_table: str, out_dir: str, as_of) -
             for layout, path in tables.items():
                 store.compact_partitions(spark, path, LAYOUT_WIDTHS[layout])
         for layout, path in tables.items():
-            table = store.read_stored(spark, path)
+            table = store.read_stored(spark, path, LAYOUT_WIDTHS[layout])
             for q, build in BENCHMARK_QUERIES.items():
-                result = build(table, as_of)
-                ms = _elapsed_ms(result)
+                ms = _elapsed_ms(build(table, as_of))
+                kept = f"{out_dir}/results/q{q}_{layout}_{'compressed' if compressed else 'plain'}"
+                build(table, as_of).write.mode("overwrite").parquet(kept)
+                result = spark.read.parquet(kept)
                 if q not in reference:
                     reference[q] = result
                 elif not _same_rows(reference[q], result):

@@ -82,7 +82,7 @@ class Warehouse:
         return read_stored(self.spark, self.readings_path)
 
     def layout(self, layout: str) -> DataFrame:
-        return read_stored(self.spark, self.layout_path(layout))
+        return read_stored(self.spark, self.layout_path(layout), LAYOUT_WIDTHS[layout])
 
     def rollup(self, width: str) -> DataFrame:
         return read_rollup(self.spark, self.rollup_path(width))

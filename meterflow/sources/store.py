@@ -30,9 +30,29 @@ STAGING = "_staging"
 # ---------------------------------------------------------------- reading
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table with its partition column, typed by the fixed schema."""
-    return spark.read.schema(STORED_READINGS).parquet(path)
+WIDTH_KEY = "meterflow.chunk_width_seconds"
+
+
+def read_stored(spark: SparkSession, path: str, width=DAY) -> DataFrame:
+    """The stored table with its partition column, typed by the fixed schema.
+
+    ``width`` is the table's partition width; it is kept as metadata on the
+    ``chunk`` column so that time filters can derive a partition bound.
+    """
+    df = spark.read.schema(STORED_READINGS).parquet(path)
+    return with_chunk_width(df, width)
+
+
+def with_chunk_width(df: DataFrame, width) -> DataFrame:
+    """Record the partition width of ``df``'s ``chunk`` column in its metadata."""
+    return df.withColumn("chunk", F.col("chunk").alias("chunk", metadata={WIDTH_KEY: width_seconds(width)}))
+
+
+def chunk_width(df: DataFrame):
+    """Partition width (seconds) recorded on ``chunk``, or None when unknown."""
+    if "chunk" not in df.columns:
+        return None
+    return df.schema["chunk"].metadata.get(WIDTH_KEY)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -59,10 +79,15 @@ def scan_readings(spark: SparkSession, path: str, start=None, end=None, width=DA
     return df.select(*READING_COLUMNS)
 
 
-def since(df: DataFrame, bound, width=DAY) -> DataFrame:
-    """Rows with ``timestamp >= bound`` (no upper bound), pruning partitions when ``chunk`` is present."""
+def since(df: DataFrame, bound) -> DataFrame:
+    """Rows with ``timestamp >= bound`` (no upper bound).
+
+    When ``df`` carries a ``chunk`` column of known width, the bound is repeated
+    on it so that only partitions that can hold such rows are read.
+    """
     cond = F.col("timestamp") >= ts_lit(bound)
-    if "chunk" in df.columns:
+    width = chunk_width(df)
+    if width:
         cond = (F.col("chunk") >= F.lit(chunk_for_instant(bound, width))) & cond
     return df.where(cond)
 
@@ -166,7 +191,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def copy_with_layout(spark: SparkSession, src: str, dst: str, width) -> DataFrame:
     """Copy a stored table into ``width``-partitioned ranges; keys already in the copy are skipped."""
     append_new_keys(spark, read_stored(spark, src).select(*READING_COLUMNS), dst, width)
-    return read_stored(spark, dst)
+    return read_stored(spark, dst, width)
 
 
 def list_partitions(spark: SparkSession, path: str, width=DAY, older_than=None, as_of=None) -> DataFrame:
