@@ -282,3 +282,28 @@ FROM (
   GROUP BY 1
 ) WHERE nb > 0 AND na > 0 AND sb <> 0 ORDER BY 1
 """
+
+RESUME_ENERGY_SQL = """
+SELECT meter_id, "timestamp",
+       sign(total) * ((2 * abs(total) * 10000 + 360000000000000) // 720000000000000) / 10000.0 AS energy
+FROM (
+  SELECT meter_id, "timestamp",
+         start_num + sum(num) OVER (PARTITION BY meter_id ORDER BY {order_col}
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+  FROM (
+    SELECT *,
+           CASE WHEN seed IS NOT NULL THEN round(seed * 10000)::HUGEINT * 36000000000
+                ELSE round({baseline} * 10000)::HUGEINT * 36000000000 END AS start_num,
+           coalesce(round(power * 100)::HUGEINT, 0)
+             * coalesce(greatest(epoch_us("timestamp")
+                                 - epoch_us(coalesce(prev, CASE WHEN seed IS NOT NULL
+                                                                THEN TIMESTAMP '{resume_at}' END)), 0), 0)::HUGEINT
+             AS num
+    FROM (
+      SELECT r.*, s.energy AS seed,
+             lag("timestamp") OVER (PARTITION BY r.meter_id ORDER BY {order_col}) AS prev
+      FROM new_rows r LEFT JOIN seeds s ON r.meter_id = s.meter_id
+    )
+  )
+)
+"""

@@ -26,6 +26,10 @@ from meterflow.schema import READING_COLUMNS
 from meterflow.session import checkpoint_root, configure
 from meterflow.sources import messages as msg
 from meterflow.sources import store
+from meterflow.streaming import energy as stream_energy_mod
+from meterflow.streaming import ingest as stream_ingest
+from meterflow.streaming import kpis as stream_kpis
+from meterflow.streaming import rollup as stream_rollup_mod
 
 # Defaults of the reports: the instant the dashboard renders, the meter whose
 # series are charted, and the instant the live feed resumed after the history.
@@ -529,6 +533,80 @@ def run_raw_vs_rollup_benchmark(spark: SparkSession, data_dir: str, as_of=AS_OF,
     return raw_vs_rollup_benchmark(spark, wh.readings(), tables, meter_id, as_of)
 
 
+# ---------------------------------------------------------------- streams
+
+LANDING_SLICES = 8
+
+
+def _landed(ws: Workspace) -> str:
+    """The broker capture replayed into a landing folder in seq order (once per workspace)."""
+    landing = f"{ws.base}/landing"
+    if "landing" not in ws._built:
+        stream_ingest.replay_capture(ws.spark, ws.messages(), landing, LANDING_SLICES)
+        ws._built.add("landing")
+    return landing
+
+
+def _first_seen(ws: Workspace) -> str:
+    """Sink of the de-duplication stream over the landed capture (once per workspace)."""
+    sink = f"{ws.base}/first_seen"
+    if "first_seen" not in ws._built:
+        feed = stream_ingest.read_landing(ws.spark, _landed(ws), files_per_batch=2)
+        stream_ingest.dedup_stream(ws.spark, feed, sink, f"{ws.base}/checkpoints/first_seen",
+                                   "available_now").awaitTermination()
+        ws._built.add("first_seen")
+    return sink
+
+
+def run_ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into a history-loaded table, stopping halfway and restarting from the checkpoint."""
+    ws = _ws(spark, data_dir)
+    wh = Warehouse(spark, ws.fresh("ingest_stream"))
+    wh.load_history(ws.history_export())
+    landing, ckpt = ws.fresh("landing"), ws.fresh("ingest_stream_ckpt")
+    half = LANDING_SLICES // 2
+    for first, last in ((0, half), (half, LANDING_SLICES)):
+        stream_ingest.replay_capture(spark, ws.messages(), landing, LANDING_SLICES, first, last)
+        feed = stream_ingest.read_landing(spark, landing, files_per_batch=1)
+        stream_ingest.ingest_message_stream(spark, feed, wh.readings_path, wh.quarantine_path, ckpt,
+                                            "available_now").awaitTermination()
+    return wh.readings().select(*READING_COLUMNS)
+
+
+def run_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return stream_ingest.read_first_seen(spark, _first_seen(ws))
+
+
+def run_hourly_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    out, ckpt = ws.fresh("hourly_kpis"), ws.fresh("hourly_kpis_ckpt")
+    stream_kpis.hourly_kpis_stream(spark, _first_seen(ws), out, ckpt, "available_now").awaitTermination()
+    return spark.read.parquet(out).orderBy("hour")
+
+
+def run_stream_energy(spark: SparkSession, data_dir: str, resume_at=RESUME_AT) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    history = ws.history().readings()
+    seeds = energy.latest_energy(history)
+    out, ckpt = ws.fresh("stream_energy"), ws.fresh("stream_energy_ckpt")
+    stream_energy_mod.stream_energy(spark, _first_seen(ws), history, seeds, out, ckpt, resume_at,
+                                    trigger="available_now").awaitTermination()
+    return spark.read.schema(stream_energy_mod.OUTPUT).parquet(out)
+
+
+def run_stream_rollup(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:
+    ws = _ws(spark, data_dir)
+    out = None
+    for width, name in ROLLUP_TABLES.items():
+        path, ckpt = ws.fresh(f"stream_{name}"), ws.fresh(f"stream_{name}_ckpt")
+        stream_rollup_mod.stream_rollup(spark, _first_seen(ws), path, width, lateness, ckpt,
+                                        "available_now").awaitTermination()
+        part = rollups.read_rollup(spark, path).select(F.lit(width).alias("width"), *rollups.ROLLUP_COLUMNS)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 __all__ = [name for name in dir() if name.startswith("run_")] + [
     "AS_OF", "RESUME_AT", "SERIES_METER", "Workspace", "dashboard_panels", "layout_benchmark",
     "raw_vs_rollup_benchmark", "write_dashboard_snapshot",

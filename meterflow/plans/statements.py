@@ -9,9 +9,12 @@ them.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from meterflow.functions.timefn import DASHBOARD_TZ, local_period_start, to_instant
 from meterflow.operators import benchmark, dashboard, energy, reports, rollups
-from meterflow.plans.jobs import AS_OF, SERIES_METER
+from meterflow.operators.rollups import POLICIES, refresh_window
+from meterflow.plans.jobs import AS_OF, LANDING_SLICES, RESUME_AT, SERIES_METER
 from meterflow.sources import messages, store
 
 _INTERVALS = {"15 minutes": "15 MINUTE", "1 hour": "1 HOUR", "1 day": "1 DAY"}
@@ -56,7 +59,19 @@ def _rollup_views() -> dict:
     return _stored_views({"rollup_hourly": _rollup("1 hour"), "rollup_daily": _rollup("1 day")})
 
 
-def statements(as_of=AS_OF, meter_id=SERIES_METER) -> dict:
+def _chunk_sql(seconds: int) -> str:
+    return f'(epoch_us("timestamp") // 1000000 - (epoch_us("timestamp") // 1000000) % {seconds})'
+
+
+def _refresh_sql(width: str, as_of) -> str:
+    first, end = refresh_window(as_of, width, *POLICIES[width])
+    inside = f"bucket >= TIMESTAMP '{_ts(first)}' AND bucket < TIMESTAMP '{_ts(end)}'"
+    hist = _rollup(width).replace("stored_readings", "history_readings")
+    return (f"SELECT * FROM ({hist}) WHERE NOT ({inside}) "
+            f"UNION ALL SELECT * FROM ({_rollup(width)}) WHERE {inside}")
+
+
+def statements(as_of=AS_OF, meter_id=SERIES_METER, resume_at=RESUME_AT) -> dict:
     """Statement per job name, for the default parameters of the jobs."""
     a = _ts(as_of)
     p = _dash_params(as_of)
@@ -111,5 +126,49 @@ def statements(as_of=AS_OF, meter_id=SERIES_METER) -> dict:
         "timing_pivot": reports.TIMING_PIVOT_SQL.format(compressed="false"),
         "storage_efficiency": reports.STORAGE_EFFICIENCY_SQL,
         "export_csv": reports.STORAGE_EFFICIENCY_SQL,
+        "ingest_message_stream": store.STORED_READINGS_SQL,
+        "dedup_stream": messages.FIRST_SEEN_SQL,
     }
+    hist_views = {"stored_readings": store.STORED_READINGS_SQL, "history_readings": store.HISTORY_SQL}
+    seeds = energy.LATEST_ENERGY_SQL.replace("stored_readings", "history_readings")
+    out["resume_energy"] = with_views(
+        energy.RESUME_ENERGY_SQL.format(order_col='"timestamp"', baseline=0, resume_at=_ts(resume_at)),
+        dict(hist_views, seeds=seeds,
+             new_rows=f"SELECT * FROM stored_readings WHERE \"timestamp\" >= TIMESTAMP '{_ts(resume_at)}'"))
+    fresh_rows = ("SELECT f.* FROM (" + messages.FIRST_SEEN_SQL + ") f WHERE NOT EXISTS (SELECT 1 FROM "
+                  "history_readings h WHERE h.meter_id = f.meter_id AND h.\"timestamp\" = f.\"timestamp\")")
+    out["stream_energy"] = with_views(
+        energy.RESUME_ENERGY_SQL.format(order_col="seq", baseline=0, resume_at=_ts(resume_at))
+        .replace('SELECT meter_id, "timestamp",\n       sign(total)', 'SELECT seq, meter_id, "timestamp",\n       sign(total)')
+        .replace('  SELECT meter_id, "timestamp",\n         start_num', '  SELECT seq, meter_id, "timestamp",\n         start_num'),
+        dict(hist_views, seeds=seeds, new_rows=fresh_rows))
+    out["refresh_rollup"] = with_views(_refresh_sql("15 minutes", as_of), hist_views)
+    out["refresh_rollups_by_policy"] = with_views(" UNION ALL ".join(
+        f"SELECT '{w}' AS width, * FROM ({_refresh_sql(w, as_of)})" for w in POLICIES), hist_views)
+    layouts = {"3h": 10800, "1w": 604800}
+    out["copy_layouts"] = with_views(" UNION ALL ".join(
+        f"SELECT '{name}' AS layout, {_chunk_sql(sec)} AS chunk, * FROM stored_readings"
+        for name, sec in layouts.items()), stored)
+    parts = (f"SELECT {_chunk_sql(86400)} AS chunk, count(*) AS rows FROM stored_readings GROUP BY 1")
+    out["list_partitions"] = with_views(
+        "SELECT chunk, make_timestamp(chunk * 1000000) AS range_start, "
+        "make_timestamp((chunk + 86400) * 1000000) AS range_end, rows FROM (" + parts + ") ORDER BY chunk", stored)
+    cutoff = _ts(to_instant(as_of) - timedelta(days=1))
+    out["compact_partitions"] = with_views(
+        "SELECT chunk, make_timestamp((chunk + 86400) * 1000000) AS range_end, rows, "
+        f"make_timestamp((chunk + 86400) * 1000000) <= TIMESTAMP '{cutoff}' AS compacted "
+        "FROM (" + parts + ") ORDER BY chunk", stored)
+    out["partition_counts"] = with_views(" UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(DISTINCT {_chunk_sql(sec)}) AS chunk_count FROM stored_readings"
+        for name, sec in (("energy_readings", 86400), ("energy_readings_3h", 10800),
+                          ("energy_readings_week", 604800))), stored)
+    panels = ["live_kpis", "first_active_meters", "sampled_meter_trace", "latest_snapshot", "today_vs_yesterday",
+              "day_over_day", "weekly_trend", "monthly_by_region", "region_summary", "region_share", "top_region",
+              "daily_energy_raw", "rollup_freshness"]
+    counted = [(name, out[name]) for name in panels]
+    counted.append(("daily_energy_rollup_daily", out["daily_energy_rollup"]))
+    counted.append(("daily_energy_rollup_hourly", with_views(rollups.DAILY_ENERGY_ROLLUP_SQL.format(
+        rollup=_rollup("1 hour"), as_of=a, tz=DASHBOARD_TZ), stored)))
+    out["dashboard_snapshot"] = " UNION ALL ".join(
+        f"SELECT '{name}' AS panel, (SELECT count(*) FROM ({sql})) AS rows" for name, sql in counted)
     return out

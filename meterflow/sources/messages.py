@@ -194,3 +194,9 @@ SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, outcome,
 FROM ({MESSAGE_OUTCOMES_SQL})
 GROUP BY ALL ORDER BY day, outcome
 """
+
+FIRST_SEEN_SQL = f"""
+SELECT seq, meter_id, "timestamp", power, voltage, "current", frequency, energy
+FROM (SELECT *, row_number() OVER (PARTITION BY meter_id, "timestamp" ORDER BY seq) AS rn
+      FROM ({DECODE_MESSAGES_SQL})) WHERE rn = 1
+"""
