@@ -38,25 +38,31 @@ def topic_filter(msgs: DataFrame, parent: str = METER_TOPIC) -> DataFrame:
     return msgs.where(in_topic_tree(F.col("topic"), parent))
 
 
+def _stage(df: DataFrame, *cols: Column) -> DataFrame:
+    """Add ``cols`` computed once per row.
+
+    The columns come out of a one-element ``inline`` generator, which the
+    optimizer does not push filters through, so an expensive expression (JSON
+    parsing, type checks) is evaluated once even when later filters and
+    projections refer to its result several times.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def classify_messages(msgs: DataFrame, parent: str = METER_TOPIC) -> DataFrame:
     """Add ``outcome`` and the decoded reading columns to every message.
 
     ``outcome`` is ``off_topic`` outside the topic tree, ``accepted`` for a
     message that yields a reading, else the first refusal reason that applies.
-    The decoded columns are filled only for accepted messages.
+    The decoded columns are meaningful only for accepted messages.
     """
-    staged = msgs.select(
-        "*",
-        F.when(F.expr("is_valid_utf8(cast(payload as string))"),
-               F.expr("try_parse_json(cast(payload as string))")).alias("_doc"),
-        F.expr("is_valid_utf8(cast(payload as string))").alias("_utf8"),
-    )
-    fields = {k: F.expr(f"variant_get(_doc, '$.{k}')") for k in READING_COLUMNS}
-    types = {k: F.schema_of_variant(v) for k, v in fields.items()}
-    staged = staged.select(
-        "*",
+    utf8 = F.expr("is_valid_utf8(cast(payload as string))")
+    staged = _stage(msgs, utf8.alias("_utf8"),
+                    F.when(utf8, F.expr("try_parse_json(cast(payload as string))")).alias("_doc"))
+    staged = _stage(
+        staged,
         F.schema_of_variant(F.col("_doc")).startswith("OBJECT").alias("_is_object"),
-        *[types[k].alias(f"_t_{k}") for k in READING_COLUMNS],
+        *[F.schema_of_variant(F.expr(f"variant_get(_doc, '$.{k}')")).alias(f"_t_{k}") for k in READING_COLUMNS],
         F.try_to_timestamp(F.expr("variant_get(_doc, '$.timestamp', 'string')"),
                            F.lit(TIMESTAMP_FORMAT)).alias("_ts"),
     )
@@ -80,12 +86,10 @@ def classify_messages(msgs: DataFrame, parent: str = METER_TOPIC) -> DataFrame:
         .when(bad_type, F.lit("bad_type"))
         .otherwise(F.lit("accepted"))
     )
-    ok = outcome == "accepted"
-    decoded = [
-        F.when(ok, F.expr("variant_get(_doc, '$.meter_id', 'string')")).alias("meter_id"),
-        F.when(ok, F.col("_ts")).alias("timestamp"),
-    ] + [F.when(ok, F.expr(f"variant_get(_doc, '$.{m}', 'double')")).alias(m) for m in MEASURES]
-    return staged.select(*msgs.columns, outcome.alias("outcome"), *decoded)
+    staged = _stage(staged, outcome.alias("outcome"))
+    decoded = [F.expr("try_variant_get(_doc, '$.meter_id', 'string')").alias("meter_id"), F.col("_ts").alias("timestamp")]
+    decoded += [F.expr(f"try_variant_get(_doc, '$.{m}', 'double')").alias(m) for m in MEASURES]
+    return staged.select(*msgs.columns, "outcome", *decoded)
 
 
 def decode_messages(msgs: DataFrame, parent: str = METER_TOPIC) -> DataFrame:
