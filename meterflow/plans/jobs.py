@@ -48,6 +48,7 @@ class Workspace:
         self.data_dir = data_dir.rstrip("/")
         self.base = f"{checkpoint_root(spark)}/meterflow-{uuid.uuid4().hex[:12]}"
         self._built: set = set()
+        self._frames: dict = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
@@ -113,13 +114,28 @@ class Workspace:
             self._built.add("rollups")
         return wh
 
+    def frame(self, name: str) -> DataFrame:
+        """A read of a finished warehouse table, kept for reuse.
+
+        These tables do not change once built, so one DataFrame (and its file
+        listing) serves every query of the session.
+        """
+        if name not in self._frames:
+            if name == "readings":
+                self._frames[name] = self.stored().readings()
+            elif name == "history":
+                self._frames[name] = self.history().readings()
+            else:
+                self._frames[name] = self.rolled().rollup(name)
+        return self._frames[name]
+
 
 def _ws(spark, data_dir) -> Workspace:
     return Workspace.of(spark, data_dir)
 
 
 def _readings(spark, data_dir) -> DataFrame:
-    return _ws(spark, data_dir).stored().readings()
+    return _ws(spark, data_dir).frame("readings")
 
 
 # ---------------------------------------------------------------- ingest and tables
@@ -294,8 +310,8 @@ def run_meter_series_raw(spark: SparkSession, data_dir: str, as_of=AS_OF, meter_
 
 def run_meter_series_rollup(spark: SparkSession, data_dir: str, as_of=AS_OF, meter_id=SERIES_METER,
                             width: str = "15 minutes") -> DataFrame:
-    wh = _ws(spark, data_dir).rolled()
-    return rollups.meter_series_rollup(wh.rollup(width), meter_id, rollups.SERIES_PRESETS[width], as_of)
+    ru = _ws(spark, data_dir).frame(width)
+    return rollups.meter_series_rollup(ru, meter_id, rollups.SERIES_PRESETS[width], as_of)
 
 
 def run_daily_energy_raw(spark: SparkSession, data_dir: str, as_of=AS_OF, tz=dashboard.DASHBOARD_TZ) -> DataFrame:
@@ -304,8 +320,7 @@ def run_daily_energy_raw(spark: SparkSession, data_dir: str, as_of=AS_OF, tz=das
 
 def run_daily_energy_rollup(spark: SparkSession, data_dir: str, as_of=AS_OF, tz=dashboard.DASHBOARD_TZ,
                             preset: str = "daily") -> DataFrame:
-    wh = _ws(spark, data_dir).rolled()
-    ru = wh.rollup("1 day" if preset == "daily" else "1 hour")
+    ru = _ws(spark, data_dir).frame("1 day" if preset == "daily" else "1 hour")
     return rollups.daily_energy_rollup(ru, as_of, tz)
 
 
@@ -329,11 +344,11 @@ def run_latest_snapshot(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int
 
 
 def _hourly(spark, data_dir):
-    return _ws(spark, data_dir).rolled().rollup("1 hour")
+    return _ws(spark, data_dir).frame("1 hour")
 
 
 def _daily(spark, data_dir):
-    return _ws(spark, data_dir).rolled().rollup("1 day")
+    return _ws(spark, data_dir).frame("1 day")
 
 
 def run_today_vs_yesterday(spark: SparkSession, data_dir: str, as_of=AS_OF, tz=dashboard.DASHBOARD_TZ) -> DataFrame:
@@ -422,7 +437,7 @@ def run_dashboard_snapshot(spark: SparkSession, data_dir: str, as_of=AS_OF) -> D
 
 
 def run_latest_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return energy.latest_energy(_ws(spark, data_dir).history().readings())
+    return energy.latest_energy(_ws(spark, data_dir).frame("history"))
 
 
 def run_integrate_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -561,7 +576,7 @@ def _first_seen(ws: Workspace) -> str:
     """Sink of the de-duplication stream over the landed capture (once per workspace)."""
     sink = f"{ws.base}/first_seen"
     if "first_seen" not in ws._built:
-        feed = stream_ingest.read_landing(ws.spark, _landed(ws), files_per_batch=2)
+        feed = stream_ingest.read_landing(ws.spark, _landed(ws))
         stream_ingest.dedup_stream(ws.spark, feed, sink, f"{ws.base}/checkpoints/first_seen",
                                    "available_now").awaitTermination()
         ws._built.add("first_seen")
@@ -577,7 +592,7 @@ def run_ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     half = LANDING_SLICES // 2
     for first, last in ((0, half), (half, LANDING_SLICES)):
         stream_ingest.replay_capture(spark, ws.messages(), landing, LANDING_SLICES, first, last)
-        feed = stream_ingest.read_landing(spark, landing, files_per_batch=1)
+        feed = stream_ingest.read_landing(spark, landing)
         stream_ingest.ingest_message_stream(spark, feed, wh.readings_path, wh.quarantine_path, ckpt,
                                             "available_now").awaitTermination()
     return wh.readings().select(*READING_COLUMNS)

@@ -223,26 +223,58 @@ def partition_counts(spark: SparkSession, tables: dict, prefix: str | None = Non
             .orderBy("table_name"))
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per data file of a stored table: chunk, file name and bytes.
+
+    A distributed listing (the binary-file source with its content column
+    pruned): no data is read and nothing is gathered on the driver.
+    Underscore-prefixed folders such as the compaction log are skipped.
+    """
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true").load(path)
+            .select(F.regexp_extract("path", r"chunk=(-?[0-9]+)", 1).cast("long").alias("chunk"),
+                    F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+                    F.col("length").alias("bytes")))
+
+
+def _file_sets(spark: SparkSession, path: str) -> DataFrame:
+    return (data_files(spark, path).groupBy("chunk")
+            .agg(F.sort_array(F.collect_list("file_name")).alias("files")))
+
+
+def _partition_state(spark: SparkSession, path: str) -> DataFrame:
+    """Per partition: its current file set and whether it equals the set recorded at its last compaction."""
+    current = _file_sets(spark, path)
+    try:
+        log = spark.read.parquet(f"{path}/{COMPACTION_LOG}")
+        log.inputFiles()
+        record = log.groupBy("chunk").agg(F.max_by("files", "compacted_at").alias("recorded"))
+        state = current.join(record, "chunk", "left")
+        done = F.coalesce(F.col("recorded") == F.col("files"), F.lit(False))
+    except AnalysisException:
+        state, done = current, F.lit(False)
+    return state.select("chunk", "files", done.alias("is_compacted"))
+
+
 def table_sizes(spark: SparkSession, tables: dict) -> DataFrame:
     """Per table: bytes of its data files, partition count and whether every partition is compacted."""
-    rows = []
+    out = None
     for name, p in tables.items():
-        files = (read_stored(spark, p)
-                 .select("chunk", F.col("_metadata.file_path").alias("file_path"),
-                         F.col("_metadata.file_size").alias("file_size"))
-                 .distinct())
-        per_table = files.agg(
-            F.coalesce(F.sum("file_size"), F.lit(0)).cast("long").alias("total_bytes"),
-            F.count_distinct("chunk").alias("chunk_count"),
-        ).select(F.lit(name).alias("table_name"), "total_bytes", "chunk_count",
-                 F.lit(_all_compacted(spark, p)).alias("compacted"))
-        rows.append(per_table)
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+        sizes = data_files(spark, p).agg(F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("total_bytes"))
+        state = _partition_state(spark, p).agg(
+            F.count(F.lit(1)).alias("chunk_count"),
+            F.coalesce(F.bool_and("is_compacted"), F.lit(False)).alias("compacted"))
+        row = _one_row_join(sizes, state)
+        part = row.select(F.lit(name).alias("table_name"), "total_bytes", "chunk_count", "compacted")
+        out = part if out is None else out.unionByName(part)
     return out.orderBy("table_name")
 
 
+def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Put two single-row aggregates side by side."""
+    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
+
+
 # ---------------------------------------------------------------- compaction
 
 
@@ -250,32 +282,6 @@ def _as_timedelta(value) -> timedelta:
     return value if isinstance(value, timedelta) else timedelta(seconds=width_seconds(value))
 
 
-def _files_by_chunk(spark: SparkSession, path: str) -> dict:
-    """Data files of each partition, from the file listing (no data is read)."""
-    out: dict = {}
-    for f in read_stored(spark, path).inputFiles():
-        part = [seg for seg in f.split("/") if seg.startswith("chunk=")]
-        if part:
-            out.setdefault(int(part[-1][len("chunk="):]), set()).add(f.rsplit("/", 1)[-1])
-    return out
-
-
-def _compaction_record(spark: SparkSession, path: str) -> dict:
-    """Latest recorded file set of each compacted partition."""
-    try:
-        log = spark.read.parquet(f"{path}/{COMPACTION_LOG}")
-        rows = (log.groupBy("chunk").agg(F.max_by("files", "compacted_at").alias("files")).collect())
-    except AnalysisException:
-        return {}
-    return {r["chunk"]: set(r["files"]) for r in rows}
-
-
-def _all_compacted(spark: SparkSession, path: str) -> bool:
-    files = _files_by_chunk(spark, path)
-    record = _compaction_record(spark, path)
-    return bool(files) and all(record.get(c) == fs for c, fs in files.items())
-
-
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a staging folder this process created."""
     jvm = spark.sparkContext._jvm
@@ -291,17 +297,15 @@ def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=Non
     recorded at its last compaction is skipped; a later append adds a file, so
     it becomes eligible again.  Rows are staged first and then swapped in with a
     dynamic partition overwrite, so no row is lost or repeated.  Output: chunk,
-    range_end, rows and ``compacted`` (rewritten by this run).
+    range_end, rows and ``compacted`` (rewritten by this run).  Only the list of
+    partitions to rewrite reaches the driver.
     """
     w = width_seconds(width)
-    files = _files_by_chunk(spark, path)
-    record = _compaction_record(spark, path)
-    cutoff_chunk = None
+    state = _partition_state(spark, path).where(~F.col("is_compacted"))
     if older_than is not None:
         cutoff = to_instant(as_of) - _as_timedelta(older_than)
-        cutoff_chunk = int(cutoff.timestamp()) - w
-    todo = sorted(c for c, fs in files.items()
-                  if (cutoff_chunk is None or c <= cutoff_chunk) and record.get(c) != fs)
+        state = state.where(F.col("chunk") <= F.lit(int(cutoff.timestamp()) - w))
+    todo = sorted(r["chunk"] for r in state.select("chunk").collect())
     if todo:
         stage = f"{path}/{STAGING}/{uuid.uuid4().hex}"
         (read_stored(spark, path).where(F.col("chunk").isin(todo))
@@ -314,9 +318,7 @@ def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=Non
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("compression", "zstd").partitionBy("chunk").parquet(path))
         _remove_own_folder(spark, stage)
-        after = _files_by_chunk(spark, path)
-        log_rows = [(c, sorted(after.get(c, set()))) for c in todo]
-        (spark.createDataFrame(log_rows, "chunk bigint, files array<string>")
+        (_file_sets(spark, path).where(F.col("chunk").isin(todo))
          .withColumn("compacted_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(f"{path}/{COMPACTION_LOG}"))
     todo_df = spark.createDataFrame([(c,) for c in todo], "chunk bigint")
@@ -327,13 +329,6 @@ def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=Non
             .orderBy("chunk"))
 
 
-__all__ = [
-    "READINGS", "append_new_keys", "compact_partitions", "copy_with_layout", "ingest_message_batch",
-    "list_partitions", "load_history", "lowest_seq_per_key", "one_row_per_key", "partition_counts",
-    "read_quarantine", "read_stored", "scan_readings", "since", "table_exists", "table_sizes",
-]
-
-
 # DuckDB statements of the stored tables over the raw tables ``readings`` and
 # ``meter_messages``, used by the tests as an independent statement of the
 # load rules.  Timestamps come out as naive UTC.
