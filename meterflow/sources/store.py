@@ -123,27 +123,41 @@ def _write_partitioned(rows: DataFrame, path: str, mode: str = "append", compres
      .partitionBy("chunk").parquet(path))
 
 
-def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, width=DAY) -> DataFrame:
+def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, width=DAY,
+                    source: DataFrame | None = None) -> DataFrame:
     """Append the rows whose key is not stored yet; stored rows win.
 
-    ``rows`` must already hold one row per key.  Returns the rows it appended
-    (lazily recomputed, for counting).
+    ``rows`` must already hold one row per key; ``source``, when given, is the
+    cheaper input they were reduced from, used to list the partitions they
+    touch.  Returns the rows it appended (lazily recomputed, for counting).
     """
     staged = rows.select(*READING_COLUMNS).withColumn("chunk", chunk_of("timestamp", width))
     if table_exists(spark, path):
-        stored_keys = read_stored(spark, path).select("chunk", *KEY)
+        touched = touched_chunks(rows if source is None else source, width)
+        stored_keys = read_stored(spark, path, width).where(F.col("chunk").isin(touched)).select("chunk", *KEY)
         staged = staged.join(stored_keys, on=["chunk", *KEY], how="left_anti")
     _write_partitioned(staged, path)
     return staged
 
 
+def touched_chunks(rows: DataFrame, width=DAY) -> list:
+    """The partitions that ``rows`` fall in: a partition list, the only thing collected.
+
+    Reading only these partitions of the stored table bounds the key check
+    by the new rows' time span, however large the table grows.
+    """
+    return sorted(r[0] for r in rows.select(chunk_of("timestamp", width).alias("c")).distinct().collect()
+                  if r[0] is not None)
+
+
 def load_history(spark: SparkSession, readings: DataFrame, path: str, width=DAY) -> DataFrame:
     """Load a bulk readings export into the stored table and return the table.
 
     Null keys are refused, repeated keys collapse to one full row, and keys
     already stored keep their row, so running it again changes nothing.
     """
-    append_new_keys(spark, one_row_per_key(readings.select(*READING_COLUMNS)), path, width)
+    history = readings.select(*READING_COLUMNS)
+    append_new_keys(spark, one_row_per_key(history), path, width, source=history)
     return read_stored(spark, path).select(*READING_COLUMNS)
 
 
@@ -161,7 +175,7 @@ def ingest_message_batch(spark: SparkSession, msgs: DataFrame, path: str, quaran
     try:
         write_quarantine(spark, classified.where(F.col("outcome") != "accepted"), quarantine_path)
         accepted = classified.where(F.col("outcome") == "accepted").select("seq", *READING_COLUMNS)
-        append_new_keys(spark, lowest_seq_per_key(accepted), path, width)
+        append_new_keys(spark, lowest_seq_per_key(accepted), path, width, source=accepted)
     finally:
         classified.unpersist()
     return read_stored(spark, path).select(*READING_COLUMNS)
@@ -175,7 +189,9 @@ def write_quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> Non
     try:
         existing = spark.read.parquet(path).select("seq", "received_day")
         existing.inputFiles()
-        rows = rows.join(existing, on=["received_day", "seq"], how="left_anti")
+        days = [r[0] for r in rows.select("received_day").distinct().collect()]
+        rows = rows.join(existing.where(F.col("received_day").isin(days)), on=["received_day", "seq"],
+                         how="left_anti")
     except AnalysisException:
         pass
     rows.hint("rebalance", "received_day").write.mode("append").partitionBy("received_day").parquet(path)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.timefn import chunk_of
 from meterflow.schema import DECODED, KEY, MESSAGES, READING_COLUMNS
 from meterflow.sources.messages import decode_messages
-from meterflow.sources.store import ingest_message_batch, lowest_seq_per_key, table_exists
+from meterflow.sources.store import ingest_message_batch, lowest_seq_per_key, table_exists, touched_chunks
 
 INTERVAL = "2 seconds"
 
@@ -84,7 +84,9 @@ def append_first_seen(spark: SparkSession, decoded: DataFrame, sink_path: str) -
     """Append the lowest-``seq`` row of each key not yet in the sink (partitioned by UTC day)."""
     rows = lowest_seq_per_key(decoded).withColumn("chunk", chunk_of("timestamp", "1 day"))
     if table_exists(spark, sink_path):
-        seen = spark.read.schema(FIRST_SEEN).parquet(sink_path).select("chunk", *KEY)
+        touched = touched_chunks(decoded, "1 day")
+        seen = (spark.read.schema(FIRST_SEEN).parquet(sink_path).where(F.col("chunk").isin(touched))
+                .select("chunk", *KEY))
         rows = rows.join(seen, ["chunk", *KEY], "left_anti")
     (rows.select("seq", *READING_COLUMNS, "chunk").hint("rebalance", "chunk")
      .write.mode("append").partitionBy("chunk").parquet(sink_path))
