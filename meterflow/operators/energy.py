@@ -113,6 +113,42 @@ def integrate_energy(readings: DataFrame, baseline: float = 0.0, block="1 day")
     )
 
 
+def with_previous_instant(rows: DataFrame, block="1 day") -> DataFrame:
+    """Add ``prev_ts``: the meter's previous reading instant in time order (null for its first).
+
+    Computed per ``(meter_id, time block)`` with the block boundary carried by
+    a small per-block table, so one very busy meter never lands in one task.
+    """
+    blk = _time_block(block)
+    w_in = Window.partitionBy("meter_id", "_blk").orderBy("timestamp")
+    staged = rows.withColumn("_blk", blk).withColumn("_prev_in", F.lag("timestamp").over(w_in))
+    w_b = Window.partitionBy("meter_id").orderBy("_blk")
+    blocks = (rows.withColumn("_blk", blk).groupBy("meter_id", "_blk").agg(F.max("timestamp").alias("_last"))
+              .withColumn("_prev_block_last", F.lag("_last").over(w_b)).drop("_last"))
+    return (staged.join(blocks, ["meter_id", "_blk"], "inner")
+            .withColumn("prev_ts", F.coalesce("_prev_in", "_prev_block_last"))
+            .drop("_blk", "_prev_in", "_prev_block_last"))
+
+
+def meter_gaps(readings: DataFrame, min_gap="1 hour", interval="5 minutes", block="1 day") -> DataFrame:
+    """Per meter, the silences between consecutive readings longer than ``min_gap``.
+
+    Columns: meter_id, gap_start (last reading before), gap_end (first reading
+    after), gap_hours (exact, rounded half away to 2 decimals) and
+    missing_readings, the reporting slots of ``interval`` lost in between.
+    Explains partial buckets and low daily totals in the dashboard.
+    """
+    g_us = width_seconds(min_gap) * 1_000_000
+    i_us = width_seconds(interval) * 1_000_000
+    rows = with_previous_instant(readings.select("meter_id", "timestamp"), block)
+    gap = micros("timestamp") - micros("prev_ts")
+    return (rows.where(F.col("prev_ts").isNotNull() & (gap > F.lit(g_us)))
+            .select("meter_id", F.col("prev_ts").alias("gap_start"), F.col("timestamp").alias("gap_end"),
+                    round_ratio(gap, F.lit(3_600_000_000), 2).alias("gap_hours"),
+                    (F.ceil(gap / F.lit(i_us)) - 1).cast("long").alias("missing_readings"))
+            .orderBy("meter_id", "gap_start"))
+
+
 def latest_energy(stored: DataFrame) -> DataFrame:
     """Per meter, the register of its newest reading, kept even when it is null."""
     return stored.groupBy("meter_id").agg(F.max_by("energy", "timestamp").alias("energy")).orderBy("meter_id")
@@ -307,3 +343,13 @@ FROM (
   )
 )
 """
+
+METER_GAPS_SQL = """
+SELECT meter_id, prev AS gap_start, "timestamp" AS gap_end,
+       ((2 * (epoch_us("timestamp") - epoch_us(prev)) * 100 + 3600000000) // 7200000000) / 100.0 AS gap_hours,
+       CAST(ceil((epoch_us("timestamp") - epoch_us(prev)) / 300000000.0) - 1 AS BIGINT) AS missing_readings
+FROM (SELECT meter_id, "timestamp", lag("timestamp") OVER (PARTITION BY meter_id ORDER BY "timestamp") AS prev
+      FROM stored_readings)
+WHERE prev IS NOT NULL AND epoch_us("timestamp") - epoch_us(prev) > 3600000000
+ORDER BY meter_id, gap_start
+"""

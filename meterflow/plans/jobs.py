@@ -466,6 +466,10 @@ def run_load_band_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.load_band_pivot(_readings(spark, data_dir))
 
 
+def run_meter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy.meter_gaps(_readings(spark, data_dir))
+
+
 def run_meter_load_change(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return energy.meter_load_change(_readings(spark, data_dir), as_of)
 

@@ -122,6 +122,7 @@ def statements(as_of=AS_OF, meter_id=SERIES_METER, resume_at=RESUME_AT) -> dict:
         "load_band": with_views(energy.LOAD_BAND_SQL, stored),
         "load_band_pivot": with_views(energy.LOAD_BAND_PIVOT_SQL, stored),
         "meter_load_change": with_views(energy.METER_LOAD_CHANGE_SQL.format(as_of=a), stored),
+        "meter_gaps": with_views(energy.METER_GAPS_SQL, stored),
         "timing_change_report": reports.TIMING_CHANGE_REPORT_SQL,
         "timing_pivot": reports.TIMING_PIVOT_SQL.format(compressed="false"),
         "storage_efficiency": reports.STORAGE_EFFICIENCY_SQL,

@@ -126,10 +126,12 @@ def encode_messages(readings: DataFrame, parent: str = METER_TOPIC) -> DataFrame
     """Readings as broker messages: topic ``parent/<meter_id>`` and a JSON body.
 
     The body keeps every key, writes null measures as ``null`` and the timestamp
-    as ISO-8601 with an explicit offset and microseconds, so decoding it gives
-    back the same instant and the same doubles.
+    as ISO-8601 with an explicit offset (microseconds when the instant has
+    them), so decoding it gives back the same instant and the same doubles.
     """
-    ts_text = F.date_format(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    whole_second = F.pmod(F.unix_micros("timestamp"), F.lit(1_000_000)) == 0
+    ts_text = F.when(whole_second, F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ssXXX")).otherwise(
+        F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     body = F.to_json(
         F.struct(F.col("meter_id"), ts_text.alias("timestamp"), *[F.col(m) for m in MEASURES]),
         {"ignoreNullFields": "false"},

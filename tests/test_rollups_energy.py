@@ -103,3 +103,18 @@ def test_derive_current_and_bands(spark):
                      "2024-01-01 22:00:00": "late", "2024-01-01 12:00:00": "day"}
     wide = energy.load_band_pivot(rows).collect()[0]
     assert wide["avg_night"] == 1.01 and wide["avg_late"] is None and wide["avg_evening"] is None
+
+
+def test_meter_gaps_cross_block_boundaries(spark):
+    rows = readings_df(spark, [
+        (A, "2024-01-01 22:00", 1.0, 230.0, None, None, None),
+        (A, "2024-01-02 01:30", 1.0, 230.0, None, None, None),   # 3.5 h gap across midnight
+        (A, "2024-01-02 01:35", 1.0, 230.0, None, None, None),
+        (A, "2024-01-02 02:35", 1.0, 230.0, None, None, None),   # exactly 1 h: not a gap
+        (B, "2024-01-05 00:00", None, None, None, None, None),
+        (B, "2024-01-06 00:00:01", None, None, None, None, None),
+    ])
+    got = [tuple(r) for r in energy.meter_gaps(rows, block="1 hour").collect()]
+    assert [(g[0], str(g[1]), str(g[2]), g[3], g[4]) for g in got] == [
+        (A, "2024-01-01 22:00:00", "2024-01-02 01:30:00", 3.5, 41),
+        (B, "2024-01-05 00:00:00", "2024-01-06 00:00:01", 24.0, 288)]
