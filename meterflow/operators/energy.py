@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import BIG, cents, round_ratio
 from meterflow.functions.timefn import local_hour, micros, to_instant, ts_lit, width_seconds
+from meterflow.operators.reports import pivot_by_label
 from meterflow.sources.store import since
 
 # centiwatt-microseconds per kWh: 100 cW/W * 3.6e9 us/h * 1000 W/kW
@@ -217,12 +218,11 @@ def load_band(readings: DataFrame, tz: str = "UTC") -> DataFrame:
 def load_band_pivot(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per meter, mean power in each load band as one wide row (null where a band has no power).
 
-    Written as conditional aggregates rather than ``pivot`` so the plan is a
-    single partial-plus-final aggregation with no pass to discover labels.
+    The band list is fixed, so the plan is a single partial-plus-final
+    aggregation with no pass to discover labels.
     """
-    band = band_of(local_hour("timestamp", tz))
-    aggs = [F.avg(F.when(band == label, F.col("power"))).alias(f"avg_{label}") for _, _, label in LOAD_BANDS]
-    return readings.groupBy("meter_id").agg(*aggs).orderBy("meter_id")
+    labels = [label for _, _, label in LOAD_BANDS]
+    return pivot_by_label(load_band(readings, tz), "meter_id", "band", "power", labels, prefix="avg_")
 
 
 def meter_load_change(readings: DataFrame, as_of, days: int = 7) -> DataFrame:

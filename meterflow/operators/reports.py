@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.numeric import BIG, cents, round_half_away, round_ratio
+from meterflow.functions.numeric import BIG, round_half_away, round_ratio
 
 LAYOUTS = ("3h", "1d", "1w")
 MIB = 1_048_576
@@ -40,8 +40,7 @@ def timing_pivot(timings: DataFrame, compressed: bool = False) -> DataFrame:
     t = (timings.where((F.col("compressed") == F.lit(compressed)) & F.col("execution_time_ms").isNotNull())
          .select(query_number("query_name").alias("query_no"), "layout", "execution_time_ms")
          .where(F.col("query_no").isNotNull()))
-    aggs = [F.avg(F.when(F.col("layout") == lay, F.col("execution_time_ms"))).alias(f"ms_{lay}") for lay in LAYOUTS]
-    return t.groupBy("query_no").agg(*aggs).orderBy("query_no")
+    return pivot_by_label(t, "query_no", "layout", "execution_time_ms", LAYOUTS, prefix="ms_")
 
 
 def storage_efficiency(snapshots: DataFrame) -> DataFrame:
@@ -74,6 +73,35 @@ def before_after_change(before: DataFrame, after: DataFrame, keys, value: str) -
     return j.select(*keys, "before", "after", round_half_away(change, 2, 9).alias("change_pct"))
 
 
+def storage_efficiency_from_sizes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Join two size reports (``table_name, total_bytes``) taken before and after compaction.
+
+    Tables missing from either side, or with 0 bytes on either side, are left out.
+    """
+    b = before.select(F.col("table_name").alias("hypertable"), F.col("total_bytes").cast(BIG).alias("b"))
+    a = after.select(F.col("table_name").alias("hypertable"), F.col("total_bytes").cast(BIG).alias("a"))
+    j = b.join(a, "hypertable", "inner").where((F.col("b") > 0) & (F.col("a") > 0))
+    return j.select("hypertable",
+                    round_ratio(F.col("b"), F.lit(MIB), 0).alias("uncompressed_mb"),
+                    round_ratio(F.col("a"), F.lit(MIB), 0).alias("compressed_mb"),
+                    round_ratio(F.col("b"), F.col("a"), 2).alias("compression_ratio"),
+                    round_ratio(F.lit(100).cast(BIG) * (F.col("b") - F.col("a")), F.col("b"), 1)
+                    .alias("space_saved_pct")).orderBy("hypertable")
+
+
+def pivot_by_label(df: DataFrame, key, label: str, value: str, labels, agg: str = "avg",
+                   prefix: str = "") -> DataFrame:
+    """Long to wide: one row per key, one column per label in ``labels``, missing cells null.
+
+    The label list is given, so the plan is one grouped aggregation with no
+    pass to discover labels.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    fn = getattr(F, agg)
+    cols = [fn(F.when(F.col(label) == F.lit(lab), F.col(value))).alias(f"{prefix}{lab}") for lab in labels]
+    return df.groupBy(*keys).agg(*cols).orderBy(*keys)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as a CSV folder with one header row; text with commas, quotes or newlines survives."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from meterflow.functions.filters import WIDTH_KEY, trailing_window
 from meterflow.functions.timefn import chunk_for_instant, chunk_of, to_instant, ts_lit, width_seconds
 from meterflow.schema import KEY, MEASURES, READING_COLUMNS, READINGS, STORED_READINGS
 from meterflow.sources.messages import DECODE_MESSAGES_SQL, classify_messages, in_topic_tree
@@ -30,9 +31,6 @@ STAGING = "_staging"
 # ---------------------------------------------------------------- reading
 
 
-WIDTH_KEY = "meterflow.chunk_width_seconds"
-
-
 def read_stored(spark: SparkSession, path: str, width=DAY) -> DataFrame:
     """The stored table with its partition column, typed by the fixed schema.
 
@@ -80,16 +78,8 @@ def scan_readings(spark: SparkSession, path: str, start=None, end=None, width=DA
 
 
 def since(df: DataFrame, bound) -> DataFrame:
-    """Rows with ``timestamp >= bound`` (no upper bound).
-
-    When ``df`` carries a ``chunk`` column of known width, the bound is repeated
-    on it so that only partitions that can hold such rows are read.
-    """
-    cond = F.col("timestamp") >= ts_lit(bound)
-    width = chunk_width(df)
-    if width:
-        cond = (F.col("chunk") >= F.lit(chunk_for_instant(bound, width))) & cond
-    return df.where(cond)
+    """Rows with ``timestamp >= bound`` (no upper bound), pruning partitions when ``chunk`` has a known width."""
+    return trailing_window(df, bound, timedelta(0))
 
 
 # ---------------------------------------------------------------- writing
@@ -123,6 +113,20 @@ def _write_partitioned(rows: DataFrame, path: str, mode: str = "append", compres
      .partitionBy("chunk").parquet(path))
 
 
+def write_time_partitioned(rows: DataFrame, path: str, width=DAY, mode: str = "append") -> None:
+    """Lay readings out in fixed ``width`` time ranges (partition column ``chunk``).
+
+    Adaptive execution rebalances rows by partition before the write, so a
+    busy range is split over several files and quiet ranges are merged.
+    """
+    _write_partitioned(rows.select(*READING_COLUMNS).withColumn("chunk", chunk_of("timestamp", width)), path, mode)
+
+
+def append_readings(rows: DataFrame, path: str, width=DAY) -> None:
+    """Bulk append without a key check; empty input writes nothing."""
+    write_time_partitioned(rows, path, width, "append")
+
+
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, width=DAY,
                     source: DataFrame | None = None) -> DataFrame:
     """Append the rows whose key is not stored yet; stored rows win.
@@ -150,6 +154,9 @@ def touched_chunks(rows: DataFrame, width=DAY) -> list:
                   if r[0] is not None)
 
 
+insert_if_absent = append_new_keys
+
+
 def load_history(spark: SparkSession, readings: DataFrame, path: str, width=DAY) -> DataFrame:
     """Load a bulk readings export into the stored table and return the table.
 

@@ -101,3 +101,23 @@ def test_compaction_cutoff(spark, scratch):
     got = store.compact_partitions(spark, wh.readings_path, older_than="1 day",
                                    as_of="2024-01-11T00:00:00+00:00").collect()
     assert [r["compacted"] for r in got] == [True, False]
+
+
+def test_plain_writers_and_filters(spark, scratch):
+    from datetime import timedelta
+
+    from meterflow.functions.filters import calendar_period, meter_filter, trailing_window
+    rows = _hist(spark).where("meter_id IS NOT NULL").dropDuplicates()
+    path = f"{scratch}/plain"
+    store.append_readings(rows.limit(0), path)
+    store.append_readings(rows, path, "3 hours")
+    table = store.read_stored(spark, path, "3 hours")
+    assert table.count() == rows.count()
+    recent = trailing_window(table, "2024-01-09T09:05:00+00:00", timedelta(0))
+    assert "PartitionFilters: [isnotnull(chunk" in recent._jdf.queryExecution().executedPlan().toString()
+    assert recent.count() == 3
+    assert calendar_period(table, "2024-01-09T12:00:00+00:00", "day", 0, "UTC").count() == 3
+    assert calendar_period(table, "2024-01-10T12:00:00+00:00", "day", -1, "UTC").count() == 3
+    assert calendar_period(table, "2024-01-31T23:00:00+00:00", "month", 0, "Africa/Kigali").count() == 0
+    assert meter_filter(table, A).count() == 3
+    assert store.insert_if_absent is store.append_new_keys
