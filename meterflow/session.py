@@ -29,9 +29,10 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and derived tables.
 
-    Reads the context's checkpoint directory, else ``spark.checkpoint.dir``.
-    Raises when neither is set: derived tables must live on shared storage,
-    never on a machine-local temporary folder.
+    Reads the context's checkpoint directory, else ``spark.checkpoint.dir``,
+    else a folder below the session's SQL warehouse directory, which a cluster
+    also places on shared storage.  Derived tables never go to a
+    machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,7 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "No checkpoint directory: set spark.checkpoint.dir (shared storage) "
-        "or call SparkContext.setCheckpointDir before running meterflow jobs"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        sc.setCheckpointDir(warehouse.rstrip("/") + "/_meterflow_checkpoints")
+        return sc.getCheckpointDir().rstrip("/")
+    raise RuntimeError("No shared folder for derived tables: set spark.checkpoint.dir")
