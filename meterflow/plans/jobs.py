@@ -483,15 +483,18 @@ def _elapsed_ms(df: DataFrame) -> float:
     return (time.perf_counter() - start) * 1000.0
 
 
-def _canonical(df: DataFrame) -> DataFrame:
-    cols = [F.round(F.col(f.name), 6).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name)
-            for f in df.schema.fields]
-    return df.select(*cols)
-
+def result_digest(df: DataFrame) -> tuple:
+    """Row count and an order-independent checksum of a result, doubles read at 6 decimals.
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    a, b = _canonical(a), _canonical(b)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    Two results with the same rows give the same digest whatever their
+    partitioning; computing it is one aggregation, so results of any size are
+    compared without collecting them.
+    """
+    cols = [F.round(F.col(f.name), 6) if f.dataType.typeName() == "double" else F.col(f.name)
+            for f in df.schema.fields]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")), F.lit(0)).alias("h")).first()
+    return int(row["n"]), str(row["h"])
 
 
 BENCHMARK_QUERIES = {
@@ -522,14 +525,10 @@ def layout_benchmark(spark: SparkSession, day_table: str, out_dir: str, as_of) -
             table = store.read_stored(spark, path, LAYOUT_WIDTHS[layout])
             for q, build in BENCHMARK_QUERIES.items():
                 ms = _elapsed_ms(build(table, as_of))
-                kept = f"{out_dir}/results/q{q}_{layout}_{'compressed' if compressed else 'plain'}"
-                build(table, as_of).write.mode("overwrite").parquet(kept)
-                result = spark.read.parquet(kept)
-                if q not in reference:
-                    reference[q] = result
-                elif not _same_rows(reference[q], result):
+                digest = result_digest(build(table, as_of))
+                if reference.setdefault(q, digest) != digest:
                     raise AssertionError(f"query {q} differs on layout {layout} (compressed={compressed})")
-                rows.append((q, layout, compressed, result.count(), max(ms, 1e-3)))
+                rows.append((q, layout, compressed, digest[0], max(ms, 1e-3)))
     out = spark.createDataFrame(rows, "query_no int, layout string, compressed boolean, rows_returned bigint, "
                                       "execution_time_ms double")
     reports.export_csv(out, f"{out_dir}/timings_csv")
