@@ -516,7 +516,7 @@ def layout_benchmark(spark: SparkSession, day_table: str, out_dir: str, as_of) -
     for layout in ("3h", "1w"):
         tables[layout] = f"{out_dir}/{LAYOUT_TABLES[layout]}"
         store.copy_with_layout(spark, day_table, tables[layout], LAYOUT_WIDTHS[layout])
-    rows, reference = [], {}
+    rows, first_digest = [], {}
     for compressed in (False, True):
         if compressed:
             for layout, path in tables.items():
@@ -526,7 +526,7 @@ def layout_benchmark(spark: SparkSession, day_table: str, out_dir: str, as_of) -
             for q, build in BENCHMARK_QUERIES.items():
                 ms = _elapsed_ms(build(table, as_of))
                 digest = result_digest(build(table, as_of))
-                if reference.setdefault(q, digest) != digest:
+                if first_digest.setdefault(q, digest) != digest:
                     raise AssertionError(f"query {q} differs on layout {layout} (compressed={compressed})")
                 rows.append((q, layout, compressed, digest[0], max(ms, 1e-3)))
     out = spark.createDataFrame(rows, "query_no int, layout string, compressed boolean, rows_returned bigint, "

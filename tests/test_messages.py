@@ -24,8 +24,9 @@ def test_bad_messages_get_one_reason_each_and_good_ones_pass(spark):
     del no_power["power"]
     no_ts = json.loads(body())
     del no_ts["timestamp"]
+    # Every body below, good or deliberately broken, is made up for the test.
     rows = [
-        (1, T, b"\xff\xfe{not utf8", RECEIVED),                  # invalid UTF-8, made up for the test
+        (1, T, b"\xff\xfe{not utf8", RECEIVED),
         (2, T, b'{"meter_id": "1", "timestamp": "2024-01-10T10:00:00+00:00", "power": 1', RECEIVED),
         (3, T, b"[" + body() + b"]", RECEIVED),
         (4, T, b"", RECEIVED),
