@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.ordering import small_sorted
 from meterflow.functions.timefn import local_period_start, time_bucket, to_instant
 from meterflow.sources.store import since
 
@@ -26,7 +27,7 @@ def hourly_avg_today(readings: DataFrame, as_of, tz: str = "UTC") -> DataFrame:
     return (since(readings, start)
             .groupBy(time_bucket("timestamp", "1 hour").alias("hour"))
             .agg(F.avg("power").alias("avg_power"))
-            .orderBy("hour"))
+            .transform(lambda df: small_sorted(df, "hour")))
 
 
 def peak_periods(readings: DataFrame, as_of, k: int = 10) -> DataFrame:

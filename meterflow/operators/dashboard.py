@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import cents, round_ratio
+from meterflow.functions.ordering import small_sorted
 from meterflow.functions.timefn import (
     DASHBOARD_TZ, chunk_for_instant, local_date, local_hour, local_period_start, micros, to_instant, ts_lit,
 )
@@ -70,7 +71,7 @@ def sampled_meter_trace(readings: DataFrame, as_of, n: int = 5) -> DataFrame:
     ids = first_active_meters(readings, as_of, n)
     return (_last_hour(readings, as_of).join(F.broadcast(ids), "meter_id", "left_semi")
             .select("timestamp", "meter_id", "power", "voltage", "energy")
-            .orderBy("timestamp", "meter_id"))
+            .transform(lambda df: small_sorted(df, "timestamp", "meter_id")))
 
 
 def latest_snapshot(trace: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def latest_snapshot(trace: DataFrame) -> DataFrame:
         return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("timestamp"))).alias(c)
     return (trace.groupBy("meter_id")
             .agg(F.max("timestamp").alias("last_seen"), newest("power"), newest("voltage"), newest("energy"))
-            .orderBy("meter_id"))
+            .transform(lambda df: small_sorted(df, "meter_id")))
 
 
 def today_vs_yesterday(hourly: DataFrame, as_of, tz: str = DASHBOARD_TZ) -> DataFrame:
@@ -100,7 +101,7 @@ def today_vs_yesterday(hourly: DataFrame, as_of, tz: str = DASHBOARD_TZ) -> Data
                  F.coalesce(F.sum(F.when(is_yesterday, F.col("total_energy"))), F.lit(0.0))
                  .alias("yesterday_energy"))
             .select(F.col("hour").cast("int").alias("hour"), "today_energy", "yesterday_energy")
-            .orderBy("hour"))
+            .transform(lambda df: small_sorted(df, "hour")))
 
 
 def day_over_day(hours: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def weekly_trend(daily: DataFrame, as_of, tz: str = DASHBOARD_TZ) -> DataFrame:
             .agg((F.sum("total_energy") / 1000).alias("total_kwh"),
                  F.avg("avg_power").alias("avg_power_w"),
                  F.max("max_power").alias("peak_power_w"))
-            .orderBy("day"))
+            .transform(lambda df: small_sorted(df, "day")))
 
 
 def region_of(meter_id) -> F.Column:
@@ -142,7 +143,7 @@ def monthly_by_region(daily: DataFrame, as_of, tz: str = DASHBOARD_TZ) -> DataFr
                  (F.sum("total_energy") / 1000).alias("total_kwh"),
                  F.avg("avg_power").alias("avg_power_w"),
                  F.max("max_power").alias("peak_power_w"))
-            .orderBy("region"))
+            .transform(lambda df: small_sorted(df, "region")))
 
 
 def region_summary(regions: DataFrame) -> DataFrame:
@@ -159,7 +160,7 @@ def region_share(regions: DataFrame) -> DataFrame:
     """
     total = F.sum("total_kwh").over(Window.partitionBy())
     share = F.when((total != 0) & F.col("total_kwh").isNotNull(), F.try_divide(F.col("total_kwh"), total))
-    return regions.select("region", "total_kwh", share.alias("share")).orderBy("region")
+    return small_sorted(regions.select("region", "total_kwh", share.alias("share")), "region")
 
 
 def top_region(regions: DataFrame) -> DataFrame:
@@ -191,8 +192,7 @@ def region_key(readings: DataFrame) -> DataFrame:
     """One row per distinct meter: its region and display label."""
     return (readings.select("meter_id").distinct()
             .select("meter_id", region_of("meter_id").alias("region"),
-                    region_label(region_of("meter_id")).alias("region_label"))
-            .orderBy("meter_id"))
+                    region_label(region_of("meter_id")).alias("region_label")))
 
 
 # DuckDB statements over views ``stored_readings``, ``rollup_hourly`` and

@@ -146,13 +146,12 @@ def meter_gaps(readings: DataFrame, min_gap="1 hour", interval="5 minutes", bloc
     return (rows.where(F.col("prev_ts").isNotNull() & (gap > F.lit(g_us)))
             .select("meter_id", F.col("prev_ts").alias("gap_start"), F.col("timestamp").alias("gap_end"),
                     round_ratio(gap, F.lit(3_600_000_000), 2).alias("gap_hours"),
-                    (F.ceil(gap / F.lit(i_us)) - 1).cast("long").alias("missing_readings"))
-            .orderBy("meter_id", "gap_start"))
+                    (F.ceil(gap / F.lit(i_us)) - 1).cast("long").alias("missing_readings")))
 
 
 def latest_energy(stored: DataFrame) -> DataFrame:
     """Per meter, the register of its newest reading, kept even when it is null."""
-    return stored.groupBy("meter_id").agg(F.max_by("energy", "timestamp").alias("energy")).orderBy("meter_id")
+    return stored.groupBy("meter_id").agg(F.max_by("energy", "timestamp").alias("energy"))
 
 
 def resume_energy(readings: DataFrame, seeds: DataFrame, resume_at, baseline: float = 0.0,
@@ -188,8 +187,7 @@ def register_in_arrival_order(rows: DataFrame, seeds: DataFrame, resume_at, base
 def daily_consumption(integrated: DataFrame) -> DataFrame:
     """Consumption per meter and UTC day from register deltas (a gap over midnight counts on the later day)."""
     return (integrated.groupBy("meter_id", F.to_date("timestamp").alias("day"))
-            .agg(F.sum("energy_delta").alias("consumption_kwh"), F.count(F.lit(1)).alias("readings"))
-            .orderBy("meter_id", "day"))
+            .agg(F.sum("energy_delta").alias("consumption_kwh"), F.count(F.lit(1)).alias("readings")))
 
 
 def derive_current(readings: DataFrame) -> DataFrame:
@@ -246,7 +244,7 @@ def meter_load_change(readings: DataFrame, as_of, days: int = 7) -> DataFrame:
     num = F.lit(100).cast(BIG) * (F.col("sa") * nb - F.col("sb") * na)
     change = round_ratio(num, F.col("sb") * na, 2)
     return (agg.where((F.col("nb") > 0) & (F.col("na") > 0) & (F.col("sb") != 0))
-            .select("meter_id", "before_w", "after_w", change.alias("change_pct")).orderBy("meter_id"))
+            .select("meter_id", "before_w", "after_w", change.alias("change_pct")))
 
 
 # DuckDB statements over a view ``stored_readings``.

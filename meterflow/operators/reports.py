@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import BIG, round_half_away, round_ratio
+from meterflow.functions.ordering import small_sorted
 
 LAYOUTS = ("3h", "1d", "1w")
 MIB = 1_048_576
@@ -32,7 +33,7 @@ def timing_change_report(timings: DataFrame) -> DataFrame:
     change = F.try_divide(F.col("after_ms") - F.col("before_ms"), F.col("before_ms")) * 100
     return (agg.where(F.col("before_ms").isNotNull() & F.col("after_ms").isNotNull() & (F.col("before_ms") != 0))
             .select("query_no", "layout", "before_ms", "after_ms", round_half_away(change, 2, 9).alias("change_pct"))
-            .orderBy("query_no", "layout"))
+            .transform(lambda df: small_sorted(df, "query_no", "layout")))
 
 
 def timing_pivot(timings: DataFrame, compressed: bool = False) -> DataFrame:
@@ -40,7 +41,8 @@ def timing_pivot(timings: DataFrame, compressed: bool = False) -> DataFrame:
     t = (timings.where((F.col("compressed") == F.lit(compressed)) & F.col("execution_time_ms").isNotNull())
          .select(query_number("query_name").alias("query_no"), "layout", "execution_time_ms")
          .where(F.col("query_no").isNotNull()))
-    return pivot_by_label(t, "query_no", "layout", "execution_time_ms", LAYOUTS, prefix="ms_")
+    return small_sorted(pivot_by_label(t, "query_no", "layout", "execution_time_ms", LAYOUTS, prefix="ms_"),
+                        "query_no")
 
 
 def storage_efficiency(snapshots: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def storage_efficiency(snapshots: DataFrame) -> DataFrame:
                     round_ratio(a, F.lit(MIB), 0).alias("compressed_mb"),
                     round_ratio(b, a, 2).alias("compression_ratio"),
                     round_ratio(F.lit(100).cast(BIG) * (b - a), b, 1).alias("space_saved_pct"))
-            .orderBy("hypertable"))
+            .transform(lambda df: small_sorted(df, "hypertable")))
 
 
 def before_after_change(before: DataFrame, after: DataFrame, keys, value: str) -> DataFrame:
@@ -86,7 +88,7 @@ def storage_efficiency_from_sizes(before: DataFrame, after: DataFrame) -> DataFr
                     round_ratio(F.col("a"), F.lit(MIB), 0).alias("compressed_mb"),
                     round_ratio(F.col("b"), F.col("a"), 2).alias("compression_ratio"),
                     round_ratio(F.lit(100).cast(BIG) * (F.col("b") - F.col("a")), F.col("b"), 1)
-                    .alias("space_saved_pct")).orderBy("hypertable")
+                    .alias("space_saved_pct")).transform(lambda df: small_sorted(df, "hypertable"))
 
 
 def pivot_by_label(df: DataFrame, key, label: str, value: str, labels, agg: str = "avg",
@@ -99,7 +101,7 @@ def pivot_by_label(df: DataFrame, key, label: str, value: str, labels, agg: str
     keys = [key] if isinstance(key, str) else list(key)
     fn = getattr(F, agg)
     cols = [fn(F.when(F.col(label) == F.lit(lab), F.col(value))).alias(f"{prefix}{lab}") for lab in labels]
-    return df.groupBy(*keys).agg(*cols).orderBy(*keys)
+    return df.groupBy(*keys).agg(*cols)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from meterflow.functions.timefn import (
     chunk_for_instant, chunk_of, local_date, time_bucket, to_instant, ts_lit, width_seconds,
 )
+from meterflow.functions.ordering import small_sorted
 from meterflow.schema import STORED_ROLLUP
 from meterflow.sources.store import _remove_own_folder, since
 
@@ -157,7 +158,7 @@ def meter_series_raw(readings: DataFrame, meter_id: str, width, span, as_of) ->
     return (since(readings, start).where(F.col("meter_id") == F.lit(meter_id))
             .groupBy("meter_id", time_bucket("timestamp", width).alias("bucket"))
             .agg(F.avg("power").alias("avg_power"))
-            .orderBy("bucket"))
+            .transform(lambda df: small_sorted(df, "bucket")))
 
 
 def meter_series_rollup(rollup_rows: DataFrame, meter_id: str, span, as_of) -> DataFrame:
@@ -167,14 +168,14 @@ def meter_series_rollup(rollup_rows: DataFrame, meter_id: str, span, as_of) -> D
     cond = (F.col("meter_id") == F.lit(meter_id)) & (F.col("bucket") >= ts_lit(start))
     if "chunk" in df.columns:
         cond = cond & (F.col("chunk") >= F.lit(chunk_for_instant(start, "1 day")))
-    return df.where(cond).select("meter_id", "bucket", "avg_power").orderBy("bucket")
+    return small_sorted(df.where(cond).select("meter_id", "bucket", "avg_power"), "bucket")
 
 
 def daily_energy_raw(readings: DataFrame, as_of, tz: str) -> DataFrame:
     """Summed energy register per local date over the trailing 7 days, from stored readings."""
     start = to_instant(as_of) - timedelta(days=7)
-    return (since(readings, start).groupBy(local_date("timestamp", tz).alias("day"))
-            .agg(F.sum("energy").alias("total_energy")).orderBy("day"))
+    return small_sorted(since(readings, start).groupBy(local_date("timestamp", tz).alias("day"))
+                        .agg(F.sum("energy").alias("total_energy")), "day")
 
 
 def daily_energy_rollup(rollup_rows: DataFrame, as_of, tz: str) -> DataFrame:
@@ -183,8 +184,8 @@ def daily_energy_rollup(rollup_rows: DataFrame, as_of, tz: str) -> DataFrame:
     df = rollup_rows.where(F.col("bucket") >= ts_lit(start))
     if "chunk" in rollup_rows.columns:
         df = df.where(F.col("chunk") >= F.lit(chunk_for_instant(start, "1 day")))
-    return (df.groupBy(local_date("bucket", tz).alias("day"))
-            .agg(F.sum("total_energy").alias("total_energy")).orderBy("day"))
+    return small_sorted(df.groupBy(local_date("bucket", tz).alias("day"))
+                        .agg(F.sum("total_energy").alias("total_energy")), "day")
 
 
 # DuckDB statements over a view ``stored_readings``; a rollup view of width W is

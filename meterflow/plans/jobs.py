@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.ordering import small_sorted
 from meterflow.operators import benchmark, dashboard, energy, reports, rollups
 from meterflow.plans.warehouse import (
     LAYOUT_TABLES, LAYOUT_WIDTHS, ROLLUP_TABLES, Warehouse, read_history_export, read_messages,
@@ -228,7 +229,7 @@ def run_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     result = reports.storage_efficiency(ws.table("size_snapshots"))
     path = ws.fresh("export_csv")
     reports.export_csv(result, path)
-    return reports.import_csv(spark, path, result.schema).orderBy("hypertable")
+    return small_sorted(reports.import_csv(spark, path, result.schema), "hypertable")
 
 
 def run_timing_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -610,7 +611,7 @@ def run_hourly_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _ws(spark, data_dir)
     out, ckpt = ws.fresh("hourly_kpis"), ws.fresh("hourly_kpis_ckpt")
     stream_kpis.hourly_kpis_stream(spark, _first_seen(ws), out, ckpt, "available_now").awaitTermination()
-    return spark.read.parquet(out).orderBy("hour")
+    return small_sorted(spark.read.parquet(out), "hour")
 
 
 def run_stream_energy(spark: SparkSession, data_dir: str, resume_at=RESUME_AT) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.ordering import small_sorted
 from meterflow.schema import MEASURES, READING_COLUMNS
 
 METER_TOPIC = "energy/meters"
@@ -119,7 +120,7 @@ def message_quality_report(msgs: DataFrame, parent: str = METER_TOPIC) -> DataFr
     return (c.groupBy(F.to_date(F.col("received_at")).alias("day"), "outcome")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).cast("long").alias("payload_bytes"))
-            .orderBy("day", "outcome"))
+            .transform(lambda df: small_sorted(df, "day", "outcome")))
 
 
 def encode_messages(readings: DataFrame, parent: str = METER_TOPIC) -> DataFrame:

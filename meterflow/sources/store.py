@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from meterflow.functions.filters import WIDTH_KEY, trailing_window
+from meterflow.functions.ordering import small_sorted
 from meterflow.functions.timefn import chunk_for_instant, chunk_of, to_instant, ts_lit, width_seconds
 from meterflow.schema import KEY, MEASURES, READING_COLUMNS, READINGS, STORED_READINGS
 from meterflow.sources.messages import DECODE_MESSAGES_SQL, classify_messages, in_topic_tree
@@ -230,7 +231,7 @@ def list_partitions(spark: SparkSession, path: str, width=DAY, older_than=None,
     if older_than is not None:
         cutoff = to_instant(as_of) - _as_timedelta(older_than)
         parts = parts.where(F.col("range_end") <= ts_lit(cutoff))
-    return parts.orderBy("chunk")
+    return small_sorted(parts, "chunk")
 
 
 def partition_counts(spark: SparkSession, tables: dict, prefix: str | None = None) -> DataFrame:
@@ -242,8 +243,8 @@ def partition_counts(spark: SparkSession, tables: dict, prefix: str | None = Non
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
-    return (union.groupBy("table_name").agg(F.count_distinct("chunk").alias("chunk_count"))
-            .orderBy("table_name"))
+    return small_sorted(union.groupBy("table_name").agg(F.count_distinct("chunk").alias("chunk_count")),
+                        "table_name")
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
@@ -290,7 +291,7 @@ def table_sizes(spark: SparkSession, tables: dict) -> DataFrame:
         row = _one_row_join(sizes, state)
         part = row.select(F.lit(name).alias("table_name"), "total_bytes", "chunk_count", "compacted")
         out = part if out is None else out.unionByName(part)
-    return out.orderBy("table_name")
+    return small_sorted(out, "table_name")
 
 
 def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -349,7 +350,7 @@ def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=Non
     return (counts.join(todo_df.withColumn("compacted", F.lit(True)), "chunk", "left")
             .select("chunk", F.timestamp_seconds(F.col("chunk") + F.lit(w)).alias("range_end"),
                     "rows", F.coalesce("compacted", F.lit(False)).alias("compacted"))
-            .orderBy("chunk"))
+            .transform(lambda df: small_sorted(df, "chunk")))
 
 
 # DuckDB statements of the stored tables over the raw tables ``readings`` and
