@@ -12,6 +12,7 @@ their own fresh folders so they can be repeated.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -43,6 +44,7 @@ class Workspace:
     """Warehouses built from one data folder within one Spark session."""
 
     _cache: dict = {}
+    _cache_lock = threading.Lock()
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = configure(spark)
@@ -50,13 +52,15 @@ class Workspace:
         self.base = f"{checkpoint_root(spark)}/meterflow-{uuid.uuid4().hex[:12]}"
         self._built: set = set()
         self._frames: dict = {}
+        self.lock = threading.RLock()
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
         key = (id(spark.sparkContext), checkpoint_root(spark), data_dir.rstrip("/"))
-        if key not in cls._cache:
-            cls._cache[key] = cls(spark, data_dir)
-        ws = cls._cache[key]
+        with cls._cache_lock:
+            if key not in cls._cache:
+                cls._cache[key] = cls(spark, data_dir)
+            ws = cls._cache[key]
         configure(spark)
         return ws
 
@@ -84,35 +88,37 @@ class Workspace:
         return f"{self.base}/scratch/{name}-{uuid.uuid4().hex[:8]}"
 
     # ------------------------------------------------------------ warehouses
+    def _once(self, step: str, build) -> None:
+        """Run ``build`` the first time ``step`` is needed; concurrent callers wait for it."""
+        with self.lock:
+            if step not in self._built:
+                build()
+                self._built.add(step)
+
     def history(self) -> Warehouse:
         """Warehouse holding the history load only."""
         wh = Warehouse(self.spark, f"{self.base}/history")
-        if "history" not in self._built:
-            wh.load_history(self.history_export())
-            self._built.add("history")
+        self._once("history", lambda: wh.load_history(self.history_export()))
         return wh
 
     def history_rollups(self) -> Warehouse:
         wh = self.history()
-        if "history_rollups" not in self._built:
-            wh.build_rollups()
-            self._built.add("history_rollups")
+        self._once("history_rollups", wh.build_rollups)
         return wh
 
     def stored(self) -> Warehouse:
         """Warehouse after the history load and the message ingest."""
         wh = Warehouse(self.spark, f"{self.base}/stored")
-        if "stored" not in self._built:
+
+        def build():
             wh.load_history(self.history_export())
             wh.ingest(self.messages())
-            self._built.add("stored")
+        self._once("stored", build)
         return wh
 
     def rolled(self) -> Warehouse:
         wh = self.stored()
-        if "rollups" not in self._built:
-            wh.build_rollups()
-            self._built.add("rollups")
+        self._once("rollups", wh.build_rollups)
         return wh
 
     def frame(self, name: str) -> DataFrame:
@@ -121,6 +127,10 @@ class Workspace:
         These tables do not change once built, so one DataFrame (and its file
         listing) serves every query of the session.
         """
+        with self.lock:
+            return self._frame(name)
+
+    def _frame(self, name: str) -> DataFrame:
         if name not in self._frames:
             if name == "readings":
                 self._frames[name] = self.stored().readings()
@@ -206,9 +216,7 @@ def run_list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _layout_tables(ws: Workspace) -> dict:
     wh = ws.stored()
-    if "layouts" not in ws._built:
-        wh.copy_layouts()
-        ws._built.add("layouts")
+    ws._once("layouts", wh.copy_layouts)
     return wh.layout_tables()
 
 
@@ -570,20 +578,19 @@ LANDING_SLICES = 8
 def _landed(ws: Workspace) -> str:
     """The broker capture replayed into a landing folder in seq order (once per workspace)."""
     landing = f"{ws.base}/landing"
-    if "landing" not in ws._built:
-        stream_ingest.replay_capture(ws.spark, ws.messages(), landing, LANDING_SLICES)
-        ws._built.add("landing")
+    ws._once("landing", lambda: stream_ingest.replay_capture(ws.spark, ws.messages(), landing, LANDING_SLICES))
     return landing
 
 
 def _first_seen(ws: Workspace) -> str:
     """Sink of the de-duplication stream over the landed capture (once per workspace)."""
     sink = f"{ws.base}/first_seen"
-    if "first_seen" not in ws._built:
+
+    def build():
         feed = stream_ingest.read_landing(ws.spark, _landed(ws))
         stream_ingest.dedup_stream(ws.spark, feed, sink, f"{ws.base}/checkpoints/first_seen",
                                    "available_now").awaitTermination()
-        ws._built.add("first_seen")
+    ws._once("first_seen", build)
     return sink
 
 
