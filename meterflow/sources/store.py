@@ -179,7 +179,12 @@ def ingest_message_batch(spark: SparkSession, msgs: DataFrame, path: str, quaran
     batch, or any part of it already applied in order, changes nothing.
     """
     classified = classify_messages(msgs.where(in_topic_tree(F.col("topic"))))
-    classified = classified.persist()
+    # Keep the payload only for refused messages: the cached batch then holds
+    # little more than the decoded readings, however large the bodies are.
+    classified = classified.select(
+        "seq", "topic", "received_at", "outcome",
+        F.when(F.col("outcome") != "accepted", F.col("payload")).alias("payload"),
+        *READING_COLUMNS).persist()
     try:
         write_quarantine(spark, classified.where(F.col("outcome") != "accepted"), quarantine_path)
         accepted = classified.where(F.col("outcome") == "accepted").select("seq", *READING_COLUMNS)

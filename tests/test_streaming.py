@@ -66,3 +66,25 @@ def test_dedup_kpis_and_register_streams(spark, scratch, sf001):
     fresh = first_seen.join(stored_hist.select("meter_id", "timestamp"), ["meter_id", "timestamp"], "left_anti")
     batch = energy.register_in_arrival_order(fresh, seeds, resume)
     assert _same(streamed.select("seq", "meter_id", "timestamp", "energy"), batch)
+
+
+def test_rollup_stream_equals_batch_rollup_when_nothing_is_late(spark, scratch, sf001):
+    from meterflow.operators import rollups
+    from meterflow.streaming import rollup as stream_rollup
+    feed = read_messages(spark, f"{sf001}/meter_messages.parquet")
+    landing, sink = f"{scratch}/landing", f"{scratch}/first_seen"
+    ingest.replay_capture(spark, feed, landing, 4)
+    ingest.dedup_stream(spark, ingest.read_landing(spark, landing, 1), sink, f"{scratch}/c1",
+                        "available_now").awaitTermination()
+    out = f"{scratch}/hourly"
+    stream_rollup.stream_rollup(spark, sink, out, "1 hour", "36500 days", f"{scratch}/c2",
+                                "available_now").awaitTermination()
+    streamed = rollups.read_rollup(spark, out).select(*rollups.ROLLUP_COLUMNS)
+    batch = rollups.rollup_hourly(ingest.read_first_seen(spark, sink))
+    assert streamed.count() == batch.count()
+    joined = streamed.alias("s").join(batch.alias("b"), ["meter_id", "bucket"])
+    bad = joined.where(
+        ~F.col("s.max_power").eqNullSafe(F.col("b.max_power"))
+        | (F.abs(F.col("s.avg_power") - F.col("b.avg_power")) > 1e-9 * F.abs(F.col("b.avg_power")))
+        | (F.abs(F.col("s.total_energy") - F.col("b.total_energy")) > 1e-9 * F.abs(F.col("b.total_energy"))))
+    assert joined.count() == batch.count() and bad.count() == 0
