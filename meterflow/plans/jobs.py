@@ -624,7 +624,9 @@ def run_hourly_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_energy(spark: SparkSession, data_dir: str, resume_at=RESUME_AT) -> DataFrame:
     ws = _ws(spark, data_dir)
     history = ws.history().readings()
-    seeds = energy.latest_energy(history)
+    seeds_path = ws.fresh("stream_energy_seeds")
+    energy.latest_energy(history).write.parquet(seeds_path)
+    seeds = spark.read.parquet(seeds_path)
     out, ckpt = ws.fresh("stream_energy"), ws.fresh("stream_energy_ckpt")
     stream_energy_mod.stream_energy(spark, _first_seen(ws), history, seeds, out, ckpt, resume_at,
                                     trigger="available_now").awaitTermination()

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from meterflow.functions.timefn import to_instant
-from meterflow.schema import KEY
+from meterflow.functions.timefn import chunk_of, to_instant
+from meterflow.schema import KEY, READING_COLUMNS
+from meterflow.sources.store import DAY, chunk_width, table_exists, touched_chunks
 from meterflow.streaming.ingest import FIRST_SEEN, INTERVAL, _trigger
 
 # The state function runs in Python workers; ship this module's code with it so
@@ -78,27 +79,95 @@ def register_step(resume_us: int, baseline_num: int):
     return step
 
 
+class ChainedStreams:
+    """Two streaming queries where the second reads the files the first writes."""
+
+    def __init__(self, first: StreamingQuery, second: StreamingQuery):
+        self.first, self.second = first, second
+
+    def awaitTermination(self) -> None:
+        self.first.awaitTermination()
+        self.second.awaitTermination()
+
+    def stop(self) -> None:
+        self.first.stop()
+        self.second.stop()
+
+
+def skip_stored_keys(spark: SparkSession, first_seen_dir: str, history: DataFrame, out_path: str,
+                     checkpoint: str, trigger: str = INTERVAL,
+                     files_per_batch: int | None = None) -> StreamingQuery:
+    """Stream the first-seen readings whose key is not in ``history`` into ``out_path``.
+
+    When ``history`` is a stored table with its ``chunk`` column, each
+    micro-batch checks its keys against only the partitions its readings fall
+    in, so the cost follows the batch, not the size of the history.  The
+    output is partitioned the same way and checked too, so a replayed
+    micro-batch adds nothing.
+    """
+    width = chunk_width(history)
+    keys = list(KEY) if width is None else ["chunk", *KEY]
+    reader = spark.readStream.schema(FIRST_SEEN)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    feed = reader.parquet(first_seen_dir).drop("chunk")
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.withColumn("chunk", chunk_of("timestamp", width or DAY))
+        known = history
+        if width is not None:
+            touched = touched_chunks(batch, width)
+            known = known.where(F.col("chunk").isin(touched))
+            rows = rows.where(F.col("chunk").isin(touched))
+        rows = rows.join(known.select(*keys), keys, "left_anti")
+        if table_exists(spark, out_path):
+            done = spark.read.schema(FIRST_SEEN).parquet(out_path)
+            if width is not None:
+                done = done.where(F.col("chunk").isin(touched))
+            rows = rows.join(done.select("chunk", *KEY), ["chunk", *KEY], "left_anti")
+        (rows.select("seq", *READING_COLUMNS, "chunk").hint("rebalance", "chunk")
+         .write.mode("append").partitionBy("chunk").parquet(out_path))
+
+    writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def stream_energy(spark: SparkSession, first_seen_dir: str, history: DataFrame, seeds: DataFrame,
                   out_path: str, checkpoint: str, resume_at, baseline: float = 0.0,
-                  trigger: str = INTERVAL) -> StreamingQuery:
+                  trigger: str = INTERVAL, files_per_batch: int | None = None) -> ChainedStreams:
     """Maintain each meter's register over new first-seen readings and append it to ``out_path``.
 
     ``history`` holds the keys already loaded (their readings are skipped) and
-    ``seeds`` the per-meter starting register (``meter_id, energy``).  Both
-    are static tables joined to the stream.
+    ``seeds`` the per-meter starting register (``meter_id, energy``), read by
+    every micro-batch, so it should be a stored table, not a query.  The
+    first stream (:func:`skip_stored_keys`) drops stored keys into
+    ``checkpoint/unseen``; the second joins the seeds (a static table) and
+    carries each meter's register in Spark's state store.  A meter's rows of
+    one micro-batch are held together by the state function, so
+    ``files_per_batch`` bounds that memory however busy a meter is.  With the
+    ``"available_now"`` trigger the first stream finishes before the second
+    starts, so the second sees every unseen reading.
     """
-    rows = spark.readStream.schema(FIRST_SEEN).parquet(first_seen_dir)
-    known = history.select(*KEY).withColumn("_known", F.lit(True))
-    fresh = (rows.join(known, list(KEY), "left_outer").where(F.col("_known").isNull())
+    unseen = f"{checkpoint}/unseen"
+    if not table_exists(spark, unseen):
+        # The second stream needs its folder to exist before either stream starts.
+        spark.createDataFrame([], FIRST_SEEN).write.mode("append").partitionBy("chunk").parquet(unseen)
+    first = skip_stored_keys(spark, first_seen_dir, history, unseen, f"{checkpoint}/skip", trigger,
+                             files_per_batch)
+    if trigger == "available_now":
+        first.awaitTermination()
+    reader = spark.readStream.schema(FIRST_SEEN)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    fresh = (reader.parquet(unseen)
              .join(seeds.select("meter_id", F.col("energy").alias("seed")), "meter_id", "left_outer")
              .select("seq", "meter_id", "timestamp", "power", "seed"))
     resume_us = _micros(to_instant(resume_at))
     baseline_num = int(round(baseline * 10_000)) * (CW_US_PER_KWH // 10_000)
     out = fresh.groupBy("meter_id").applyInPandasWithState(
         register_step(resume_us, baseline_num), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").parquet(out_path)
-
-    writer = out.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    # The file sink commits each micro-batch in its metadata log, so a batch
+    # replayed after a restart is not appended twice.
+    writer = (out.writeStream.outputMode("append").format("parquet").option("path", out_path)
+              .option("checkpointLocation", f"{checkpoint}/register"))
+    return ChainedStreams(first, _trigger(writer, trigger).start())

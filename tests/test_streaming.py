@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import energy
 from meterflow.plans.warehouse import Warehouse, read_history_export, read_messages
+from meterflow.schema import READING_COLUMNS
 from meterflow.sources import messages as msg
 from meterflow.sources import store
 from meterflow.streaming import energy as stream_energy
@@ -88,3 +89,25 @@ def test_rollup_stream_equals_batch_rollup_when_nothing_is_late(spark, scratch,
         | (F.abs(F.col("s.avg_power") - F.col("b.avg_power")) > 1e-9 * F.abs(F.col("b.avg_power")))
         | (F.abs(F.col("s.total_energy") - F.col("b.total_energy")) > 1e-9 * F.abs(F.col("b.total_energy"))))
     assert joined.count() == batch.count() and bad.count() == 0
+
+
+def test_stored_key_check_reads_touched_partitions_and_ignores_replays(spark, scratch, sf001):
+    feed = read_messages(spark, f"{sf001}/meter_messages.parquet")
+    landing, sink = f"{scratch}/landing", f"{scratch}/first_seen"
+    ingest.replay_capture(spark, feed, landing, 3)
+    ingest.dedup_stream(spark, ingest.read_landing(spark, landing), sink, f"{scratch}/c1",
+                        "available_now").awaitTermination()
+    hist = Warehouse(spark, f"{scratch}/hist")
+    hist.load_history(read_history_export(spark, f"{sf001}/readings.parquet"))
+    stored = hist.readings()
+    assert "chunk" in stored.columns
+    out = f"{scratch}/unseen"
+    for run in range(2):
+        # A second run with a new checkpoint replays every micro-batch.
+        stream_energy.skip_stored_keys(spark, sink, stored, out, f"{scratch}/skip{run}", "available_now",
+                                       files_per_batch=1).awaitTermination()
+    got = spark.read.schema(ingest.FIRST_SEEN).parquet(out).select("seq", *READING_COLUMNS)
+    want = ingest.read_first_seen(spark, sink).join(stored.select("meter_id", "timestamp"),
+                                                    ["meter_id", "timestamp"], "left_anti")
+    assert got.count() == want.count() > 0
+    assert _same(got, want.select(*got.columns))
