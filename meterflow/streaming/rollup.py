@@ -29,6 +29,7 @@ def upsert_buckets(spark: SparkSession, updates: DataFrame, path: str) -> None:
         try:
             stored = read_rollup(spark, path)
             stored.inputFiles()
+            # One row per day the micro-batch touches: a small table, broadcast as such.
             touched = updates.select("chunk").distinct()
             kept = (stored.join(F.broadcast(touched), "chunk", "left_semi")
                     .join(updates.select("chunk", "meter_id", "bucket"), ["chunk", "meter_id", "bucket"], "left_anti"))
