@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from meterflow.functions.timefn import chunk_of, to_instant
-from meterflow.schema import KEY, READING_COLUMNS
-from meterflow.sources.store import DAY, chunk_width, table_exists, touched_chunks
+from meterflow.schema import DECODED, KEY, READING_COLUMNS
+from meterflow.sources.store import chunk_width, touched_chunks
 from meterflow.streaming.ingest import FIRST_SEEN, INTERVAL, _trigger
 
 # The state function runs in Python workers; ship this module's code with it so
@@ -94,39 +95,56 @@ class ChainedStreams:
         self.second.stop()
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write job into ``path`` finished (its success marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def read_unseen(spark: SparkSession, path: str, stream: bool = False,
+                files_per_batch: int | None = None) -> DataFrame:
+    """The output of :func:`skip_stored_keys`: one folder per micro-batch below ``path``."""
+    reader = (spark.readStream if stream else spark.read).schema(DECODED).option("recursiveFileLookup", "true")
+    if stream and files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def skip_stored_keys(spark: SparkSession, first_seen_dir: str, history: DataFrame, out_path: str,
-                     checkpoint: str, trigger: str = INTERVAL,
-                     files_per_batch: int | None = None) -> StreamingQuery:
+                     checkpoint: str, trigger: str = INTERVAL) -> StreamingQuery:
     """Stream the first-seen readings whose key is not in ``history`` into ``out_path``.
 
     When ``history`` is a stored table with its ``chunk`` column, each
     micro-batch checks its keys against only the partitions its readings fall
-    in, so the cost follows the batch, not the size of the history.  The
-    output is partitioned the same way and checked too, so a replayed
-    micro-batch adds nothing.
+    in, so the cost follows the batch, not the size of the history.
+
+    Micro-batch ``n`` is written to its own folder ``batch-n``, with all rows
+    of one meter in one file.  A stream reading ``out_path`` therefore takes a
+    meter's rows of one batch together and after those of earlier batches,
+    whatever its own batch size, so per-meter arrival order is kept.  A
+    micro-batch replayed after its folder was committed writes nothing.
+    This stream takes every first-seen file present at each trigger: the
+    de-duplication sink spreads a meter's rows of one batch over its day
+    folders, so a file limit could split them.
     """
     width = chunk_width(history)
     keys = list(KEY) if width is None else ["chunk", *KEY]
-    reader = spark.readStream.schema(FIRST_SEEN)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    feed = reader.parquet(first_seen_dir).drop("chunk")
+    feed = spark.readStream.schema(FIRST_SEEN).parquet(first_seen_dir).drop("chunk")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.withColumn("chunk", chunk_of("timestamp", width or DAY))
-        known = history
+        target = f"{out_path}/batch-{epoch_id:012d}"
+        if _committed(spark, target):
+            return
+        rows, known = batch, history
         if width is not None:
             touched = touched_chunks(batch, width)
+            rows = rows.withColumn("chunk", chunk_of("timestamp", width)).where(F.col("chunk").isin(touched))
             known = known.where(F.col("chunk").isin(touched))
-            rows = rows.where(F.col("chunk").isin(touched))
         rows = rows.join(known.select(*keys), keys, "left_anti")
-        if table_exists(spark, out_path):
-            done = spark.read.schema(FIRST_SEEN).parquet(out_path)
-            if width is not None:
-                done = done.where(F.col("chunk").isin(touched))
-            rows = rows.join(done.select("chunk", *KEY), ["chunk", *KEY], "left_anti")
-        (rows.select("seq", *READING_COLUMNS, "chunk").hint("rebalance", "chunk")
-         .write.mode("append").partitionBy("chunk").parquet(out_path))
+        rows.select("seq", *READING_COLUMNS).repartition("meter_id").write.mode("append").parquet(target)
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -143,23 +161,20 @@ def stream_energy(spark: SparkSession, first_seen_dir: str, history: DataFrame,
     first stream (:func:`skip_stored_keys`) drops stored keys into
     ``checkpoint/unseen``; the second joins the seeds (a static table) and
     carries each meter's register in Spark's state store.  A meter's rows of
-    one micro-batch are held together by the state function, so
-    ``files_per_batch`` bounds that memory however busy a meter is.  With the
+    one micro-batch are held together by the state function, so the second
+    stream's ``files_per_batch`` bounds that memory however busy a meter is;
+    the register does not depend on it.  With the
     ``"available_now"`` trigger the first stream finishes before the second
     starts, so the second sees every unseen reading.
     """
     unseen = f"{checkpoint}/unseen"
-    if not table_exists(spark, unseen):
+    if not _committed(spark, unseen):
         # The second stream needs its folder to exist before either stream starts.
-        spark.createDataFrame([], FIRST_SEEN).write.mode("append").partitionBy("chunk").parquet(unseen)
-    first = skip_stored_keys(spark, first_seen_dir, history, unseen, f"{checkpoint}/skip", trigger,
-                             files_per_batch)
+        spark.createDataFrame([], DECODED).write.mode("append").parquet(unseen)
+    first = skip_stored_keys(spark, first_seen_dir, history, unseen, f"{checkpoint}/skip", trigger)
     if trigger == "available_now":
         first.awaitTermination()
-    reader = spark.readStream.schema(FIRST_SEEN)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    fresh = (reader.parquet(unseen)
+    fresh = (read_unseen(spark, unseen, stream=True, files_per_batch=files_per_batch)
              .join(seeds.select("meter_id", F.col("energy").alias("seed")), "meter_id", "left_outer")
              .select("seq", "meter_id", "timestamp", "power", "seed"))
     resume_us = _micros(to_instant(resume_at))

@@ -61,8 +61,9 @@ def test_dedup_kpis_and_register_streams(spark, scratch, sf001):
     seeds = energy.latest_energy(stored_hist)
     resume = "2025-02-01T00:00:00+00:00"
     reg_out = f"{scratch}/register"
+    # One file per micro-batch of the register stream: the result must not depend on it.
     stream_energy.stream_energy(spark, sink, stored_hist, seeds, reg_out, f"{scratch}/c3", resume,
-                                trigger="available_now").awaitTermination()
+                                trigger="available_now", files_per_batch=1).awaitTermination()
     streamed = spark.read.schema(stream_energy.OUTPUT).parquet(reg_out)
     fresh = first_seen.join(stored_hist.select("meter_id", "timestamp"), ["meter_id", "timestamp"], "left_anti")
     batch = energy.register_in_arrival_order(fresh, seeds, resume)
@@ -103,10 +104,10 @@ def test_stored_key_check_reads_touched_partitions_and_ignores_replays(spark, sc
     assert "chunk" in stored.columns
     out = f"{scratch}/unseen"
     for run in range(2):
-        # A second run with a new checkpoint replays every micro-batch.
-        stream_energy.skip_stored_keys(spark, sink, stored, out, f"{scratch}/skip{run}", "available_now",
-                                       files_per_batch=1).awaitTermination()
-    got = spark.read.schema(ingest.FIRST_SEEN).parquet(out).select("seq", *READING_COLUMNS)
+        # A second run with a new checkpoint and the same batch size replays every micro-batch.
+        stream_energy.skip_stored_keys(spark, sink, stored, out, f"{scratch}/skip{run}",
+                                       "available_now").awaitTermination()
+    got = stream_energy.read_unseen(spark, out).select("seq", *READING_COLUMNS)
     want = ingest.read_first_seen(spark, sink).join(stored.select("meter_id", "timestamp"),
                                                     ["meter_id", "timestamp"], "left_anti")
     assert got.count() == want.count() > 0
