@@ -25,8 +25,8 @@ REJECT_REASONS = ("bad_encoding", "bad_json", "missing_key", "null_key", "bad_ty
 # ISO-8601 date-time with an explicit UTC offset or Z, optional fraction of a second.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
-# Variant types that count as a JSON number.
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Variant types that count as a JSON number (plus any DECIMAL(p,s)).
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def in_topic_tree(topic: Column, parent: str = METER_TOPIC) -> Column:
@@ -75,7 +75,7 @@ def classify_messages(msgs: DataFrame, parent: str = METER_TOPIC) -> DataFrame:
     null_key = (t["meter_id"] == "VOID") | (t["timestamp"] == "VOID")
     bad_measure = None
     for m in MEASURES:
-        cond = ~((t[m] == "VOID") | t[m].rlike(_NUMBER_TYPE))
+        cond = ~(t[m].isin("VOID", *_NUMBER_TYPES) | t[m].startswith("DECIMAL"))
         bad_measure = cond if bad_measure is None else (bad_measure | cond)
     bad_type = (t["meter_id"] != "STRING") | (t["timestamp"] != "STRING") | F.col("_ts").isNull() | bad_measure
     outcome = (
