@@ -18,11 +18,27 @@ SESSION_SETTINGS = {
 }
 
 
+# Streaming state (rollup buckets within the lateness, per-meter registers)
+# grows with the number of meters, so it is kept in RocksDB on local disk
+# rather than on the JVM heap, and checkpointed as changelogs.  Applied only
+# where the session still has Spark's defaults; a query restarted from a
+# checkpoint keeps the provider recorded in it.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        ("org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": ("false", "true"),
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings meterflow needs and return the session."""
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    for key, (spark_default, value) in STATE_STORE_SETTINGS.items():
+        if spark.conf.get(key, None) in (None, spark_default):
+            spark.conf.set(key, value)
     return spark
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from meterflow.functions.timefn import chunk_of
+from meterflow.functions.timefn import chunk_of, width_seconds
 from meterflow.operators.rollups import ROLLUP_COLUMNS, _write_rollup, read_rollup
 from meterflow.sources.store import _remove_own_folder
-from meterflow.streaming.ingest import FIRST_SEEN, INTERVAL, _trigger
+from meterflow.streaming.ingest import FIRST_SEEN, _trigger
 
 
 def upsert_buckets(spark: SparkSession, updates: DataFrame, path: str) -> None:
@@ -45,8 +45,15 @@ def upsert_buckets(spark: SparkSession, updates: DataFrame, path: str) -> None:
 
 
 def stream_rollup(spark: SparkSession, first_seen_dir: str, path: str, width, lateness: str,
-                  checkpoint: str, trigger: str = INTERVAL) -> StreamingQuery:
-    """Keep the stored rollup of ``width`` current as readings arrive, within ``lateness``."""
+                  checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep the stored rollup of ``width`` current as readings arrive, within ``lateness``.
+
+    Each micro-batch rewrites the day partitions it touches, so by default it
+    runs once per ``width`` (every 15 minutes for the 15-minute rollup, as its
+    refresh policy does) rather than every few seconds; pass ``trigger`` to
+    choose another interval or ``"available_now"``.
+    """
+    trigger = trigger or f"{width_seconds(width)} seconds"
     rows = spark.readStream.schema(FIRST_SEEN).parquet(first_seen_dir)
     agg = (rows.withWatermark("timestamp", lateness)
            .groupBy("meter_id", F.window("timestamp", width).alias("w"))
