@@ -54,7 +54,11 @@ def _register(rows: DataFrame, order_col: str, block_col: F.Column, baseline: fl
     """
     p = F.coalesce(cents("power"), F.lit(0).cast(BIG))
     w_in = Window.partitionBy("meter_id", "_blk").orderBy(order_col)
+    # Rows without a key or block have no register.  Filtering them here, not
+    # through the join below, leaves the row branch and the block branch with
+    # the same scan, so the rows are shuffled once and the exchange is reused.
     staged = (rows.withColumn("_blk", block_col)
+              .where(F.col("meter_id").isNotNull() & F.col("_blk").isNotNull())
               .withColumn("_prev_in", F.lag("timestamp").over(w_in)))
     gap_in = F.greatest(micros("timestamp") - micros("_prev_in"), F.lit(0)).cast(BIG)
     staged = staged.withColumn("_num_in", F.when(F.col("_prev_in").isNotNull(), p * gap_in)
@@ -120,11 +124,13 @@ def with_previous_instant(rows: DataFrame, block="1 day") -> DataFrame:
     Computed per ``(meter_id, time block)`` with the block boundary carried by
     a small per-block table, so one very busy meter never lands in one task.
     """
-    blk = _time_block(block)
     w_in = Window.partitionBy("meter_id", "_blk").orderBy("timestamp")
-    staged = rows.withColumn("_blk", blk).withColumn("_prev_in", F.lag("timestamp").over(w_in))
+    # Both branches start from the same filtered rows, so they share one shuffle.
+    base = (rows.withColumn("_blk", _time_block(block))
+            .where(F.col("meter_id").isNotNull() & F.col("_blk").isNotNull()))
+    staged = base.withColumn("_prev_in", F.lag("timestamp").over(w_in))
     w_b = Window.partitionBy("meter_id").orderBy("_blk")
-    blocks = (rows.withColumn("_blk", blk).groupBy("meter_id", "_blk").agg(F.max("timestamp").alias("_last"))
+    blocks = (base.groupBy("meter_id", "_blk").agg(F.max("timestamp").alias("_last"))
               .withColumn("_prev_block_last", F.lag("_last").over(w_b)).drop("_last"))
     return (staged.join(blocks, ["meter_id", "_blk"], "inner")
             .withColumn("prev_ts", F.coalesce("_prev_in", "_prev_block_last"))
