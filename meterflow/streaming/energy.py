@@ -144,7 +144,10 @@ def skip_stored_keys(spark: SparkSession, first_seen_dir: str, history: DataFram
             rows = rows.withColumn("chunk", chunk_of("timestamp", width)).where(F.col("chunk").isin(touched))
             known = known.where(F.col("chunk").isin(touched))
         rows = rows.join(known.select(*keys), keys, "left_anti")
-        rows.select("seq", *READING_COLUMNS).repartition("meter_id").write.mode("append").parquet(target)
+        # Sorted by seq within a meter, so if a file size limit splits a meter's
+        # rows, its earlier rows are in the earlier file.
+        (rows.select("seq", *READING_COLUMNS).repartition("meter_id").sortWithinPartitions("meter_id", "seq")
+         .write.mode("append").parquet(target))
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
