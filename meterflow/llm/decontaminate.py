@@ -126,7 +126,7 @@ def _gram_product(words: DataFrame, dtype: str, weight: np.ndarray, basis: np.nd
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, basis = shared.value
-        total = np.zeros(basis.shape, np.float64)
+        total = np.zeros(basis.shape)
         for batch in batches:
             ids, starts = _ids(batch, 0, dtype)
             at = np.flatnonzero(weight[ids])
@@ -203,11 +203,16 @@ def _search(ids: np.ndarray, starts: np.ndarray, weight: np.ndarray, space: np.n
     owner = text[word[row]]
     begin = starts[:-1][owner] + (window[row] - base[owner] - 1) * STRIDE - STRIDE // 2
     out = []
-    for i in range(0, len(row), 4096):
-        b, o, p = begin[i:i + 4096], owner[i:i + 4096], part[i:i + 4096]
+    for i in range(0, len(row), 2048):
+        b, o, p = begin[i:i + 2048], owner[i:i + 2048], part[i:i + 2048]
         near = b[:, None] + np.arange(WINDOW + STRIDE)
         inside = (near >= starts[:-1][o][:, None]) & (near < starts[1:][o][:, None])
-        near = np.where(inside, ids[np.clip(near, 0, len(ids) - 1)], 0)
+        near = np.where(inside, ids[np.clip(near, 0, len(ids) - 1)], 0).astype(ids.dtype)
+        # No subsequence is longer than the number of the item's words that stand in the window at all.
+        words = padded[p]
+        there = ((words[:, :, None] == near[:, None, :]).any(2) & (words > 0)).sum(1)
+        worth = there >= paraphrase * sizes[p]
+        near, o, p = near[worth], o[worth], p[worth]
         share = common_subsequence(padded[p], near) / sizes[p]
         wanted = answers[p]
         likely = (share >= paraphrase) & (share < verbatim) & wanted.any(1)
@@ -226,8 +231,8 @@ def _sweep(docs: DataFrame, bench: Benchmark, key: str, text: str, rank: int, le
     words = stored(_word_ids(docs, key, text, bench.vocabulary))
     found, passages = _counts(words, dtype, size)
     rarity = np.log((passages + 1) / (found + 1)) + 1
-    # Telling words stand in at most one of a hundred passages; each part has its five rarest words at least.
-    telling = found <= 0.01 * passages
+    # Telling words stand in at most 0.3 % of the passages; each part has its five rarest words at least.
+    telling = found <= 0.003 * passages
     for part in bench.parts:
         telling[part[np.argsort(-rarity[part], kind="stable")[:5]]] = True
     telling[0] = False
@@ -235,8 +240,8 @@ def _sweep(docs: DataFrame, bench: Benchmark, key: str, text: str, rank: int, le
     space = latent_space(words, dtype, weight, rank)
     latent = np.stack([space[p].sum(0) for p in bench.parts])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    padded = np.zeros((len(bench.parts), PART_WORDS), np.int64)
-    answers = np.zeros((len(bench.parts), max([1, *bench.answers])), np.int64)
+    padded = np.zeros((len(bench.parts), PART_WORDS), dtype)
+    answers = np.zeros((len(bench.parts), max([1, *bench.answers])), dtype)
     for i, (part, n) in enumerate(zip(bench.parts, bench.answers, strict=True)):
         padded[i, :len(part)] = part
         answers[i, :n] = part[len(part) - n:]
@@ -257,7 +262,7 @@ def _sweep(docs: DataFrame, bench: Benchmark, key: str, text: str, rank: int, le
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-               item_text: str = "text", rank: int = 192, least_cosine: float = 0.25, verbatim: float = 0.8,
+               item_text: str = "text", rank: int = 128, least_cosine: float = 0.25, verbatim: float = 0.8,
                paraphrase: float = 0.5, answer_words: int = 5) -> DataFrame:
     """Rows that hold a benchmark item: ``key``, ``item_id`` and ``similarity``, one row for each pair.
 
