@@ -104,10 +104,18 @@ def pivot_by_label(df: DataFrame, key, label: str, value: str, labels, agg: str
     return df.groupBy(*keys).agg(*cols)
 
 
+# How a null is written, so that an empty text stays apart from it.
+CSV_NULL = "\\N"
+
+
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a result as a CSV folder with one header row; text with commas, quotes or newlines survives."""
+    """Write a result as a CSV folder with one header row.
+
+    Text keeps its commas, quotes, newlines and surrounding blanks; a null is written as ``\\N``.
+    """
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-     .option("nullValue", None).option("emptyValue", '""')
+     .option("nullValue", CSV_NULL).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
 
@@ -115,7 +123,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 def import_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV folder written by :func:`export_csv` back with the given schema."""
     return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("emptyValue", "")
+            .option("multiLine", True).option("nullValue", CSV_NULL).option("emptyValue", "")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .csv(path))
 

@@ -69,17 +69,8 @@ class Workspace:
         return read_history_export(self.spark, f"{self.data_dir}/readings.parquet")
 
     def messages(self) -> DataFrame:
-        """The broker capture, spread over all cores when it arrives in fewer splits.
-
-        Decoding is CPU-bound; a capture stored as one large file would
-        otherwise be parsed by one or two tasks.  Many-file captures are left
-        as they are.
-        """
-        feed = read_messages(self.spark, f"{self.data_dir}/meter_messages.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        if feed.rdd.getNumPartitions() < cores:
-            feed = feed.repartition(cores)
-        return feed
+        """The broker capture."""
+        return read_messages(self.spark, f"{self.data_dir}/meter_messages.parquet")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")

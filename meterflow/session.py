@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every meterflow job needs.  Instants are stored and computed in UTC;
@@ -45,21 +48,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and derived tables.
 
-    Reads the context's checkpoint directory, else ``spark.checkpoint.dir``,
-    else a folder below the session's SQL warehouse directory, which a cluster
-    also places on shared storage.  Derived tables never go to a
-    machine-local temporary folder.
+    Reads the context's checkpoint directory, else ``spark.checkpoint.dir``.
+    Where neither is set, a session on one machine gets a temporary folder; a
+    cluster must name a folder that all its machines share.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not re.match(r"local(\[|$)", sc.master):
+                raise RuntimeError("No shared folder for derived tables: set spark.checkpoint.dir")
+            configured = tempfile.mkdtemp(prefix="meterflow-checkpoints-")
         sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
-        sc.setCheckpointDir(warehouse.rstrip("/") + "/_meterflow_checkpoints")
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("No shared folder for derived tables: set spark.checkpoint.dir")
+    return sc.getCheckpointDir().rstrip("/")

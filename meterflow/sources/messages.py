@@ -22,8 +22,13 @@ METER_TOPIC = "energy/meters"
 # Reasons a message under the meter topic tree is refused, in the order they are checked.
 REJECT_REASONS = ("bad_encoding", "bad_json", "missing_key", "null_key", "bad_type")
 
-# ISO-8601 date-time with an explicit UTC offset or Z, optional fraction of a second.
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# ISO-8601 date-time with an explicit UTC offset or Z; seconds and their fraction are optional.
+# The first form takes offsets such as +02:00, the second +02 and +0200.
+TIMESTAMP_FORMATS = ["yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX", "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]X"]
+
+# The parser ignores what follows the first value, so a body is parsed as the
+# first element of an array that this text must end.
+END_OF_BODY = "end of body 7c1f0e"
 
 # Variant types that count as a JSON number (plus any DECIMAL(p,s)).
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -59,13 +64,15 @@ def classify_messages(msgs: DataFrame, parent: str = METER_TOPIC) -> DataFrame:
     """
     utf8 = F.expr("is_valid_utf8(cast(payload as string))")
     staged = _stage(msgs, utf8.alias("_utf8"),
-                    F.when(utf8, F.expr("try_parse_json(cast(payload as string))")).alias("_doc"))
+                    F.when(utf8, F.expr(f"""try_parse_json(concat('[', cast(payload as string), ',"{END_OF_BODY}"]'))""")).alias("_body"))
+    whole = (F.expr("try_variant_get(_body, '$[1]', 'string')") == END_OF_BODY) & F.expr("variant_get(_body, '$[2]') is null")
+    staged = _stage(staged, F.when(whole, F.expr("variant_get(_body, '$[0]')")).alias("_doc"))
     staged = _stage(
         staged,
         F.schema_of_variant(F.col("_doc")).startswith("OBJECT").alias("_is_object"),
         *[F.schema_of_variant(F.expr(f"variant_get(_doc, '$.{k}')")).alias(f"_t_{k}") for k in READING_COLUMNS],
-        F.try_to_timestamp(F.expr("variant_get(_doc, '$.timestamp', 'string')"),
-                           F.lit(TIMESTAMP_FORMAT)).alias("_ts"),
+        F.coalesce(*[F.try_to_timestamp(F.expr("variant_get(_doc, '$.timestamp', 'string')"), F.lit(form))
+                     for form in TIMESTAMP_FORMATS]).alias("_ts"),
     )
     t = {k: F.col(f"_t_{k}") for k in READING_COLUMNS}
     missing = None

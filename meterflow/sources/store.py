@@ -155,7 +155,9 @@ def touched_chunks(rows: DataFrame, width=DAY) -> list:
                   if r[0] is not None)
 
 
-insert_if_absent = append_new_keys
+def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, width=DAY) -> DataFrame:
+    """Append one row for each key of ``rows`` that is not stored yet; stored rows win."""
+    return append_new_keys(spark, one_row_per_key(rows), path, width, source=rows)
 
 
 def load_history(spark: SparkSession, readings: DataFrame, path: str, width=DAY) -> DataFrame:

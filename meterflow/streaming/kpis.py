@@ -9,15 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.timefn import time_bucket
 from meterflow.streaming.ingest import FIRST_SEEN, INTERVAL, _trigger
 
-# Relative standard deviation of the distinct-meter sketch; HyperLogLog++ is
-# exact for small counts, so an hour with one meter reports 1.
-DISTINCT_RSD = 0.01
+# Size of the distinct-meter sketch: exact for few meters, within about 1 % for many.
+SKETCH_LOG_SIZE = 14
 
 
 def hourly_kpis(readings: DataFrame) -> DataFrame:
     """Per UTC hour: approximate distinct meters, exact mean and peak power."""
     return (readings.groupBy(time_bucket("timestamp", "1 hour").alias("hour"))
-            .agg(F.approx_count_distinct("meter_id", DISTINCT_RSD).cast("long").alias("active_meters"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("meter_id", SKETCH_LOG_SIZE)).alias("active_meters"),
                  F.avg("power").alias("avg_power"),
                  F.max("power").alias("peak_power")))
 

@@ -94,3 +94,20 @@ def test_encode_then_decode_is_identity(spark):
                               "current_timestamp() AS received_at")
     back = msg.decode_messages(feed).drop("seq")
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_a_body_is_exactly_one_json_object(spark):
+    # Deliberately broken bodies, made up for the test.
+    good = body() if isinstance(body(), bytes) else body().encode()
+    rows = [(i, T, b, RECEIVED) for i, b in enumerate(
+        [good + b" xyz", good + good, good + b"}", good + b"]", good + b", 1", b"[" + good + b"]", b"", good + b", null"])]
+    assert _reasons(spark, rows) == {i: "bad_json" for i in range(len(rows))}
+    assert len(_decoded(spark, [(1, T, b" " + good + b"\n", RECEIVED)])) == 1
+
+
+def test_iso_timestamps_with_any_offset_form(spark):
+    forms = ["2024-01-10T10:00Z", "2024-01-10T12:00:00+02", "2024-01-10T12:00:00+0200", "2024-01-10T10:00:00.000000123Z"]
+    rows = [(i, T, json.dumps(json.loads(body()) | {"timestamp": t}).encode(), RECEIVED) for i, t in enumerate(forms)]
+    rows.append((9, T, json.dumps(json.loads(body()) | {"timestamp": "2024-01-10T10:00:00"}).encode(), RECEIVED))
+    assert {r["timestamp"].isoformat()[:16] for r in _decoded(spark, rows).values()} == {naive("2024-01-10 10:00:00").isoformat()[:16]}
+    assert _reasons(spark, rows) == {9: "bad_type"}

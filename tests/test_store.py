@@ -120,4 +120,12 @@ def test_plain_writers_and_filters(spark, scratch):
     assert calendar_period(table, "2024-01-10T12:00:00+00:00", "day", -1, "UTC").count() == 3
     assert calendar_period(table, "2024-01-31T23:00:00+00:00", "month", 0, "Africa/Kigali").count() == 0
     assert meter_filter(table, A).count() == 3
-    assert store.insert_if_absent is store.append_new_keys
+
+
+def test_insert_if_absent_stores_one_row_for_each_new_key(spark, scratch):
+    rows = _hist(spark).where("meter_id IS NOT NULL")
+    keys = rows.select("meter_id", "timestamp").distinct().count()
+    path = f"{scratch}/inserted"
+    store.insert_if_absent(spark, rows.unionByName(rows), path)
+    store.insert_if_absent(spark, rows, path)
+    assert store.read_stored(spark, path).count() == keys
