@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import bpe, decontaminate, line_dedup, ngram_join, toxicity
-from meterflow.llm.jobs import labelled_for_training
+from meterflow.llm.jobs import training_labels
 from meterflow.llm.tables import read_table, rows_without_ids, stored
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    model = toxicity.fit_toxicity(labelled_for_training(docs, read_table(spark, data_dir, "labels")))
+    model = toxicity.fit_toxicity(docs, training_labels(read_table(spark, data_dir, "labels")))
     return toxicity.drop_toxic(docs, model)
 
 

@@ -38,9 +38,9 @@ def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def labelled_for_training(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out fifth, which is told by the checksum of their ids."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out())
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels outside the held-out fifth, which is told by the checksum of the ids."""
+    return labels.where(~held_out())
 
 
 def held_out() -> Column:
@@ -50,7 +50,7 @@ def held_out() -> Column:
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document by a model that never saw the labels of the held-out ones."""
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity(labelled_for_training(docs, read_table(spark, data_dir, "labels")))
+    model = toxicity.fit_toxicity(docs, training_labels(read_table(spark, data_dir, "labels")))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -253,18 +253,20 @@ def _calibrate(model: ToxicityModel, logits: np.ndarray, toxic: np.ndarray) -> N
     model.weights["shift"] = np.array(-(low + sorted_logits[min(cut, len(labels) - 1)]) / 2)
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id",
                  most_per_class: int = 1000, longest: int = 50_000) -> ToxicityModel:
-    """Train on at most ``most_per_class`` texts of each class, none over ``longest`` characters.
+    """Train on the texts of at most ``most_per_class`` labels of each class.
 
-    The sample is the same for the same rows: texts are drawn in the order of
-    their hashes, equal ones once.  Rows without a text or label are left out.
+    Labels are drawn in the order of their keys' hashes, so the same rows give
+    the same sample.  Null labels and texts, and texts of over ``longest``
+    characters, are left out.
     """
-    rows = labelled.where(F.col(toxic).isin(0, 1) & F.col(text).isNotNull() & (F.length(text) <= longest))
-    rows = rows.select(F.xxhash64(key, text).alias("draw"), F.col(text).alias("text"), F.col(toxic).alias("toxic"))
-    parts = [rows.where(F.col("toxic") == k).orderBy("draw").limit(most_per_class).toArrow() for k in (0, 1)]
-    sample = pa.concat_tables(parts).combine_chunks()
-    texts = sample.column("text").combine_chunks() if len(sample) else pa.array([], pa.string())
+    rows = labels.select(F.col(key), F.col(toxic).alias("toxic")).where(F.col("toxic").isin(0, 1)).distinct()
+    drawn = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64(key), key).limit(most_per_class) for k in (0, 1)]
+    # A few thousand rows at most, so the texts are not shuffled to meet them.
+    sample = (docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(drawn[0].unionByName(drawn[1])), key)
+              .where(F.length("text") <= longest).select(key, "text", "toxic").toArrow().sort_by([(key, "ascending")]))
+    texts = pa.concat_arrays(sample.column("text").chunks) if len(sample) else pa.array([], pa.string())
     return fit_texts(texts, sample.column("toxic").to_numpy())
 
 
