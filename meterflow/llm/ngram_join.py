@@ -22,6 +22,8 @@ from meterflow.llm.words import Words, hashed_words, mixed
 
 # N-grams are ordered by how many texts have one of the same group, then by hash.
 GROUPS = 1 << 16
+# Bits of a set's sketch, in 64-bit numbers.
+SKETCH = 1024
 
 
 def shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
@@ -64,13 +66,17 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``id``, ``size``, two checksums of the set (``f1``, ``f2``) and its ``prefix`` for every text."""
+    """``id``, ``size``, two checksums of the set (``f1``, ``f2``), its ``sketch`` and its ``prefix`` for every text.
+
+    Every n-gram flips one bit of the sketch, so two sketches differ in no more
+    bits than the sets do in n-grams.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(_group_counts(docs, n))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for batch in batches:
-            sizes, sums, prefixes = [], [], []
+            sizes, sums, sketches, prefixes = [], [], [], []
             for words in hashed_words(batch.column(1)):
                 for s in shingle_sets(words, n):
                     # A similar set shares at least this part of it, so one of the n-grams before the rest.
@@ -78,23 +84,32 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     rank = counts[(s % np.uint64(GROUPS)).astype(np.int64)]
                     sizes.append(len(s))
                     sums.append((s.sum(), mixed(s).sum()))
+                    odd = np.bincount((s >> np.uint64(20)).astype(np.int64) % SKETCH, minlength=SKETCH) & 1
+                    sketches.append(np.packbits(odd.astype(bool)).view(np.uint64))
                     prefixes.append(s[np.argsort(rank, kind="stable")[:length]])
             f1, f2 = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(f1), pa.array(f2), _lists(prefixes)],
-                names=["id", "size", "f1", "f2", "prefix"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(f1), pa.array(f2), _lists(sketches), _lists(prefixes)],
+                names=["id", "size", "f1", "f2", "sketch", "prefix"])
 
-    return docs.select("id", "text").transform(map_batches, run, "id long, size long, f1 long, f2 long, prefix array<long>")
+    return docs.select("id", "text").transform(map_batches, run, "id long, size long, f1 long, f2 long, sketch array<long>, prefix array<long>")
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those of the distinct ``pairs`` (``a``, ``b``) of texts that are similar, from their whole sets."""
+def _similar(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of the distinct ``pairs`` (``a``, ``b``) of texts that are similar, from their whole sets.
+
+    Only pairs whose sketches allow it have their sets compared.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for words in hashed_words(batch.column(1)) for s in shingle_sets(words, n)]
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], names=["id", "grams"])
 
-    pairs = stored(pairs)
+    x, y = (texts.select(F.col("id").alias(i), F.col("size").alias(i + "_size"), F.col("sketch").alias(i + "_sketch")) for i in "ab")
+    differ = sum((F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(SKETCH // 64)), F.lit(0))
+    # With size sum s and difference d, the sets share (s - d) / 2 n-grams and unite to (s + d) / 2.
+    total = F.col("a_size") + F.col("b_size")
+    pairs = stored(pairs.join(x, "a").join(y, "b").where(100 * (total - differ) >= percent * (total + differ)).select("a", "b").distinct())
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = stored(rows_with_ids(docs.select("id", "text"), ids, "id").transform(map_batches, run, "id long, grams array<long>"))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
@@ -129,15 +144,18 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     groups = members.groupBy("size", "head").agg(F.min("member").alias("group"))
     grouped = stored(members.join(groups, ["size", "head"]).select("member", "group"))
     leaders = stored(groups.select(F.col("group").alias("id")).distinct())
+    # Most n-grams stand in one prefix only, so the first shuffle carries nothing but the n-grams.
     postings = (rows_with_ids(named, leaders, "id")
                 .select(F.col("id").alias("group"), "size", F.posexplode("prefix").alias("at", "gram"))
-                .withColumn("at", F.col("at") + 1))
+                .select("gram", "group", (F.shiftleft("size", 32) + F.col("at") + 1).alias("size_at")))
+    repeated = postings.groupBy("gram").count().where("count > 1").select("gram")
+    met = stored(postings.join(repeated, "gram", "left_semi")
+                 .select("gram", "group", F.shiftright("size_at", 32).alias("size"), F.col("size_at").bitwiseAND((1 << 32) - 1).alias("at")))
     # The most central group of an n-gram has the fewest rarer n-grams, which are mostly its own, before it.
-    central = (postings.groupBy("gram").agg(F.count("*").alias("found"), F.min(F.struct("at", "group", "size")).alias("centre"))
-               .where("found > 1").drop("found"))
+    central = met.groupBy("gram").agg(F.min(F.struct("at", "group", "size")).alias("centre"))
     in_order = Window.partitionBy("group").orderBy("at")
     # ``nth`` counts the n-grams up to this one that any other group has in its prefix.
-    shared = stored(postings.join(central, "gram").withColumn("nth", F.row_number().over(in_order)))
+    shared = stored(met.join(central, "gram").withColumn("nth", F.row_number().over(in_order)))
 
     centre = F.col("centre")
     first = (shared.where(F.col("group") != centre.group)
@@ -146,7 +164,7 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
              .groupBy("group").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("b")))
     first = (grouped.join(first, "group").select(F.col("member").alias("a"), "b")
              .unionByName(grouped.where("member <> group").select(F.col("member").alias("a"), F.col("group").alias("b"))))
-    links = _similar(docs, first.distinct(), n, percent)
+    links = _similar(docs, texts, first.distinct(), n, percent)
 
     # Second round: only pairs in different components.  A group has a component if all its members share it.
     known = connected_components(links)
@@ -176,7 +194,7 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     left, right = (placed.select(F.col("member").alias(m), F.col("group").alias(g), F.col("component").alias(c))
                    for m, g, c in (("a", "g", "ca"), ("b", "h", "cb")))
     rest = met.unionByName(split).join(left, "g").join(right, "h").where("ca <> cb and (g <> h or a < b)").select("a", "b").distinct()
-    components = connected_components(links.unionByName(_similar(docs, rest, n, percent)))
+    components = connected_components(links.unionByName(_similar(docs, texts, rest, n, percent)))
 
     linked = (members.join(components, members.member == components.id, "left")
               .select("size", "f1", "f2", F.coalesce("component", "member").alias("component")))
