@@ -27,9 +27,9 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Pieces up to this many bytes are merged in numpy, many at a time.
 BATCH_BYTES = 128
 # Encoded pieces that a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 # Text of this many characters is encoded at a time.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -238,6 +238,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
             for a, b in _chunks(texts):
                 ids = pa.array(codec.encode(texts[a:b]), pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), ids], names=[key, "token_ids"])
+        # The worker goes on to other tasks, which need the memory more than the next one needs these pieces.
+        codec.known.clear()
 
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return rows.transform(map_batches, run, f"`{key}` {docs.schema[key].dataType.simpleString()}, token_ids binary")

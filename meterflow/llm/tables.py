@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,9 +38,13 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def map_batches(df: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` with batches sized for long texts."""
+    """``mapInArrow`` with batches sized for long texts; a finished task hands Arrow's spare memory back."""
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run_and_release, schema)
 
 
 def _sized(ids: DataFrame) -> DataFrame:

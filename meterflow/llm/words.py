@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed together: bounds the arrays of running sums.
-SEGMENT = 1 << 20
+SEGMENT = 1 << 19
 # Longer words are hashed in pieces of this many bytes.
 LONGEST_WORD = 1 << 16
 # Bytes of text handed out at a time.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 BLANKS = np.zeros(256, bool)
