@@ -41,8 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokens of every document (``token_ids``, ``n_tokens``) and the text decoded from them."""
-    tokenizer = bpe.default_tokenizer()
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, tokenizer), tokenizer)
+    decoded = bpe.encode_and_decode(docs, bpe.default_tokenizer())
     return decoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 

@@ -224,6 +224,20 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _encoded(codec: BytePairCodec, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Keys and packed tokens of the texts in ``batches``, some at a time."""
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        for a, b in _chunks(texts):
+            yield batch.column(0).slice(a, b - a), codec.encode(texts[a:b])
+    # The worker goes on to other tasks, which need the memory more than the next one needs these pieces.
+    codec.known.clear()
+
+
+def _keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokens of each row: ``key`` and ``token_ids``, packed little-endian unsigned 32-bit integers.
 
@@ -232,17 +246,11 @@ def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokenizer)
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in _chunks(texts):
-                ids = pa.array(codec.encode(texts[a:b]), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), ids], names=[key, "token_ids"])
-        # The worker goes on to other tasks, which need the memory more than the next one needs these pieces.
-        codec.known.clear()
+        for keys, ids in _encoded(_codec(tokenizer), batches):
+            yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.binary())], names=[key, "token_ids"])
 
-    rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return rows.transform(map_batches, run, f"`{key}` {docs.schema[key].dataType.simpleString()}, token_ids binary")
+    return _keyed_texts(docs, key, text).transform(
+        map_batches, run, f"`{key}` {docs.schema[key].dataType.simpleString()}, token_ids binary")
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: str, key: str = "doc_id") -> DataFrame:
@@ -255,3 +263,18 @@ def decode_tokens(encoded: DataFrame, tokenizer: str, key: str = "doc_id") -> Da
 
     return encoded.select(key, "token_ids").transform(
         map_batches, run, f"`{key}` {encoded.schema[key].dataType.simpleString()}, token_ids binary, text string")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of :func:`decode_tokens` over :func:`encode_texts`.
+
+    One Python worker a task does both, so the vocabulary is held once instead of twice.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(tokenizer)
+        for keys, ids in _encoded(codec, batches):
+            texts = pa.array([codec.decode(x) for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.binary()), texts], names=[key, "token_ids", "text"])
+
+    return _keyed_texts(docs, key, text).transform(
+        map_batches, run, f"`{key}` {docs.schema[key].dataType.simpleString()}, token_ids binary, text string")

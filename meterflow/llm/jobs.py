@@ -21,9 +21,7 @@ def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's tokens and of the text decoded from them."""
-    tokenizer = bpe.default_tokenizer()
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode_tokens(encoded, tokenizer).select(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), bpe.default_tokenizer()).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 

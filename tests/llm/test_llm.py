@@ -56,6 +56,7 @@ def test_bpe_equals_the_tokenizers_library(spark, odd_texts):
     texts += ["a<|endoftext|> b"]
     encoded = bpe.encode_texts(documents(spark, texts), path)
     rows = {r.doc_id: r for r in bpe.decode_tokens(encoded, path).collect()}
+    assert rows == {r.doc_id: r for r in bpe.encode_and_decode(documents(spark, texts), path).collect()}
     library = Tokenizer.from_file(path)
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
