@@ -61,15 +61,14 @@ def rollup_daily(readings: DataFrame) -> DataFrame:
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORED_ROLLUP).parquet(path)
+    """The stored buckets; rows without a meter only mark days that a refresh rewrote."""
+    return spark.read.schema(STORED_ROLLUP).parquet(path).where(F.col("meter_id").isNotNull())
 
 
 def _write_rollup(rows: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
     w = (rows.select(*ROLLUP_COLUMNS).withColumn("chunk", chunk_of("bucket", "1 day"))
          .hint("rebalance", "chunk").sortWithinPartitions("chunk", "meter_id", "bucket")
-         .write.mode(mode))
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
+         .write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static"))
     w.partitionBy("chunk").parquet(path)
 
 
@@ -113,7 +112,9 @@ def refresh_rollup(spark: SparkSession, readings: DataFrame, path: str, width, a
     Buckets outside the window keep their stored rows, even where late readings
     would change them.  Only the day partitions holding window buckets are
     rewritten: their new content (kept rows plus fresh buckets) is staged and
-    then swapped in with a dynamic partition overwrite.  Returns the rollup.
+    then swapped in with a dynamic partition overwrite.  That replaces only days
+    with new rows, so each stored day gets a row without a meter: the buckets of
+    a day whose readings are all gone then go too.  Returns the rollup.
     """
     if start_offset is None or end_offset is None:
         start_offset, end_offset = POLICIES[_label(width)]
@@ -125,15 +126,17 @@ def refresh_rollup(spark: SparkSession, readings: DataFrame, path: str, width, a
         try:
             stored = read_rollup(spark, path)
             stored.inputFiles()
-            kept = (stored.where((F.col("chunk") >= lo_chunk) & (F.col("chunk") <= hi_chunk))
-                    .where((F.col("bucket") < ts_lit(first)) | (F.col("bucket") >= ts_lit(end)))
+            stored = stored.where((F.col("chunk") >= lo_chunk) & (F.col("chunk") <= hi_chunk))
+            kept = (stored.where((F.col("bucket") < ts_lit(first)) | (F.col("bucket") >= ts_lit(end)))
                     .select(*ROLLUP_COLUMNS))
-            new_content = kept.unionByName(fresh.select(*ROLLUP_COLUMNS))
+            days = stored.select(F.timestamp_seconds("chunk").alias("bucket")).distinct()
+            new_content = (kept.unionByName(fresh.select(*ROLLUP_COLUMNS))
+                           .unionByName(days, allowMissingColumns=True))
         except AnalysisException:
             new_content = fresh
         stage = f"{path}/_staging/{uuid.uuid4().hex}"
         _write_rollup(new_content, stage, "overwrite")
-        _write_rollup(read_rollup(spark, stage), path, "overwrite", dynamic=True)
+        _write_rollup(spark.read.schema(STORED_ROLLUP).parquet(stage), path, "overwrite", dynamic=True)
         _remove_own_folder(spark, stage)
     return read_rollup(spark, path).select(*ROLLUP_COLUMNS)
 

@@ -273,6 +273,11 @@ def _file_sets(spark: SparkSession, path: str) -> DataFrame:
             .agg(F.sort_array(F.collect_list("file_name")).alias("files")))
 
 
+def _file_digests(file_sets: DataFrame) -> dict:
+    """A digest of each partition's file names; only one number per partition reaches the driver."""
+    return dict(map(tuple, file_sets.select("chunk", F.xxhash64("files")).collect()))
+
+
 def _partition_state(spark: SparkSession, path: str) -> DataFrame:
     """Per partition: its current file set and whether it equals the set recorded at its last compaction."""
     current = _file_sets(spark, path)
@@ -327,7 +332,9 @@ def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=Non
     or all of them without a cutoff.  A partition whose file set equals the one
     recorded at its last compaction is skipped; a later append adds a file, so
     it becomes eligible again.  Rows are staged first and then swapped in with a
-    dynamic partition overwrite, so no row is lost or repeated.  Output: chunk,
+    dynamic partition overwrite.  A partition that got new files while it was
+    staged is left for the next run, so their rows stay; pause writers during
+    the short swap itself, which can't tell rows that arrive in it.  Output: chunk,
     range_end, rows and ``compacted`` (rewritten by this run).  Only the list of
     partitions to rewrite reaches the driver.
     """
@@ -336,14 +343,17 @@ def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=Non
     if older_than is not None:
         cutoff = to_instant(as_of) - _as_timedelta(older_than)
         state = state.where(F.col("chunk") <= F.lit(int(cutoff.timestamp()) - w))
-    todo = sorted(r["chunk"] for r in state.select("chunk").collect())
+    before = _file_digests(state)
+    todo = sorted(before)
     if todo:
         stage = f"{path}/{STAGING}/{uuid.uuid4().hex}"
         (read_stored(spark, path).where(F.col("chunk").isin(todo))
          .repartitionByRange("chunk", F.desc("timestamp"))
          .sortWithinPartitions("chunk", F.desc("timestamp"))
          .write.option("compression", "zstd").partitionBy("chunk").parquet(stage))
-        (spark.read.schema(STORED_READINGS).parquet(stage)
+        after = _file_digests(_file_sets(spark, path))
+        todo = [c for c in todo if after.get(c) == before[c]]
+        (spark.read.schema(STORED_READINGS).parquet(stage).where(F.col("chunk").isin(todo))
          .repartitionByRange("chunk", F.desc("timestamp"))
          .sortWithinPartitions("chunk", F.desc("timestamp"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -118,3 +118,12 @@ def test_meter_gaps_cross_block_boundaries(spark):
     assert [(g[0], str(g[1]), str(g[2]), g[3], g[4]) for g in got] == [
         (A, "2024-01-01 22:00:00", "2024-01-02 01:30:00", 3.5, 41),
         (B, "2024-01-05 00:00:00", "2024-01-06 00:00:01", 24.0, 288)]
+
+
+def test_refresh_removes_buckets_of_a_day_without_readings(spark, scratch):
+    rows = readings_df(spark, [("10000000000", f"2024-01-{day} 09:00", 400.0, 230.0, 1.7, 50.0, 1.0)
+                               for day in ("08", "09", "10")])
+    rollups.rebuild_rollup(spark, rows, scratch, "1 hour")
+    left = rows.where("day(timestamp) <> 9")
+    got = rollups.refresh_rollup(spark, left, scratch, "1 hour", "2024-01-11T00:00:00+00:00")
+    assert sorted(r["bucket"].day for r in got.collect()) == [8, 10]

@@ -129,3 +129,21 @@ def test_insert_if_absent_stores_one_row_for_each_new_key(spark, scratch):
     store.insert_if_absent(spark, rows.unionByName(rows), path)
     store.insert_if_absent(spark, rows, path)
     assert store.read_stored(spark, path).count() == keys
+
+
+def test_rows_appended_while_a_partition_is_staged_are_kept(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    wh.load_history(_hist(spark))
+    late = readings_df(spark, [(A, "2024-01-09 23:00", 1.0, 230.0, 0.0, 50.0, 1001.0)])
+    listings, list_files = [], store._file_sets
+
+    def append_before_second_listing(session, path):
+        listings.append(path)
+        if len(listings) == 2:      # the first listing precedes the staging, the second follows it
+            store.append_new_keys(session, late, path)
+        return list_files(session, path)
+
+    monkeypatch.setattr(store, "_file_sets", append_before_second_listing)
+    report = store.compact_partitions(spark, wh.readings_path).collect()
+    assert [r["compacted"] for r in report] == [False, True]
+    assert wh.readings().count() == 4
