@@ -12,6 +12,7 @@ their own fresh folders so they can be repeated.
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 import uuid
@@ -484,17 +485,25 @@ def _elapsed_ms(df: DataFrame) -> float:
 
 
 def result_digest(df: DataFrame) -> tuple:
-    """Row count and an order-independent checksum of a result, doubles read at 6 decimals.
+    """Row count, an order-independent checksum of the exact columns, and the sum of each double column.
 
-    Two results with the same rows give the same digest whatever their
-    partitioning; computing it is one aggregation, so results of any size are
-    compared without collecting them.
+    Computing it is one aggregation, so results of any size are compared
+    without collecting them.  Compare digests with :func:`same_result`.
     """
-    cols = [F.round(F.col(f.name), 6) if f.dataType.typeName() == "double" else F.col(f.name)
-            for f in df.schema.fields]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")), F.lit(0)).alias("h")).first()
-    return int(row["n"]), str(row["h"])
+    doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
+    exact = [F.col(c) for c in df.columns if c not in doubles]
+    checksum = F.sum(F.xxhash64(*exact, F.lit(0)).cast("decimal(38,0)"))
+    # Each row's weight follows from its exact columns, so values swapped between rows are seen.
+    weight = F.pmod(F.xxhash64(*exact, F.lit(1)), F.lit(1000)) + 1
+    row = df.agg(F.count(F.lit(1)), F.coalesce(checksum, F.lit(0)),
+                 *[F.coalesce(F.sum(F.col(c) * weight), F.lit(0.0)) for c in doubles]).first()
+    return tuple(row)
+
+
+def same_result(a: tuple, b: tuple) -> bool:
+    """Whether two digests agree, doubles within the rounding that another order of summing brings."""
+    return a[:2] == b[:2] and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+                                  for x, y in zip(a[2:], b[2:], strict=True))
 
 
 BENCHMARK_QUERIES = {
@@ -526,7 +535,7 @@ def layout_benchmark(spark: SparkSession, day_table: str, out_dir: str, as_of) -
             for q, build in BENCHMARK_QUERIES.items():
                 ms = _elapsed_ms(build(table, as_of))
                 digest = result_digest(build(table, as_of))
-                if first_digest.setdefault(q, digest) != digest:
+                if not same_result(first_digest.setdefault(q, digest), digest):
                     raise AssertionError(f"query {q} differs on layout {layout} (compressed={compressed})")
                 rows.append((q, layout, compressed, digest[0], max(ms, 1e-3)))
     out = spark.createDataFrame(rows, "query_no int, layout string, compressed boolean, rows_returned bigint, "
@@ -563,13 +572,18 @@ def run_raw_vs_rollup_benchmark(spark: SparkSession, data_dir: str, as_of=AS_OF,
 
 # ---------------------------------------------------------------- streams
 
-LANDING_SLICES = 8
+# Landed files that a stream takes per micro-batch.
+FILES_PER_BATCH = 3
 
 
 def _landed(ws: Workspace) -> str:
     """The broker capture replayed into a landing folder in seq order (once per workspace)."""
     landing = f"{ws.base}/landing"
-    ws._once("landing", lambda: stream_ingest.replay_capture(ws.spark, ws.messages(), landing, LANDING_SLICES))
+
+    def build():
+        messages = ws.messages()
+        stream_ingest.replay_capture(ws.spark, messages, landing, stream_ingest.capture_slices(messages))
+    ws._once("landing", build)
     return landing
 
 
@@ -578,7 +592,7 @@ def _first_seen(ws: Workspace) -> str:
     sink = f"{ws.base}/first_seen"
 
     def build():
-        feed = stream_ingest.read_landing(ws.spark, _landed(ws))
+        feed = stream_ingest.read_landing(ws.spark, _landed(ws), FILES_PER_BATCH)
         stream_ingest.dedup_stream(ws.spark, feed, sink, f"{ws.base}/checkpoints/first_seen",
                                    "available_now").awaitTermination()
     ws._once("first_seen", build)
@@ -591,10 +605,10 @@ def run_ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, ws.fresh("ingest_stream"))
     wh.load_history(ws.history_export())
     landing, ckpt = ws.fresh("landing"), ws.fresh("ingest_stream_ckpt")
-    half = LANDING_SLICES // 2
-    for first, last in ((0, half), (half, LANDING_SLICES)):
-        stream_ingest.replay_capture(spark, ws.messages(), landing, LANDING_SLICES, first, last)
-        feed = stream_ingest.read_landing(spark, landing)
+    slices = stream_ingest.capture_slices(ws.messages())
+    for first, last in ((0, slices // 2), (slices // 2, slices)):
+        stream_ingest.replay_capture(spark, ws.messages(), landing, slices, first, last)
+        feed = stream_ingest.read_landing(spark, landing, FILES_PER_BATCH)
         stream_ingest.ingest_message_stream(spark, feed, wh.readings_path, wh.quarantine_path, ckpt,
                                             "available_now").awaitTermination()
     return wh.readings().select(*READING_COLUMNS)

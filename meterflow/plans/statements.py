@@ -14,7 +14,7 @@ from datetime import timedelta
 from meterflow.functions.timefn import DASHBOARD_TZ, local_period_start, to_instant
 from meterflow.operators import benchmark, dashboard, energy, reports, rollups
 from meterflow.operators.rollups import POLICIES, refresh_window
-from meterflow.plans.jobs import AS_OF, LANDING_SLICES, RESUME_AT, SERIES_METER
+from meterflow.plans.jobs import AS_OF, RESUME_AT, SERIES_METER
 from meterflow.sources import messages, store
 
 _INTERVALS = {"15 minutes": "15 MINUTE", "1 hour": "1 HOUR", "1 day": "1 DAY"}

@@ -125,7 +125,8 @@ def skip_stored_keys(spark: SparkSession, first_seen_dir: str, history: DataFram
     of one meter in one file.  A stream reading ``out_path`` therefore takes a
     meter's rows of one batch together and after those of earlier batches,
     whatever its own batch size, so per-meter arrival order is kept.  A
-    micro-batch replayed after its folder was committed writes nothing.
+    micro-batch replayed after its folder was committed writes nothing, and one
+    replayed after a partial write replaces what that left.
     This stream takes every first-seen file present at each trigger: the
     de-duplication sink spreads a meter's rows of one batch over its day
     folders, so a file limit could split them.
@@ -147,7 +148,7 @@ def skip_stored_keys(spark: SparkSession, first_seen_dir: str, history: DataFram
         # Sorted by seq within a meter, so if a file size limit splits a meter's
         # rows, its earlier rows are in the earlier file.
         (rows.select("seq", *READING_COLUMNS).repartition("meter_id").sortWithinPartitions("meter_id", "seq")
-         .write.mode("append").parquet(target))
+         .write.mode("overwrite").parquet(target))
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

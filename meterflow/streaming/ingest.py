@@ -36,27 +36,29 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     return reader.parquet(landing_dir)
 
 
+def capture_slices(messages: DataFrame, fewest: int = 8, rows_per_slice: int = 2_000_000) -> int:
+    """Slices to replay a capture in: at least ``fewest``, each of about ``rows_per_slice`` messages at most."""
+    return max(fewest, -(-messages.count() // rows_per_slice))
+
+
 def replay_capture(spark: SparkSession, messages: DataFrame, landing_dir: str, slices: int,
-                   first: int = 0, last: int | None = None, rows_per_file: int = 2_000_000) -> None:
+                   first: int = 0, last: int | None = None) -> None:
     """Land a captured feed into ``landing_dir`` in ``slices`` seq ranges, oldest first, as a broker bridge would.
 
-    Slices ``first`` to ``last - 1`` are written, each by its own job, so every
-    file of a slice is newer than every file of the slices before it.  A slice
-    is written by as many tasks as its size needs (``rows_per_file``); when a
-    slice has several files, a stream should take whole slices per micro-batch
-    (no ``maxFilesPerTrigger``).  Only the seq bounds and the row count reach
-    the driver.
+    Slices ``first`` to ``last - 1`` are written, each as one file by its own
+    job, so every file is newer than all files with lower ``seq``.  A stream
+    that takes files by age therefore reads the feed in ``seq`` order, however
+    many files it takes per micro-batch.  :func:`capture_slices` gives a number
+    of slices that one task each can write.  Only the seq bounds reach the
+    driver.
     """
-    bounds = messages.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                          F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
+    lo, hi = messages.agg(F.min("seq"), F.max("seq")).first()
     if lo is None:
         return
     step = (hi - lo) // slices + 1
-    files = max(1, -(-n // (slices * rows_per_file)))
     for i in range(first, slices if last is None else last):
         part = messages.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
-        part.repartitionByRange(files, "seq").write.mode("append").parquet(landing_dir)
+        part.repartition(1).write.mode("append").parquet(landing_dir)
 
 
 def _trigger(writer, trigger):

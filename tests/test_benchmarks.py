@@ -23,8 +23,8 @@ def test_result_digest_sees_a_changed_row(spark):
     a = spark.createDataFrame([(1, 1.0), (2, 2.0)], "k int, v double")
     b = spark.createDataFrame([(2, 2.0), (1, 1.0)], "k int, v double").repartition(3)
     c = spark.createDataFrame([(1, 1.0), (2, 2.5)], "k int, v double")
-    assert jobs.result_digest(a) == jobs.result_digest(b)
-    assert jobs.result_digest(a) != jobs.result_digest(c)
+    assert jobs.same_result(jobs.result_digest(a), jobs.result_digest(b))
+    assert not jobs.same_result(jobs.result_digest(a), jobs.result_digest(c))
 
 
 def test_raw_vs_rollup_benchmark_counts(spark):

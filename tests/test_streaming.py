@@ -112,3 +112,12 @@ def test_stored_key_check_reads_touched_partitions_and_ignores_replays(spark, sc
                                                     ["meter_id", "timestamp"], "left_anti")
     assert got.count() == want.count() > 0
     assert _same(got, want.select(*got.columns))
+
+
+def test_landed_files_hold_rising_seq_ranges(spark, scratch, sf001):
+    feed = read_messages(spark, f"{sf001}/meter_messages.parquet")
+    ingest.replay_capture(spark, feed, scratch, 5)
+    files = (spark.read.parquet(scratch).groupBy("_metadata.file_path", "_metadata.file_modification_time")
+             .agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("file_modification_time").collect())
+    assert len(files) == 5
+    assert all(a["hi"] < b["lo"] for a, b in zip(files, files[1:], strict=False))
