@@ -141,6 +141,55 @@ def refresh_rollup(spark: SparkSession, readings: DataFrame, path: str, width, a
     return read_rollup(spark, path).select(*ROLLUP_COLUMNS)
 
 
+def upsert_buckets(spark: SparkSession, updates: DataFrame, path: str) -> None:
+    """Replace the stored rows of the updated ``(meter_id, bucket)`` keys, rewriting touched days only."""
+    updates = updates.select(*ROLLUP_COLUMNS).withColumn("chunk", chunk_of("bucket", "1 day")).persist()
+    try:
+        try:
+            stored = read_rollup(spark, path)
+            stored.inputFiles()
+            # One row per day the micro-batch touches: a small table, broadcast as such.
+            touched = updates.select("chunk").distinct()
+            kept = (stored.join(F.broadcast(touched), "chunk", "left_semi")
+                    .join(updates.select("chunk", "meter_id", "bucket"), ["chunk", "meter_id", "bucket"], "left_anti"))
+            content = kept.select(*ROLLUP_COLUMNS).unionByName(updates.select(*ROLLUP_COLUMNS))
+        except AnalysisException:
+            content = updates.select(*ROLLUP_COLUMNS)
+        stage = f"{path}/_staging/{uuid.uuid4().hex}"
+        _write_rollup(content, stage, "overwrite")
+        _write_rollup(read_rollup(spark, stage), path, "overwrite", dynamic=True)
+        _remove_own_folder(spark, stage)
+    finally:
+        updates.unpersist()
+
+
+def repair_rollup(spark: SparkSession, readings: DataFrame, path: str, width, report_path: str) -> DataFrame:
+    """Correct the stored buckets that differ from the rollup of all ``readings``, and return them.
+
+    A bucket is ``missing`` if it isn't stored, or ``changed`` if a figure differs
+    by more than summing in another order can explain, or is null on one side.
+    The corrected buckets are written to the new folder ``report_path`` first, so
+    a run that breaks off during the correction leaves a record of it.  Only days
+    with such buckets are rewritten.
+    """
+    figures = ROLLUP_COLUMNS[2:]
+    stored = read_rollup(spark, path).select("meter_id", "bucket", F.struct(*figures).alias("stored"))
+
+    def differs(name: str) -> F.Column:
+        new, old = F.col(name), F.col(f"stored.{name}")
+        far = F.abs(new - old) > F.lit(1e-9) * F.greatest(F.abs(new), F.abs(old))
+        return F.coalesce(far, new.isNotNull() | old.isNotNull())
+
+    changed = differs(figures[0]) | differs(figures[1]) | differs(figures[2])
+    problem = F.when(F.col("stored").isNull(), "missing").when(changed, "changed")
+    (rollup(readings, width).join(stored, ["meter_id", "bucket"], "left")
+     .select("meter_id", "bucket", problem.alias("problem"), *figures).where("problem is not null")
+     .write.parquet(report_path))
+    found = spark.read.parquet(report_path)
+    upsert_buckets(spark, found, path)
+    return found
+
+
 def _label(width) -> str:
     secs = width_seconds(width)
     for label in POLICIES:

@@ -16,12 +16,13 @@ import math
 import threading
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.ordering import small_sorted
-from meterflow.operators import benchmark, dashboard, energy, reports, rollups
+from meterflow.operators import audits, benchmark, dashboard, energy, reports, rollups
 from meterflow.plans.warehouse import (
     LAYOUT_TABLES, LAYOUT_WIDTHS, ROLLUP_TABLES, Warehouse, read_history_export, read_messages,
 )
@@ -168,6 +169,21 @@ def run_message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.message_quality_report(_ws(spark, data_dir).messages())
 
 
+def run_feed_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    arrivals = ws.fresh("arrivals")
+    msg.first_arrivals(ws.messages()).write.parquet(arrivals)
+    return audits.feed_delay_report(spark.read.parquet(arrivals))
+
+
+def run_backfill_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the history export into a table that the live feed has already filled."""
+    ws = _ws(spark, data_dir)
+    live = ws.fresh("live_readings")
+    store.append_readings(store.lowest_seq_per_key(msg.decode_messages(ws.messages())), live)
+    return store.backfill_readings(spark, ws.history_export(), live, ws.fresh("backfilled"))
+
+
 def run_encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.encode_messages(_readings(spark, data_dir))
 
@@ -471,6 +487,18 @@ def run_meter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.meter_gaps(_readings(spark, data_dir))
 
 
+def run_power_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.power_spikes(_readings(spark, data_dir))
+
+
+def run_load_forecast(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return audits.load_forecast(_hourly(spark, data_dir), as_of)
+
+
+def run_register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.register_reconciliation(_readings(spark, data_dir))
+
+
 def run_meter_load_change(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return energy.meter_load_change(_readings(spark, data_dir), as_of)
 
@@ -519,17 +547,19 @@ def layout_benchmark(spark: SparkSession, day_table: str, out_dir: str, as_of) -
 
     Builds the two copies, runs every query on every layout, compacts all
     partitions, runs them again, checks that each query's rows agree across
-    all six configurations (raising if not), and writes the timings as CSV.
+    all six configurations (raising if not), and writes the timings and the
+    tables' sizes before and after compaction as CSV.
     """
     tables = {"1d": day_table}
     for layout in ("3h", "1w"):
         tables[layout] = f"{out_dir}/{LAYOUT_TABLES[layout]}"
         store.copy_with_layout(spark, day_table, tables[layout], LAYOUT_WIDTHS[layout])
-    rows, first_digest = [], {}
+    rows, sizes, first_digest = [], [], {}
     for compressed in (False, True):
         if compressed:
             for layout, path in tables.items():
                 store.compact_partitions(spark, path, LAYOUT_WIDTHS[layout])
+        sizes += [(r.table_name, compressed, r.total_bytes) for r in store.table_sizes(spark, tables).collect()]
         for layout, path in tables.items():
             table = store.read_stored(spark, path, LAYOUT_WIDTHS[layout])
             for q, build in BENCHMARK_QUERIES.items():
@@ -541,6 +571,8 @@ def layout_benchmark(spark: SparkSession, day_table: str, out_dir: str, as_of) -
     out = spark.createDataFrame(rows, "query_no int, layout string, compressed boolean, rows_returned bigint, "
                                       "execution_time_ms double")
     reports.export_csv(out, f"{out_dir}/timings_csv")
+    reports.export_csv(spark.createDataFrame(sizes, "layout string, compressed boolean, total_bytes bigint"),
+                       f"{out_dir}/sizes_csv")
     return out
 
 
@@ -570,6 +602,60 @@ def run_raw_vs_rollup_benchmark(spark: SparkSession, data_dir: str, as_of=AS_OF,
     return raw_vs_rollup_benchmark(spark, wh.readings(), tables, meter_id, as_of)
 
 
+def compaction_order_benchmark(spark: SparkSession, readings: DataFrame, out_dir: str, meter_id: str,
+                               as_of) -> DataFrame:
+    """Size and one-meter read times of two compacted copies: newest rows first, and meter by meter.
+
+    Raises if the copies give different series.
+    """
+    rows, first_digest = [], {}
+    for row_order in ("newest_first", "by_meter"):
+        path = f"{out_dir}/{row_order}"
+        store.write_compacted(readings.select("chunk", *READING_COLUMNS), path, row_order)
+        size = store.data_files(spark, path).agg(F.sum("bytes")).first()[0]
+        for width, span in rollups.SERIES_PRESETS.items():
+            series = rollups.meter_series_raw(store.read_stored(spark, path), meter_id, width, span, as_of)
+            ms, digest = _elapsed_ms(series), result_digest(series)
+            if not same_result(first_digest.setdefault(width, digest), digest):
+                raise AssertionError(f"the {width} series differs between row orders")
+            rows.append((row_order, width, digest[0], size, ms))
+    return spark.createDataFrame(rows, "row_order string, series string, rows_returned bigint, total_bytes bigint, "
+                                       "execution_time_ms double")
+
+
+def run_compaction_order_benchmark(spark: SparkSession, data_dir: str, as_of=AS_OF, meter_id=SERIES_METER) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return compaction_order_benchmark(spark, ws.stored().readings(), ws.fresh("row_orders"), meter_id, as_of)
+
+
+def full_rebuild(wh: Warehouse, history: DataFrame, messages: DataFrame, meter_id: str, as_of) -> DataFrame:
+    """Everything from the history load to the dashboard, in order; returns each stored table's row count.
+
+    Timings, sizes and dashboard panels are written beside the tables.  A second
+    run over the same folder gives the same tables.
+    """
+    spark = wh.spark
+    wh.load_history(history)
+    wh.ingest(messages)
+    layout_benchmark(spark, wh.readings_path, wh.root, as_of)
+    wh.build_rollups()
+    tables = {w: wh.rollup(w) for w in ROLLUP_TABLES}
+    reports.export_csv(raw_vs_rollup_benchmark(spark, wh.readings(), tables, meter_id, as_of),
+                       wh.path("rollup_timings_csv"))
+    write_dashboard_snapshot(spark, wh.readings(), tables["1 hour"], tables["1 day"], as_of, wh.path("dashboard"))
+    stored = {name: wh.layout(layout) for layout, name in LAYOUT_TABLES.items()}
+    stored |= {name: tables[w] for w, name in ROLLUP_TABLES.items()}
+    stored["rejected_messages"] = spark.read.schema("seq bigint").parquet(wh.quarantine_path)
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, df in stored.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def run_full_rebuild(spark: SparkSession, data_dir: str, as_of=AS_OF, meter_id=SERIES_METER) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return full_rebuild(Warehouse(spark, ws.fresh("rebuild")), ws.history_export(), ws.messages(), meter_id, as_of)
+
+
 # ---------------------------------------------------------------- streams
 
 # Landed files that a stream takes per micro-batch.
@@ -638,16 +724,29 @@ def run_stream_energy(spark: SparkSession, data_dir: str, resume_at=RESUME_AT) -
     return spark.read.schema(stream_energy_mod.OUTPUT).parquet(out)
 
 
+def _streamed_rollups(ws: Workspace, lateness: str) -> dict:
+    """Fresh folders of the three rollups (by width) as the stream leaves them."""
+    paths = {}
+    for width, name in ROLLUP_TABLES.items():
+        paths[width] = ws.fresh(f"stream_{name}")
+        stream_rollup_mod.stream_rollup(ws.spark, _first_seen(ws), paths[width], width, lateness,
+                                        ws.fresh(f"stream_{name}_ckpt"), "available_now").awaitTermination()
+    return paths
+
+
 def run_stream_rollup(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:
+    paths = _streamed_rollups(_ws(spark, data_dir), lateness)
+    return reduce(DataFrame.unionByName, [
+        rollups.read_rollup(spark, path).select(F.lit(width).alias("width"), *rollups.ROLLUP_COLUMNS)
+        for width, path in paths.items()])
+
+
+def run_repair_rollups(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:
+    """Correct what readings too late for the rollup stream left wrong in its three rollups."""
     ws = _ws(spark, data_dir)
-    out = None
-    for width, name in ROLLUP_TABLES.items():
-        path, ckpt = ws.fresh(f"stream_{name}"), ws.fresh(f"stream_{name}_ckpt")
-        stream_rollup_mod.stream_rollup(spark, _first_seen(ws), path, width, lateness, ckpt,
-                                        "available_now").awaitTermination()
-        part = rollups.read_rollup(spark, path).select(F.lit(width).alias("width"), *rollups.ROLLUP_COLUMNS)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, [
+        rollups.repair_rollup(spark, ws.stored().readings(), path, width, ws.fresh("repaired"))
+        .select(F.lit(width).alias("width"), "*") for width, path in _streamed_rollups(ws, lateness).items()])
 
 
 __all__ = [name for name in dir() if name.startswith("run_")] + [

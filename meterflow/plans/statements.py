@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from meterflow.functions.timefn import DASHBOARD_TZ, local_period_start, to_instant
-from meterflow.operators import benchmark, dashboard, energy, reports, rollups
+from meterflow.operators import audits, benchmark, dashboard, energy, reports, rollups
 from meterflow.operators.rollups import POLICIES, refresh_window
 from meterflow.plans.jobs import AS_OF, RESUME_AT, SERIES_METER
 from meterflow.sources import messages, store
@@ -123,6 +123,11 @@ def statements(as_of=AS_OF, meter_id=SERIES_METER, resume_at=RESUME_AT) -> dict:
         "load_band_pivot": with_views(energy.LOAD_BAND_PIVOT_SQL, stored),
         "meter_load_change": with_views(energy.METER_LOAD_CHANGE_SQL.format(as_of=a), stored),
         "meter_gaps": with_views(energy.METER_GAPS_SQL, stored),
+        "power_spikes": with_views(audits.POWER_SPIKES_SQL, stored),
+        "load_forecast": with_views(audits.LOAD_FORECAST_SQL.format(as_of=a), _rollup_views()),
+        "register_reconciliation": with_views(audits.REGISTER_RECONCILIATION_SQL.format(baseline=0), stored),
+        "feed_delay_report": with_views(audits.FEED_DELAY_REPORT_SQL, {"arrivals": messages.FIRST_ARRIVALS_SQL}),
+        "backfill_readings": store.BACKFILL_READINGS_SQL,
         "timing_change_report": reports.TIMING_CHANGE_REPORT_SQL,
         "timing_pivot": reports.TIMING_PIVOT_SQL.format(compressed="false"),
         "storage_efficiency": reports.STORAGE_EFFICIENCY_SQL,
@@ -163,6 +168,12 @@ def statements(as_of=AS_OF, meter_id=SERIES_METER, resume_at=RESUME_AT) -> dict:
         f"SELECT '{name}' AS table_name, count(DISTINCT {_chunk_sql(sec)}) AS chunk_count FROM stored_readings"
         for name, sec in (("energy_readings", 86400), ("energy_readings_3h", 10800),
                           ("energy_readings_week", 604800))), stored)
+    counts = {"energy_readings": "stored_readings", "energy_readings_3h": "stored_readings",
+              "energy_readings_week": "stored_readings", "energy_readings_15min": f"({_rollup('15 minutes')})",
+              "energy_readings_hourly": f"({_rollup('1 hour')})", "energy_readings_daily": f"({_rollup('1 day')})",
+              "rejected_messages": f"({messages.REJECT_MESSAGES_SQL})"}
+    out["full_rebuild"] = with_views(" UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS rows FROM {source}" for name, source in counts.items()), stored)
     panels = ["live_kpis", "first_active_meters", "sampled_meter_trace", "latest_snapshot", "today_vs_yesterday",
               "day_over_day", "weekly_trend", "monthly_by_region", "region_summary", "region_share", "top_region",
               "daily_energy_raw", "rollup_freshness"]

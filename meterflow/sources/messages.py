@@ -110,6 +110,13 @@ def decode_messages(msgs: DataFrame, parent: str = METER_TOPIC) -> DataFrame:
     return c.where(F.col("outcome") == "accepted").select("seq", *READING_COLUMNS)
 
 
+def first_arrivals(msgs: DataFrame, parent: str = METER_TOPIC) -> DataFrame:
+    """Per meter and instant, when the first accepted message arrived; redeliveries and replays don't count."""
+    c = classify_messages(msgs.where(in_topic_tree(F.col("topic"), parent)), parent)
+    return (c.where(F.col("outcome") == "accepted").groupBy("meter_id", "timestamp")
+            .agg(F.min_by("received_at", "seq").alias("received_at")))
+
+
 def reject_messages(msgs: DataFrame, parent: str = METER_TOPIC) -> DataFrame:
     """Messages under the topic tree that cannot become readings, each with one reason."""
     c = classify_messages(msgs.where(in_topic_tree(F.col("topic"), parent)), parent)
@@ -209,6 +216,11 @@ FROM ({MESSAGE_OUTCOMES_SQL})
 GROUP BY ALL ORDER BY day, outcome
 """
 
+FIRST_ARRIVALS_SQL = f"""
+SELECT meter_id, "timestamp", arg_min(timezone('UTC', received_at), seq) AS received_at
+FROM ({MESSAGE_OUTCOMES_SQL}) WHERE outcome = 'accepted' GROUP BY 1, 2
+"""
+
 FIRST_SEEN_SQL = f"""
 SELECT seq, meter_id, "timestamp", power, voltage, "current", frequency, energy
 FROM (SELECT *, row_number() OVER (PARTITION BY meter_id, "timestamp" ORDER BY seq) AS rn

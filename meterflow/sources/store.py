@@ -22,7 +22,7 @@ from meterflow.functions.filters import WIDTH_KEY, trailing_window
 from meterflow.functions.ordering import small_sorted
 from meterflow.functions.timefn import chunk_for_instant, chunk_of, to_instant, ts_lit, width_seconds
 from meterflow.schema import KEY, MEASURES, READING_COLUMNS, READINGS, STORED_READINGS
-from meterflow.sources.messages import DECODE_MESSAGES_SQL, classify_messages, in_topic_tree
+from meterflow.sources.messages import DECODE_MESSAGES_SQL, FIRST_SEEN_SQL, classify_messages, in_topic_tree
 
 DAY = "1 day"
 COMPACTION_LOG = "_compaction_log"
@@ -160,6 +160,24 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, width=DAY)
     return append_new_keys(spark, one_row_per_key(rows), path, width, source=rows)
 
 
+def backfill_readings(spark: SparkSession, rows: DataFrame, path: str, inserted_path: str, width=DAY) -> DataFrame:
+    """Insert typed readings into a table in live use; return the table with ``added``, true for this run's rows.
+
+    Stored keys keep their row in full; each new key gets one full row of the
+    batch.  The rows to insert are written to the new folder ``inserted_path``
+    first, which then serves as the record of the run.
+    """
+    new = one_row_per_key(rows)
+    if table_exists(spark, path):
+        stored_keys = read_stored(spark, path, width).where(F.col("chunk").isin(touched_chunks(rows, width)))
+        new = new.join(stored_keys.select(*KEY), list(KEY), "left_anti")
+    new.write.parquet(inserted_path)
+    inserted = spark.read.schema(READINGS).parquet(inserted_path)
+    append_readings(inserted, path, width)
+    return (read_stored(spark, path, width).join(inserted.select(*KEY, F.lit(True).alias("added")), list(KEY), "left")
+            .select(*READING_COLUMNS, F.coalesce("added", F.lit(False)).alias("added")))
+
+
 def load_history(spark: SparkSession, readings: DataFrame, path: str, width=DAY) -> DataFrame:
     """Load a bulk readings export into the stored table and return the table.
 
@@ -325,8 +343,23 @@ def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=None, as_of=None) -> DataFrame:
-    """Rewrite old partitions compacted (zstd, newest rows first); report per partition.
+def write_compacted(rows: DataFrame, path: str, row_order: str = "newest_first", replace: bool = False) -> None:
+    """Write stored rows compressed and in order within each partition.
+
+    ``newest_first`` suits recent time ranges of all meters, ``by_meter`` (newest
+    first within a meter) the series of one meter.  ``replace`` swaps the
+    partitions that ``rows`` hold in an existing table.
+    """
+    newest = F.desc("timestamp")
+    order = {"newest_first": ["chunk", newest], "by_meter": ["chunk", "meter_id", newest]}[row_order]
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("overwrite" if replace else "errorifexists").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "zstd").partitionBy("chunk").parquet(path))
+
+
+def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=None, as_of=None,
+                       row_order: str = "newest_first") -> DataFrame:
+    """Rewrite old partitions compacted (zstd, in ``row_order``); report per partition.
 
     Eligible: partitions whose range ends at or before ``as_of - older_than``,
     or all of them without a cutoff.  A partition whose file set equals the one
@@ -347,17 +380,11 @@ def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=Non
     todo = sorted(before)
     if todo:
         stage = f"{path}/{STAGING}/{uuid.uuid4().hex}"
-        (read_stored(spark, path).where(F.col("chunk").isin(todo))
-         .repartitionByRange("chunk", F.desc("timestamp"))
-         .sortWithinPartitions("chunk", F.desc("timestamp"))
-         .write.option("compression", "zstd").partitionBy("chunk").parquet(stage))
+        write_compacted(read_stored(spark, path).where(F.col("chunk").isin(todo)), stage, row_order)
         after = _file_digests(_file_sets(spark, path))
         todo = [c for c in todo if after.get(c) == before[c]]
-        (spark.read.schema(STORED_READINGS).parquet(stage).where(F.col("chunk").isin(todo))
-         .repartitionByRange("chunk", F.desc("timestamp"))
-         .sortWithinPartitions("chunk", F.desc("timestamp"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("compression", "zstd").partitionBy("chunk").parquet(path))
+        write_compacted(spark.read.schema(STORED_READINGS).parquet(stage).where(F.col("chunk").isin(todo)), path,
+                        row_order, replace=True)
         _remove_own_folder(spark, stage)
         (_file_sets(spark, path).where(F.col("chunk").isin(todo))
          .withColumn("compacted_at", F.current_timestamp())
@@ -397,3 +424,12 @@ WHERE rn = 1 AND NOT EXISTS (
   WHERE h.meter_id = m.meter_id AND timezone('UTC', h."timestamp") = m."timestamp"
 )
 """
+
+# The history export inserted into a table that holds each message's first delivery.
+BACKFILL_READINGS_SQL = """
+WITH live AS (""" + FIRST_SEEN_SQL + """)
+SELECT * EXCLUDE (seq), false AS added FROM live
+UNION ALL
+SELECT *, true FROM (""" + HISTORY_SQL + """) h
+WHERE NOT EXISTS (SELECT 1 FROM live WHERE live.meter_id = h.meter_id AND live."timestamp" = h."timestamp")
+"""

@@ -9,41 +9,15 @@ watermark are left to the scheduled refresh job.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from meterflow.functions.timefn import chunk_of, width_seconds
-from meterflow.operators.rollups import ROLLUP_COLUMNS, _write_rollup, read_rollup
-from meterflow.sources.store import _remove_own_folder
+from meterflow.functions.timefn import width_seconds
+from meterflow.operators.rollups import upsert_buckets
 from meterflow.streaming.ingest import FIRST_SEEN, _trigger
 
 
-def upsert_buckets(spark: SparkSession, updates: DataFrame, path: str) -> None:
-    """Replace the stored rows of the updated ``(meter_id, bucket)`` keys, rewriting touched days only."""
-    updates = updates.select(*ROLLUP_COLUMNS).withColumn("chunk", chunk_of("bucket", "1 day")).persist()
-    try:
-        try:
-            stored = read_rollup(spark, path)
-            stored.inputFiles()
-            # One row per day the micro-batch touches: a small table, broadcast as such.
-            touched = updates.select("chunk").distinct()
-            kept = (stored.join(F.broadcast(touched), "chunk", "left_semi")
-                    .join(updates.select("chunk", "meter_id", "bucket"), ["chunk", "meter_id", "bucket"], "left_anti"))
-            content = kept.select(*ROLLUP_COLUMNS).unionByName(updates.select(*ROLLUP_COLUMNS))
-        except AnalysisException:
-            content = updates.select(*ROLLUP_COLUMNS)
-        stage = f"{path}/_staging/{uuid.uuid4().hex}"
-        _write_rollup(content, stage, "overwrite")
-        _write_rollup(read_rollup(spark, stage), path, "overwrite", dynamic=True)
-        _remove_own_folder(spark, stage)
-    finally:
-        updates.unpersist()
-
-
 def stream_rollup(spark: SparkSession, first_seen_dir: str, path: str, width, lateness: str,
                   checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Keep the stored rollup of ``width`` current as readings arrive, within ``lateness``.
