@@ -28,8 +28,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    linked = ngram_join.link_similar_texts(docs)
+    """The document with the smallest id of each group of near duplicates: 80 % of their 5-word sequences are shared."""
+    linked = ngram_join.link_similar_texts(docs, n=5, percent=80)
     return rows_without_ids(docs, stored(linked.where("component_id <> doc_id").select("doc_id").distinct()), "doc_id")
 
 

@@ -186,6 +186,14 @@ def test_language_model_prefers_likely_texts(spark, odd_texts):
     assert rows[151].n_words == 0 and rows[151].log_probability == 0 and rows[151].mean_log_probability is None
 
 
+def test_copies_with_text_added_are_near_duplicates(spark):
+    import corpus_pipeline
+    words = [f"w{i}" for i in range(140)]
+    # The second text shares 96 of 116 sequences with the first (83 %), the third 96 of 136 (71 %).
+    docs = documents(spark, [" ".join(words[:n]) for n in (100, 120)] + [" ".join(words[:100] + [f"v{i}" for i in range(40)])])
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {0, 2}
+
+
 def test_pipeline_on_a_small_folder(spark):
     import corpus_pipeline
     tokens = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
