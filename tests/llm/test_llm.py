@@ -186,6 +186,28 @@ def test_language_model_prefers_likely_texts(spark, odd_texts):
     assert rows[151].n_words == 0 and rows[151].log_probability == 0 and rows[151].mean_log_probability is None
 
 
+def test_language_model_tells_rare_words_apart_by_their_neighbours(spark):
+    # 400 equally frequent words, too many for classes of their own; half follow "a", half follow "b".
+    rng = random.Random(9)
+    texts = [" ".join(f"{side} {side}{rng.randrange(200)} {side}" for _ in range(100)) for side in "ab" for _ in range(200)]
+    swapped = " ".join(f"a b{rng.randrange(200)} a" for _ in range(100))
+    docs = documents(spark, [*texts, swapped])
+    words, found = (np.array(c) for c in zip(*[(r.word, r.found) for r in lm_score.count_words(docs).collect()], strict=True))
+    vocabulary = lm_score.Vocabulary(words.view(np.uint64), found)
+    assert len(words) == 402 and vocabulary.starts[-1] == 402 and (np.diff(vocabulary.starts) > 1).any()
+    # Within a class of two, a word seen in one kind of place is likelier there, and the class's words share all.
+    means = np.zeros((402, lm_score.SIDES), np.int8)
+    last = int(vocabulary.starts[-2])
+    means[last::2], means[last + 1::2] = 100, -100
+    choices = lm_score.halvings(vocabulary.starts, np.sort(found)[::-1], means)
+    ranks = np.arange(last, 402)
+    near = np.full((len(ranks), lm_score.STATE), 0.8, np.float32)
+    logs = lm_score.within_class(vocabulary, choices, ranks, np.full(len(ranks), len(vocabulary) - 1), near)
+    assert abs(np.exp(logs).sum() - 1) < 1e-4 and logs[::2].mean() > logs[1::2].mean() + 0.5
+    rows = {r.doc_id: r.mean_log_probability for r in lm_score.score_texts(docs).collect()}
+    assert min(rows[i] for i in range(400)) > rows[400]
+
+
 def test_copies_with_text_added_are_near_duplicates(spark):
     import corpus_pipeline
     words = [f"w{i}" for i in range(140)]
