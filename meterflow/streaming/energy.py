@@ -31,6 +31,9 @@ from meterflow.streaming.ingest import FIRST_SEEN, INTERVAL, _trigger
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CW_US_PER_KWH = 360_000_000_000_000
+# Readings in a file of unseen readings at most, and such files that the register takes per micro-batch.
+ROWS_PER_FILE = 100_000
+FILES_PER_BATCH = 10
 OUTPUT = "seq long, meter_id string, timestamp timestamp, energy double"
 STATE = "register string, last_us long"
 
@@ -114,17 +117,18 @@ def read_unseen(spark: SparkSession, path: str, stream: bool = False,
 
 
 def skip_stored_keys(spark: SparkSession, first_seen_dir: str, history: DataFrame, out_path: str,
-                     checkpoint: str, trigger: str = INTERVAL) -> StreamingQuery:
+                     checkpoint: str, trigger: str = INTERVAL, rows_per_file: int = ROWS_PER_FILE) -> StreamingQuery:
     """Stream the first-seen readings whose key is not in ``history`` into ``out_path``.
 
     When ``history`` is a stored table with its ``chunk`` column, each
     micro-batch checks its keys against only the partitions its readings fall
     in, so the cost follows the batch, not the size of the history.
 
-    Micro-batch ``n`` is written to its own folder ``batch-n``, with all rows
-    of one meter in one file.  A stream reading ``out_path`` therefore takes a
-    meter's rows of one batch together and after those of earlier batches,
-    whatever its own batch size, so per-meter arrival order is kept.  A
+    Micro-batch ``n`` is written to its own folder ``batch-n``, all rows of one
+    meter by one task in ``seq`` order, in files of at most ``rows_per_file``
+    rows.  A stream reading ``out_path`` takes files by age, so it gets each
+    meter's rows in arrival order, whatever its own batch size, and can take a
+    busy meter's rows in parts.  A
     micro-batch replayed after its folder was committed writes nothing, and one
     replayed after a partial write replaces what that left.
     This stream takes every first-seen file present at each trigger: the
@@ -145,10 +149,10 @@ def skip_stored_keys(spark: SparkSession, first_seen_dir: str, history: DataFram
             rows = rows.withColumn("chunk", chunk_of("timestamp", width)).where(F.col("chunk").isin(touched))
             known = known.where(F.col("chunk").isin(touched))
         rows = rows.join(known.select(*keys), keys, "left_anti")
-        # Sorted by seq within a meter, so if a file size limit splits a meter's
+        # Sorted by seq within a meter, so where the row limit splits a meter's
         # rows, its earlier rows are in the earlier file.
         (rows.select("seq", *READING_COLUMNS).repartition("meter_id").sortWithinPartitions("meter_id", "seq")
-         .write.mode("overwrite").parquet(target))
+         .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(target))
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -156,7 +160,8 @@ def skip_stored_keys(spark: SparkSession, first_seen_dir: str, history: DataFram
 
 def stream_energy(spark: SparkSession, first_seen_dir: str, history: DataFrame, seeds: DataFrame,
                   out_path: str, checkpoint: str, resume_at, baseline: float = 0.0,
-                  trigger: str = INTERVAL, files_per_batch: int | None = None) -> ChainedStreams:
+                  trigger: str = INTERVAL, files_per_batch: int = FILES_PER_BATCH,
+                  rows_per_file: int = ROWS_PER_FILE) -> ChainedStreams:
     """Maintain each meter's register over new first-seen readings and append it to ``out_path``.
 
     ``history`` holds the keys already loaded (their readings are skipped) and
@@ -165,9 +170,9 @@ def stream_energy(spark: SparkSession, first_seen_dir: str, history: DataFrame,
     first stream (:func:`skip_stored_keys`) drops stored keys into
     ``checkpoint/unseen``; the second joins the seeds (a static table) and
     carries each meter's register in Spark's state store.  A meter's rows of
-    one micro-batch are held together by the state function, so the second
-    stream's ``files_per_batch`` bounds that memory however busy a meter is;
-    the register does not depend on it.  With the
+    one micro-batch are held together by the state function, at most
+    ``files_per_batch`` times ``rows_per_file`` of them however busy a meter
+    is; the register does not depend on either.  With the
     ``"available_now"`` trigger the first stream finishes before the second
     starts, so the second sees every unseen reading.
     """
@@ -175,7 +180,7 @@ def stream_energy(spark: SparkSession, first_seen_dir: str, history: DataFrame,
     if not _committed(spark, unseen):
         # The second stream needs its folder to exist before either stream starts.
         spark.createDataFrame([], DECODED).write.mode("append").parquet(unseen)
-    first = skip_stored_keys(spark, first_seen_dir, history, unseen, f"{checkpoint}/skip", trigger)
+    first = skip_stored_keys(spark, first_seen_dir, history, unseen, f"{checkpoint}/skip", trigger, rows_per_file)
     if trigger == "available_now":
         first.awaitTermination()
     fresh = (read_unseen(spark, unseen, stream=True, files_per_batch=files_per_batch)

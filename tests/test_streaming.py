@@ -70,6 +70,24 @@ def test_dedup_kpis_and_register_streams(spark, scratch, sf001):
     assert _same(streamed.select("seq", "meter_id", "timestamp", "energy"), batch)
 
 
+def test_register_takes_a_busy_meter_in_parts(spark, scratch):
+    # Made-up readings of a single meter, one a minute.
+    seq = F.col("id")
+    values = {"seq": seq, "meter_id": F.lit("busy"), "timestamp": F.timestamp_seconds(1_740_000_000 + 60 * seq),
+              "power": (seq % 700).cast("double"), "chunk": F.lit(0)}
+    rows = spark.range(0, 5000, 1, 1).select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ingest.FIRST_SEEN))
+    rows.write.parquet(f"{scratch}/first_seen")
+    seeds = spark.createDataFrame([("busy", 12.5)], "meter_id string, energy double")
+    resume = "2025-02-01T00:00:00+00:00"
+    streams = stream_energy.stream_energy(spark, f"{scratch}/first_seen", rows.limit(0).drop("chunk"), seeds, f"{scratch}/out",
+                                          f"{scratch}/ckpt", resume, trigger="available_now", files_per_batch=1, rows_per_file=1000)
+    streams.awaitTermination()
+    taken = [p["numInputRows"] for p in streams.second.recentProgress]
+    assert sum(taken) == 5000 and max(taken) == 1000
+    streamed = spark.read.schema(stream_energy.OUTPUT).parquet(f"{scratch}/out")
+    assert _same(streamed, energy.register_in_arrival_order(rows, seeds, resume).select(*streamed.columns))
+
+
 def test_rollup_stream_equals_batch_rollup_when_nothing_is_late(spark, scratch, sf001):
     from meterflow.operators import rollups
     from meterflow.streaming import rollup as stream_rollup
