@@ -47,16 +47,16 @@ def map_batches(df: DataFrame, run: Callable, schema: str | StructType) -> DataF
     return df.mapInArrow(run_and_release, schema)
 
 
-def _sized(ids: DataFrame) -> DataFrame:
-    """Mark a small id table for broadcast, so that the wide rows it meets are not shuffled."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def broadcast_if_small(stored_rows: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
+    """Mark a stored table of at most ``most`` rows for broadcast, so that the wide rows it meets are not shuffled."""
+    return F.broadcast(stored_rows) if stored_rows.count() <= most else stored_rows
 
 
 def rows_with_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in the stored, distinct table ``ids``."""
-    return df.join(_sized(ids), key, "left_semi")
+    return df.join(broadcast_if_small(ids), key, "left_semi")
 
 
 def rows_without_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in the stored, distinct table ``ids``."""
-    return df.join(_sized(ids), key, "left_anti")
+    return df.join(broadcast_if_small(ids), key, "left_anti")
