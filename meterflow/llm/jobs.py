@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, decontaminate, license_scan, line_dedup, lm_score, nearest, ngram_join, toxicity, url_filter
+from meterflow.llm import (bpe, decontaminate, license_scan, line_dedup, lm_score, nearest, ngram_join, scan_bpe, toxicity,
+                           url_filter)
 from meterflow.llm.tables import read_table
 
 
@@ -26,6 +27,15 @@ def run_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def run_scan_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's multilingual tokens and of the bytes decoded from them."""
+    ranks = scan_bpe.default_ranks()
+    return scan_bpe.decode_tokens(scan_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the boilerplate lines of its source."""
     return line_dedup.drop_boilerplate_lines(read_table(spark, data_dir, "documents"))
