@@ -20,8 +20,11 @@ from meterflow.llm.components import connected_components
 from meterflow.llm.tables import map_batches, rows_with_ids, stored
 from meterflow.llm.words import Words, hashed_words, mixed
 
-# N-grams are ordered by how many texts have one of the same group, then by hash.
-GROUPS = 1 << 16
+# N-grams are ordered by how many texts have one of the same group, then by hash.  The
+# more groups, the better a rare n-gram is told from one that many texts share.  The
+# order does not change the result.  Counts take 16 MB, and are added up in slices.
+GROUPS = 1 << 23
+SLICE = 1 << 16
 # Bits of a set's sketch, in 64-bit numbers.
 SKETCH = 1024
 
@@ -45,19 +48,33 @@ def shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
 
 
 def _group_counts(docs: DataFrame, n: int) -> np.ndarray:
-    """How many texts have an n-gram of each group, over all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(GROUPS, np.int64)
+    """How many texts have an n-gram of each group, over all texts.
+
+    Every task counts for itself and hands its counts on in slices, which are added up as they arrive.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(GROUPS, np.uint32)
         for batch in batches:
             for words in hashed_words(batch.column(0)):
-                found += np.bincount((np.concatenate([*shingle_sets(words, n)]) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-        at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["at", "found"])
+                np.add.at(found, (np.concatenate([*shingle_sets(words, n)]) % np.uint64(GROUPS)).astype(np.int64), np.uint32(1))
+        for i, part in enumerate(np.minimum(found, 255).astype(np.uint8).reshape(-1, SLICE)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([part.tobytes()])], names=["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, part in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[i] = sums.get(i, 0) + np.frombuffer(part.as_buffer(), np.uint8).astype(np.int64)
+        packed = [np.minimum(s, 65535).astype(np.uint16).tobytes() for s in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.int64()), pa.array(packed, pa.binary())], names=["slice", "counts"])
 
-    rows = docs.select("text").transform(map_batches, run, "at long, found long").groupBy("at").agg(F.sum("found").alias("found")).toArrow()
-    counts = np.zeros(GROUPS, np.int64)
-    counts[rows.column("at").to_numpy()] = rows.column("found").to_numpy()
-    return counts
+    schema = "slice long, counts binary"
+    rows = docs.select("text").transform(map_batches, count, schema).repartition("slice").transform(map_batches, add, schema)
+    counts = np.zeros((GROUPS // SLICE, SLICE), np.uint16)
+    for i, part in rows.collect():
+        counts[i] = np.frombuffer(part, np.uint16)
+    return counts.ravel()
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -95,6 +112,14 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("id", "text").transform(map_batches, run, "id long, size long, f1 long, f2 long, sketch array<long>, prefix array<long>")
 
 
+def _sketches_allow(sizes: list[Column], sketches: list[Column], percent: int) -> Column:
+    """Whether two sets can be similar by their sizes and sketches, which differ in no more bits than the sets do in n-grams."""
+    differ = sum((F.bit_count(F.get(sketches[0], F.lit(i)).bitwiseXOR(F.get(sketches[1], F.lit(i)))) for i in range(SKETCH // 64)), F.lit(0))
+    # With size sum s and difference d, the sets share (s - d) / 2 n-grams and unite to (s + d) / 2.
+    total = sizes[0] + sizes[1]
+    return 100 * (total - differ) >= percent * (total + differ)
+
+
 def _similar(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the distinct ``pairs`` (``a``, ``b``) of texts that are similar, from their whole sets.
 
@@ -106,10 +131,8 @@ def _similar(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int, percen
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], names=["id", "grams"])
 
     x, y = (texts.select(F.col("id").alias(i), F.col("size").alias(i + "_size"), F.col("sketch").alias(i + "_sketch")) for i in "ab")
-    differ = sum((F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(SKETCH // 64)), F.lit(0))
-    # With size sum s and difference d, the sets share (s - d) / 2 n-grams and unite to (s + d) / 2.
-    total = F.col("a_size") + F.col("b_size")
-    pairs = stored(pairs.join(x, "a").join(y, "b").where(100 * (total - differ) >= percent * (total + differ)).select("a", "b").distinct())
+    alike = _sketches_allow([F.col(i + "_size") for i in "ab"], [F.col(i + "_sketch") for i in "ab"], percent)
+    pairs = stored(pairs.join(x, "a").join(y, "b").where(alike).select("a", "b").distinct())
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = stored(rows_with_ids(docs.select("id", "text"), ids, "id").transform(map_batches, run, "id long, grams array<long>"))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
@@ -170,18 +193,23 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     known = connected_components(links)
     placed = stored(grouped.join(known, grouped.member == known.id, "left")
                     .select("member", "group", F.coalesce("component", "member").alias("component")))
-    whole = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    whole = stored(whole.select("group", F.when(F.col("low") == F.col("high"), F.col("low")).alias("place")))
+    # A group of one text has that text's sketch, so that pairs can be told apart where they meet.
+    sketches = texts.groupBy("id").agg(F.min("sketch").alias("low"), F.max("sketch").alias("high"))
+    sketches = sketches.select(F.col("id").alias("group"), F.when(F.col("low") == F.col("high"), F.col("low")).alias("sketch"))
+    whole = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    whole = stored(whole.join(sketches, "group").select("group", F.when(F.col("low") == F.col("high"), F.col("low")).alias("place"),
+                                                        F.when(F.col("members") == 1, F.col("sketch")).alias("sketch")))
     located = (shared.join(whole, "group")
                .join(whole.select(F.col("group").alias("cg"), F.col("place").alias("centre_place")), F.col("centre.group") == F.col("cg"))
-               .select("gram", "group", "size", "at", "nth", "place",
+               .select("gram", "group", "size", "at", "nth", "place", "sketch",
                        F.coalesce(F.col("place") == F.col("centre_place"), F.lit(False)).alias("settled")))
     located = stored(located)
     x, y = located.where("not settled").alias("x"), located.alias("y")
     apart = ~F.coalesce(F.col("x.place") == F.col("y.place"), F.lit(False))
     once = F.col("y.settled") | (F.col("x.group") < F.col("y.group"))
+    alike = F.coalesce(_sketches_allow([F.col("x.size"), F.col("y.size")], [F.col("x.sketch"), F.col("y.sketch")], percent), F.lit(True))
     met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") != F.col("y.group")) & apart & once & _may_link(
-        F.least("x.nth", "y.nth"), (F.col("x.size"), F.col("x.at")), (F.col("y.size"), F.col("y.at")), percent))
+        F.least("x.nth", "y.nth"), (F.col("x.size"), F.col("x.at")), (F.col("y.size"), F.col("y.at")), percent) & alike)
     swap = F.col("x.group") > F.col("y.group")
     sides = [F.when(swap, F.struct(*(F.col(f"{p}.{c}") for c in ("group", "size", "at")))).otherwise(
         F.struct(*(F.col(f"{q}.{c}") for c in ("group", "size", "at")))) for p, q in (("y", "x"), ("x", "y"))]
