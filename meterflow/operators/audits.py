@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import BIG
 from meterflow.functions.timefn import local_period_start, local_wallclock, micros, time_bucket, ts_lit
-from meterflow.operators.energy import CW_US_PER_KWH, LOAD_BAND_SQL, INTEGRATE_ENERGY_SQL, _register, _time_block, load_band
+from meterflow.operators.energy import CW_US_PER_KWH, LOAD_BAND_SQL, INTEGRATE_ENERGY_SQL, _register, in_runs, load_band
 from meterflow.operators.rollups import POLICIES
 
 # Days back from a forecast hour to the hours it is the mean of.
@@ -64,24 +64,24 @@ def register_reconciliation(readings: DataFrame, tz: str = "UTC", block="1 day")
     meet in one place per meter.
     """
     month = F.to_utc_timestamp(F.date_trunc("month", local_wallclock("timestamp", tz)), tz)
-    rows = _register(readings.select("meter_id", "timestamp", "power", "energy"), "timestamp", _time_block(block), 0.0)
-    before = (Window.partitionBy("meter_id", "_blk", "month").orderBy("timestamp")
+    rows = _register(in_runs(readings.select("meter_id", "timestamp", "power", "energy"), block), "timestamp", 0.0)
+    before = (Window.partitionBy("meter_id", "run", "month").orderBy("timestamp")
               .rowsBetween(Window.unboundedPreceding, -1))
     known = F.when(F.col("energy").isNotNull(), F.col("timestamp"))
     parts = (rows.withColumn("month", month)
              .withColumn("previous", F.last("energy", ignorenulls=True).over(before))
-             .groupBy("meter_id", "month", "_blk")
+             .groupBy("meter_id", "month", "run")
              .agg(F.min_by("energy", known).alias("first"), F.max_by("energy", known).alias("last"),
                   F.count_if(F.col("energy") < F.col("previous")).alias("falls"),
                   F.sum("_delta_num").alias("num"), F.count(F.lit(1)).alias("readings")))
-    earlier_parts = (Window.partitionBy("meter_id").orderBy("month", "_blk")
+    earlier_parts = (Window.partitionBy("meter_id").orderBy("month", "run")
                      .rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.withColumn("carried", F.last("last", ignorenulls=True).over(earlier_parts))
     fell_between = F.coalesce((F.col("first") < F.col("carried")).cast("long"), F.lit(0))
-    has_value = F.when(F.col("last").isNotNull(), F.col("_blk"))
+    has_value = F.when(F.col("last").isNotNull(), F.col("run"))
     months = parts.groupBy("meter_id", "month").agg(
         F.max_by("last", has_value).alias("last"), F.min_by("first", has_value).alias("first"),
-        F.min_by("carried", "_blk").alias("carried"), F.sum(F.col("falls") + fell_between).alias("falls"),
+        F.min_by("carried", "run").alias("carried"), F.sum(F.col("falls") + fell_between).alias("falls"),
         F.sum("num").alias("num"), F.sum("readings").alias("readings"))
     return months.select("meter_id", "month", (F.col("last") - F.coalesce("carried", "first")).alias("register_kwh"),
                          (F.col("num").cast(BIG).cast("double") / F.lit(float(CW_US_PER_KWH))).alias("power_kwh"),

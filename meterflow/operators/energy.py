@@ -3,18 +3,19 @@
 The energy register of a meter is a running sum over its readings in time
 order.  A plain window ``partitionBy("meter_id")`` would put every reading of a
 meter in one task, and one feeder meter may hold a large share of all rows.
-The running sum is therefore computed in blocks of ``(meter_id, time block)``:
-
-1. within each block, a window gives each row its gap to the previous row and
-   the running sum of the block's contributions;
-2. a small per-block table (one row per meter and block) carries the first and
-   last instant and the block total; a window over it, ordered by block, gives
-   the gap across block boundaries and the register before each block;
-3. a join on ``(meter_id, block)`` adds the block offset to every row.
-
-No task ever holds more than one meter-block, and all arithmetic is exact:
-power in whole centiwatts times gaps in microseconds, summed as decimals, and
-rounded half away from zero once at the end.
+The running sum is therefore computed in runs of consecutive readings:
+
+1. within each run, a window gives each row its gap to the previous row and
+   the running sum of the run's contributions (:func:`running_sums`);
+2. a summary of each run carries its first and last instant, its first power
+   and the energy inside (:func:`run_summaries`).  Summaries chain: the next
+   run starts from the register and the instant at which the last one ended;
+3. a join on ``(meter_id, run)`` adds the register before a run to its rows.
+
+A run is a meter's day; the day of a meter with very many readings is cut into
+short spans (:func:`in_runs`), so no task ever holds much of one meter.  All
+arithmetic is exact: power in whole centiwatts times gaps in microseconds,
+summed as decimals, and rounded half away from zero once at the end.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ from meterflow.sources.store import since
 # centiwatt-microseconds per kWh: 100 cW/W * 3.6e9 us/h * 1000 W/kW
 CW_US_PER_KWH = 360_000_000_000_000
 
+# A meter with more readings than this in a day has its day cut into this many spans.
+BUSY_READINGS = 1_000_000
+SPANS = 1024
+
 # Daily load bands by hour of day: [start hour, end hour) and label.
 LOAD_BANDS = (
     (0, 5, "night"),
@@ -42,66 +47,90 @@ LOAD_BANDS = (
 )
 
 
-def _register(rows: DataFrame, order_col: str, block_col: F.Column, baseline: float,
-              origins: DataFrame | None = None, origin_ts=None) -> DataFrame:
-    """Running register per meter in ``order_col`` order, computed block by block.
+def in_runs(rows: DataFrame, width="1 day", busy_readings: int = BUSY_READINGS) -> DataFrame:
+    """Add ``run``, which deals each meter's readings into consecutive spans of time.
+
+    A span is ``width`` long.  Where a meter has more than ``busy_readings``
+    readings in it, it is cut into ``SPANS`` equal ones.  The spans to cut are
+    told by exact counts and are at most one for every ``busy_readings`` rows,
+    so their list is small enough for every task.  Rows without a meter or an
+    instant are left out: they have no place in an order of time.
+    """
+    w_us = width_seconds(width) * 1_000_000
+    at = micros("timestamp")
+    rows = (rows.where(F.col("meter_id").isNotNull() & F.col("timestamp").isNotNull())
+            .withColumn("_span", F.floor(at / F.lit(w_us)).cast("long")))
+    busy = (rows.groupBy("meter_id", "_span").count().where(F.col("count") > busy_readings)
+            .select("meter_id", "_span", F.lit(True).alias("_busy")))
+    part = F.when(F.col("_busy"), F.floor(F.pmod(at, F.lit(w_us)) * SPANS / F.lit(w_us))).otherwise(F.lit(0))
+    return (rows.join(F.broadcast(busy), ["meter_id", "_span"], "left")
+            .withColumn("run", F.col("_span") * SPANS + part.cast("long")).drop("_span", "_busy"))
+
+
+def running_sums(rows: DataFrame, order_col: str) -> DataFrame:
+    """Add what each reading contributes and the sum so far, within its ``(meter_id, run)`` in ``order_col`` order.
+
+    ``previous`` is the instant of the reading before it, ``added`` its power times
+    the gap since then in exact centiwatt-microseconds, and ``inside`` the sum of
+    ``added`` up to it.  The first reading of a run adds nothing here.  Negative
+    gaps count as 0 (a clock stepping back adds nothing).
+    """
+    in_order = Window.partitionBy("meter_id", "run").orderBy(order_col)
+    rows = rows.withColumn("previous", F.lag("timestamp").over(in_order))
+    gap = F.greatest(micros("timestamp") - micros("previous"), F.lit(0)).cast(BIG)
+    rows = rows.withColumn("added", F.when(F.col("previous").isNotNull(), centiwatts() * gap).otherwise(F.lit(0).cast(BIG)))
+    return rows.withColumn("inside", F.sum("added").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def centiwatts() -> F.Column:
+    """The row's power in whole centiwatts; a null counts as 0."""
+    return F.coalesce(cents("power"), F.lit(0).cast(BIG))
+
+
+def run_summaries(summed: DataFrame, order_col: str) -> DataFrame:
+    """One row for each run of :func:`running_sums`: ``first_ts``, ``first_cw`` (power), ``last_ts`` and ``inside``."""
+    first = F.min_by(F.struct("timestamp", centiwatts().alias("cw")), F.col(order_col))
+    return (summed.groupBy("meter_id", "run")
+            .agg(first.alias("first"), F.max_by("timestamp", order_col).alias("last_ts"), F.sum("added").alias("inside"))
+            .select("meter_id", "run", F.col("first.timestamp").alias("first_ts"), F.col("first.cw").alias("first_cw"), "last_ts", "inside"))
+
+
+def _register(rows: DataFrame, order_col: str, baseline: float, origins: DataFrame | None = None,
+              origin_ts=None) -> DataFrame:
+    """Running register per meter in ``order_col`` order, computed run by run (column ``run``).
 
     ``origins`` (meter_id, seed) optionally gives meters a starting value; a
     meter with a non-null seed counts its first gap from ``origin_ts``, any
     other meter starts at ``baseline`` with nothing added by its first row.
-    Negative gaps count as 0 (a clock stepping back adds nothing).  Adds the
-    columns ``_delta_num`` (exact centiwatt-microseconds) and ``_energy_num``.
+    Adds the columns ``_delta_num`` (exact centiwatt-microseconds) and
+    ``_energy_num``.
     """
-    p = F.coalesce(cents("power"), F.lit(0).cast(BIG))
-    w_in = Window.partitionBy("meter_id", "_blk").orderBy(order_col)
-    # Rows without a key or block have no register.  Filtering them here, not
-    # through the join below, leaves the row branch and the block branch with
-    # the same scan, so the rows are shuffled once and the exchange is reused.
-    staged = (rows.withColumn("_blk", block_col)
-              .where(F.col("meter_id").isNotNull() & F.col("_blk").isNotNull())
-              .withColumn("_prev_in", F.lag("timestamp").over(w_in)))
-    gap_in = F.greatest(micros("timestamp") - micros("_prev_in"), F.lit(0)).cast(BIG)
-    staged = staged.withColumn("_num_in", F.when(F.col("_prev_in").isNotNull(), p * gap_in)
-                               .otherwise(F.lit(0).cast(BIG)))
-    staged = staged.withColumn(
-        "_run_in", F.sum("_num_in").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    blocks = staged.groupBy("meter_id", "_blk").agg(
-        F.min_by(F.struct(F.col("timestamp").alias("ts"), p.alias("p")), F.col(order_col)).alias("_first"),
-        F.max_by(F.col("timestamp"), F.col(order_col)).alias("_last_ts"),
-        F.sum("_num_in").alias("_inner"),
-    )
+    # Both branches start from the same rows, so they share one shuffle.
+    summed = running_sums(rows, order_col)
+    runs = run_summaries(summed, order_col)
     if origins is not None:
-        blocks = blocks.join(origins.select("meter_id", F.col("seed").alias("_seed")), "meter_id", "left")
+        runs = runs.join(origins.select("meter_id", F.col("seed").alias("_seed")), "meter_id", "left")
         start = F.coalesce(F.col("_seed"), F.lit(float(baseline)))
         origin = F.when(F.col("_seed").isNotNull(), ts_lit(origin_ts))
     else:
         start = F.lit(float(baseline))
         origin = F.lit(None).cast("timestamp")
-    w_b = Window.partitionBy("meter_id").orderBy("_blk")
-    blocks = (blocks.withColumn("_start", start)
-              .withColumn("_prev_last", F.coalesce(F.lag("_last_ts").over(w_b), origin)))
-    first_gap = F.greatest(micros("_first.ts") - micros("_prev_last"), F.lit(0)).cast(BIG)
-    blocks = blocks.withColumn("_first_num", F.when(F.col("_prev_last").isNotNull(), F.col("_first.p") * first_gap)
-                               .otherwise(F.lit(0).cast(BIG)))
-    blocks = blocks.withColumn("_total", F.col("_first_num") + F.col("_inner"))
-    blocks = blocks.withColumn(
-        "_before", F.coalesce(F.sum("_total").over(w_b.rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0).cast(BIG)))
-    blocks = blocks.select("meter_id", "_blk", "_start", "_first_num", "_before")
-
-    joined = staged.join(blocks, ["meter_id", "_blk"], "inner")
-    delta = F.when(F.col("_prev_in").isNull(), F.col("_first_num")).otherwise(F.col("_num_in"))
+    chain = Window.partitionBy("meter_id").orderBy("run")
+    runs = (runs.withColumn("_start", start)
+            .withColumn("_prev_last", F.coalesce(F.lag("last_ts").over(chain), origin)))
+    first_gap = F.greatest(micros("first_ts") - micros("_prev_last"), F.lit(0)).cast(BIG)
+    runs = runs.withColumn("_first_num", F.when(F.col("_prev_last").isNotNull(), F.col("first_cw") * first_gap)
+                           .otherwise(F.lit(0).cast(BIG)))
+    before = F.sum(F.col("_first_num") + F.col("inside")).over(chain.rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.select("meter_id", "run", "_start", "_first_num", F.coalesce(before, F.lit(0).cast(BIG)).alias("_before"))
+
+    joined = summed.join(runs, ["meter_id", "run"], "inner")
+    delta = F.when(F.col("previous").isNull(), F.col("_first_num")).otherwise(F.col("added"))
     start_num = cents("_start", 4) * F.lit(CW_US_PER_KWH // 10_000).cast(BIG)
-    total = start_num + F.col("_before") + F.col("_first_num") + F.col("_run_in")
+    total = start_num + F.col("_before") + F.col("_first_num") + F.col("inside")
     return joined.withColumn("_delta_num", delta).withColumn("_energy_num", total)
 
 
-def _time_block(block) -> F.Column:
-    b_us = width_seconds(block) * 1_000_000
-    return F.floor(micros("timestamp") / F.lit(b_us)).cast("long")
-
-
 def integrate_energy(readings: DataFrame, baseline: float = 0.0, block="1 day") -> DataFrame:
     """Rebuild each meter's register from power and the time between readings.
 
@@ -110,7 +139,7 @@ def integrate_energy(readings: DataFrame, baseline: float = 0.0, block="1 day")
     ``baseline`` plus the running sum, exact, rounded half away to 4 decimals;
     ``energy_delta`` is the row's own contribution, unrounded.
     """
-    reg = _register(readings.select("meter_id", "timestamp", "power"), "timestamp", _time_block(block), baseline)
+    reg = _register(in_runs(readings.select("meter_id", "timestamp", "power"), block), "timestamp", baseline)
     return reg.select(
         "meter_id", "timestamp",
         (F.col("_delta_num").cast("double") / F.lit(float(CW_US_PER_KWH))).alias("energy_delta"),
@@ -121,20 +150,18 @@ def integrate_energy(readings: DataFrame, baseline: float = 0.0, block="1 day")
 def with_previous_instant(rows: DataFrame, block="1 day") -> DataFrame:
     """Add ``prev_ts``: the meter's previous reading instant in time order (null for its first).
 
-    Computed per ``(meter_id, time block)`` with the block boundary carried by
-    a small per-block table, so one very busy meter never lands in one task.
+    Computed per run of :func:`in_runs`, with the last instant of the run before
+    carried by a small table, so one very busy meter never lands in one task.
     """
-    w_in = Window.partitionBy("meter_id", "_blk").orderBy("timestamp")
-    # Both branches start from the same filtered rows, so they share one shuffle.
-    base = (rows.withColumn("_blk", _time_block(block))
-            .where(F.col("meter_id").isNotNull() & F.col("_blk").isNotNull()))
+    w_in = Window.partitionBy("meter_id", "run").orderBy("timestamp")
+    # Both branches start from the same rows, so they share one shuffle.
+    base = in_runs(rows, block)
     staged = base.withColumn("_prev_in", F.lag("timestamp").over(w_in))
-    w_b = Window.partitionBy("meter_id").orderBy("_blk")
-    blocks = (base.groupBy("meter_id", "_blk").agg(F.max("timestamp").alias("_last"))
-              .withColumn("_prev_block_last", F.lag("_last").over(w_b)).drop("_last"))
-    return (staged.join(blocks, ["meter_id", "_blk"], "inner")
-            .withColumn("prev_ts", F.coalesce("_prev_in", "_prev_block_last"))
-            .drop("_blk", "_prev_in", "_prev_block_last"))
+    runs = (base.groupBy("meter_id", "run").agg(F.max("timestamp").alias("_last"))
+            .withColumn("_prev_run_last", F.lag("_last").over(Window.partitionBy("meter_id").orderBy("run"))).drop("_last"))
+    return (staged.join(runs, ["meter_id", "run"], "inner")
+            .withColumn("prev_ts", F.coalesce("_prev_in", "_prev_run_last"))
+            .drop("run", "_prev_in", "_prev_run_last"))
 
 
 def meter_gaps(readings: DataFrame, min_gap="1 hour", interval="5 minutes", block="1 day") -> DataFrame:
@@ -169,22 +196,23 @@ def resume_energy(readings: DataFrame, seeds: DataFrame, resume_at, baseline: fl
     ``baseline`` and their first row adds 0.
     """
     new_rows = since(readings, to_instant(resume_at)).select("meter_id", "timestamp", "power")
-    reg = _register(new_rows, "timestamp", _time_block(block), baseline,
+    reg = _register(in_runs(new_rows, block), "timestamp", baseline,
                     origins=seeds.select("meter_id", F.col("energy").alias("seed")), origin_ts=resume_at)
     return reg.select("meter_id", "timestamp", round_ratio(F.col("_energy_num"), F.lit(CW_US_PER_KWH), 4)
                       .alias("energy"))
 
 
 def register_in_arrival_order(rows: DataFrame, seeds: DataFrame, resume_at, baseline: float = 0.0,
-                              block_rows: int = 1_000_000) -> DataFrame:
+                              run_rows: int = 1_000_000) -> DataFrame:
     """The register per meter in ``seq`` (arrival) order, as the live feed computes it.
 
     A row adds ``power / 1000 * hours`` since the previous row of its meter in
     arrival order, a negative gap counting 0.  This is the batch form of the
     streaming register and gives the same values.
     """
-    block = F.floor(F.col("seq") / F.lit(block_rows)).cast("long")
-    reg = _register(rows.select("seq", "meter_id", "timestamp", "power"), "seq", block, baseline,
+    rows = (rows.where(F.col("meter_id").isNotNull() & F.col("seq").isNotNull())
+            .select("seq", "meter_id", "timestamp", "power", F.floor(F.col("seq") / run_rows).alias("run")))
+    reg = _register(rows, "seq", baseline,
                     origins=seeds.select("meter_id", F.col("energy").alias("seed")), origin_ts=resume_at)
     return reg.select("seq", "meter_id", "timestamp",
                       round_ratio(F.col("_energy_num"), F.lit(CW_US_PER_KWH), 4).alias("energy"))

@@ -721,7 +721,7 @@ def run_stream_energy(spark: SparkSession, data_dir: str, resume_at=RESUME_AT) -
     out, ckpt = ws.fresh("stream_energy"), ws.fresh("stream_energy_ckpt")
     stream_energy_mod.stream_energy(spark, _first_seen(ws), history, seeds, out, ckpt, resume_at,
                                     trigger="available_now").awaitTermination()
-    return spark.read.schema(stream_energy_mod.OUTPUT).parquet(out)
+    return stream_energy_mod.read_register(spark, out)
 
 
 def _streamed_rollups(ws: Workspace, lateness: str) -> dict:

@@ -76,6 +76,20 @@ def test_block_size_does_not_change_the_register(spark):
     assert a.exceptAll(b).count() == 0
 
 
+def test_a_busy_meter_is_cut_into_many_runs(spark):
+    # Made-up readings: one meter sends 4900 of 5000 in a day.
+    at = F.timestamp_seconds(1_740_009_600 + 17 * F.col("id"))
+    rows = spark.range(5000).select(F.when(F.col("id") % 50 == 0, "quiet").otherwise("busy").alias("meter_id"), at.alias("timestamp"),
+                                    (F.col("id") % 300).cast("double").alias("power"))
+    sizes = {(r.meter_id, r.run): r["count"] for r in energy.in_runs(rows, busy_readings=1000).groupBy("meter_id", "run").count().collect()}
+    assert sum(sizes.values()) == 5000 and len([k for k in sizes if k[0] == "quiet"]) <= 2
+    assert max(n for (meter, _), n in sizes.items() if meter == "busy") < 10
+    whole = energy._register(energy.in_runs(rows), "timestamp", 0.0)
+    cut = energy._register(energy.in_runs(rows, busy_readings=1000), "timestamp", 0.0)
+    columns = ["meter_id", "timestamp", "_delta_num", "_energy_num"]
+    assert whole.select(columns).exceptAll(cut.select(columns)).count() == 0
+
+
 def test_arrival_order_register_ignores_backward_gaps(spark):
     rows = spark.createDataFrame(
         [(1, A, "2024-01-01 00:00:00", 1000.0), (2, A, "2024-01-01 01:00:00", 1000.0),

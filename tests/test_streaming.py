@@ -61,31 +61,60 @@ def test_dedup_kpis_and_register_streams(spark, scratch, sf001):
     seeds = energy.latest_energy(stored_hist)
     resume = "2025-02-01T00:00:00+00:00"
     reg_out = f"{scratch}/register"
-    # One file per micro-batch of the register stream: the result must not depend on it.
+    # One summary file per micro-batch of the register stream: the result must not depend on it.
     stream_energy.stream_energy(spark, sink, stored_hist, seeds, reg_out, f"{scratch}/c3", resume,
                                 trigger="available_now", files_per_batch=1).awaitTermination()
-    streamed = spark.read.schema(stream_energy.OUTPUT).parquet(reg_out)
+    streamed = stream_energy.read_register(spark, reg_out)
     fresh = first_seen.join(stored_hist.select("meter_id", "timestamp"), ["meter_id", "timestamp"], "left_anti")
     batch = energy.register_in_arrival_order(fresh, seeds, resume)
     assert _same(streamed.select("seq", "meter_id", "timestamp", "energy"), batch)
 
 
-def test_register_takes_a_busy_meter_in_parts(spark, scratch):
-    # Made-up readings of a single meter, one a minute.
+def busy_feed(spark, first, last):
+    """Made-up first-seen readings: one meter sends nine of ten, some stamped earlier than the one before."""
     seq = F.col("id")
-    values = {"seq": seq, "meter_id": F.lit("busy"), "timestamp": F.timestamp_seconds(1_740_000_000 + 60 * seq),
-              "power": (seq % 700).cast("double"), "chunk": F.lit(0)}
-    rows = spark.range(0, 5000, 1, 1).select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ingest.FIRST_SEEN))
-    rows.write.parquet(f"{scratch}/first_seen")
+    values = {"seq": seq, "meter_id": F.when(seq % 10 == 0, F.concat(F.lit("m"), seq % 70)).otherwise(F.lit("busy")),
+              "timestamp": F.timestamp_seconds(1_740_000_000 + 60 * seq - F.when(seq % 13 == 0, 500).otherwise(0)),
+              "power": F.when(seq % 17 != 0, (seq % 700).cast("double")), "chunk": F.lit(0)}
+    return spark.range(first, last, 1, 2).select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ingest.FIRST_SEEN))
+
+
+def test_register_state_gets_one_row_for_each_run_of_a_busy_meter(spark, scratch):
+    sink, resume = f"{scratch}/first_seen", "2025-02-01T00:00:00+00:00"
+    seeds = spark.createDataFrame([("busy", 12.5), ("m10", None)], "meter_id string, energy double")
+    taken = 0
+    for first, last in ((0, 3000), (3000, 5000)):
+        # The second round starts both streams again from their checkpoints.
+        busy_feed(spark, first, last).write.mode("append").parquet(sink)
+        streams = stream_energy.stream_energy(spark, sink, busy_feed(spark, 0, 0).drop("chunk"), seeds, f"{scratch}/out", f"{scratch}/ckpt",
+                                              resume, trigger="available_now", run_rows=1000)
+        streams.awaitTermination()
+        taken += sum(p["numInputRows"] for p in streams.second.recentProgress)
+    # Five runs of up to eight meters, instead of 5000 readings.
+    assert taken == 5 * 8
+    want = energy.register_in_arrival_order(busy_feed(spark, 0, 5000), seeds, resume)
+    assert _same(stream_energy.read_register(spark, f"{scratch}/out"), want)
+
+
+def test_a_batch_landed_again_at_any_point_adds_no_readings(spark, scratch):
+    sink, resume, out = f"{scratch}/first_seen", "2025-02-01T00:00:00+00:00", f"{scratch}/out"
     seeds = spark.createDataFrame([("busy", 12.5)], "meter_id string, energy double")
-    resume = "2025-02-01T00:00:00+00:00"
-    streams = stream_energy.stream_energy(spark, f"{scratch}/first_seen", rows.limit(0).drop("chunk"), seeds, f"{scratch}/out",
-                                          f"{scratch}/ckpt", resume, trigger="available_now", files_per_batch=1, rows_per_file=1000)
-    streams.awaitTermination()
-    taken = [p["numInputRows"] for p in streams.second.recentProgress]
-    assert sum(taken) == 5000 and max(taken) == 1000
-    streamed = spark.read.schema(stream_energy.OUTPUT).parquet(f"{scratch}/out")
-    assert _same(streamed, energy.register_in_arrival_order(rows, seeds, resume).select(*streamed.columns))
+    rows = busy_feed(spark, 0, 2000)
+    rows.write.parquet(sink)
+
+    def run():
+        stream_energy.stream_energy(spark, sink, rows.limit(0).drop("chunk"), seeds, out, f"{scratch}/ckpt", resume,
+                                    trigger="available_now", run_rows=300).awaitTermination()
+
+    # The job dies while batch 0 lands: only some meters' summaries are there, then only readings.
+    stream_energy.land_runs(spark, rows.where("meter_id <> 'busy'"), 0, out, 300)
+    run()
+    want = energy.register_in_arrival_order(rows, seeds, resume)
+    assert _same(stream_energy.read_register(spark, out), want)
+    # A later restart repeats the whole batch after the register has taken it.
+    stream_energy.land_runs(spark, rows, 0, out, 300)
+    run()
+    assert _same(stream_energy.read_register(spark, out), want)
 
 
 def test_rollup_stream_equals_batch_rollup_when_nothing_is_late(spark, scratch, sf001):
@@ -110,24 +139,15 @@ def test_rollup_stream_equals_batch_rollup_when_nothing_is_late(spark, scratch,
     assert joined.count() == batch.count() and bad.count() == 0
 
 
-def test_stored_key_check_reads_touched_partitions_and_ignores_replays(spark, scratch, sf001):
+def test_stored_key_check_reads_touched_partitions(spark, scratch, sf001):
     feed = read_messages(spark, f"{sf001}/meter_messages.parquet")
-    landing, sink = f"{scratch}/landing", f"{scratch}/first_seen"
-    ingest.replay_capture(spark, feed, landing, 3)
-    ingest.dedup_stream(spark, ingest.read_landing(spark, landing), sink, f"{scratch}/c1",
-                        "available_now").awaitTermination()
+    first_seen = store.lowest_seq_per_key(msg.decode_messages(feed))
     hist = Warehouse(spark, f"{scratch}/hist")
     hist.load_history(read_history_export(spark, f"{sf001}/readings.parquet"))
     stored = hist.readings()
     assert "chunk" in stored.columns
-    out = f"{scratch}/unseen"
-    for run in range(2):
-        # A second run with a new checkpoint and the same batch size replays every micro-batch.
-        stream_energy.skip_stored_keys(spark, sink, stored, out, f"{scratch}/skip{run}",
-                                       "available_now").awaitTermination()
-    got = stream_energy.read_unseen(spark, out).select("seq", *READING_COLUMNS)
-    want = ingest.read_first_seen(spark, sink).join(stored.select("meter_id", "timestamp"),
-                                                    ["meter_id", "timestamp"], "left_anti")
+    got = stream_energy.unseen_readings(first_seen, stored).select("seq", *READING_COLUMNS)
+    want = first_seen.join(stored.select("meter_id", "timestamp"), ["meter_id", "timestamp"], "left_anti")
     assert got.count() == want.count() > 0
     assert _same(got, want.select(*got.columns))
 
