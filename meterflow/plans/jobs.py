@@ -658,8 +658,8 @@ def run_full_rebuild(spark: SparkSession, data_dir: str, as_of=AS_OF, meter_id=S
 
 # ---------------------------------------------------------------- streams
 
-# Landed files that a stream takes per micro-batch.
-FILES_PER_BATCH = 3
+# Landed slices that a stream takes per micro-batch.
+SLICES_PER_BATCH = 3
 
 
 def _landed(ws: Workspace) -> str:
@@ -678,7 +678,7 @@ def _first_seen(ws: Workspace) -> str:
     sink = f"{ws.base}/first_seen"
 
     def build():
-        feed = stream_ingest.read_landing(ws.spark, _landed(ws), FILES_PER_BATCH)
+        feed = stream_ingest.read_landing(ws.spark, _landed(ws), SLICES_PER_BATCH)
         stream_ingest.dedup_stream(ws.spark, feed, sink, f"{ws.base}/checkpoints/first_seen",
                                    "available_now").awaitTermination()
     ws._once("first_seen", build)
@@ -694,7 +694,7 @@ def run_ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     slices = stream_ingest.capture_slices(ws.messages())
     for first, last in ((0, slices // 2), (slices // 2, slices)):
         stream_ingest.replay_capture(spark, ws.messages(), landing, slices, first, last)
-        feed = stream_ingest.read_landing(spark, landing, FILES_PER_BATCH)
+        feed = stream_ingest.read_landing(spark, landing, SLICES_PER_BATCH)
         stream_ingest.ingest_message_stream(spark, feed, wh.readings_path, wh.quarantine_path, ckpt,
                                             "available_now").awaitTermination()
     return wh.readings().select(*READING_COLUMNS)

@@ -16,6 +16,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from meterflow.functions.filters import WIDTH_KEY, trailing_window
@@ -27,6 +28,8 @@ from meterflow.sources.messages import DECODE_MESSAGES_SQL, FIRST_SEEN_SQL, clas
 DAY = "1 day"
 COMPACTION_LOG = "_compaction_log"
 STAGING = "_staging"
+QUARANTINE_KEY = StructType([StructField("seq", LongType()), StructField("received_day", DateType())])
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 # ---------------------------------------------------------------- reading
@@ -54,12 +57,18 @@ def chunk_width(df: DataFrame):
     return df.schema["chunk"].metadata.get(WIDTH_KEY)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(STORED_READINGS).parquet(path).inputFiles()
-        return True
-    except AnalysisException:
-        return False
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, without listing what it holds."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: list) -> DataFrame:
+    """The rows of the named partitions of a table; no other folder is listed, and missing ones hold no rows."""
+    folders = [f for f in (f"{path}/{column}={v}" for v in values) if folder_exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def scan_readings(spark: SparkSession, path: str, start=None, end=None, width=DAY) -> DataFrame:
@@ -137,9 +146,9 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, width=DAY,
     touch.  Returns the rows it appended (lazily recomputed, for counting).
     """
     staged = rows.select(*READING_COLUMNS).withColumn("chunk", chunk_of("timestamp", width))
-    if table_exists(spark, path):
+    if folder_exists(spark, path):
         touched = touched_chunks(rows if source is None else source, width)
-        stored_keys = read_stored(spark, path, width).where(F.col("chunk").isin(touched)).select("chunk", *KEY)
+        stored_keys = read_partitions(spark, path, STORED_READINGS, "chunk", touched).select("chunk", *KEY)
         staged = staged.join(stored_keys, on=["chunk", *KEY], how="left_anti")
     _write_partitioned(staged, path)
     return staged
@@ -168,8 +177,8 @@ def backfill_readings(spark: SparkSession, rows: DataFrame, path: str, inserted_
     first, which then serves as the record of the run.
     """
     new = one_row_per_key(rows)
-    if table_exists(spark, path):
-        stored_keys = read_stored(spark, path, width).where(F.col("chunk").isin(touched_chunks(rows, width)))
+    if folder_exists(spark, path):
+        stored_keys = read_partitions(spark, path, STORED_READINGS, "chunk", touched_chunks(rows, width))
         new = new.join(stored_keys.select(*KEY), list(KEY), "left_anti")
     new.write.parquet(inserted_path)
     inserted = spark.read.schema(READINGS).parquet(inserted_path)
@@ -219,14 +228,12 @@ def write_quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> Non
     rows = rejected.select("seq", "topic", "payload", "received_at",
                            F.col("outcome").alias("reason") if "outcome" in rejected.columns else F.col("reason"),
                            F.to_date("received_at").alias("received_day"))
-    try:
-        existing = spark.read.parquet(path).select("seq", "received_day")
-        existing.inputFiles()
+    if folder_exists(spark, path):
         days = [r[0] for r in rows.select("received_day").distinct().collect()]
-        rows = rows.join(existing.where(F.col("received_day").isin(days)), on=["received_day", "seq"],
-                         how="left_anti")
-    except AnalysisException:
-        pass
+        known = read_partitions(spark, path, QUARANTINE_KEY, "received_day", [d or NULL_PARTITION for d in days])
+        # A null day equals itself here: it is a partition like any other.
+        rows = rows.alias("r").join(known.alias("k"), F.col("r.received_day").eqNullSafe(F.col("k.received_day"))
+                                    & (F.col("r.seq") == F.col("k.seq")), "left_anti")
     rows.hint("rebalance", "received_day").write.mode("append").partitionBy("received_day").parquet(path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from helpers import body, messages_df
 from meterflow.operators import energy
 from meterflow.plans.warehouse import Warehouse, read_history_export, read_messages
 from meterflow.schema import READING_COLUMNS
@@ -152,10 +153,25 @@ def test_stored_key_check_reads_touched_partitions(spark, scratch, sf001):
     assert _same(got, want.select(*got.columns))
 
 
-def test_landed_files_hold_rising_seq_ranges(spark, scratch, sf001):
-    feed = read_messages(spark, f"{sf001}/meter_messages.parquet")
-    ingest.replay_capture(spark, feed, scratch, 5)
-    files = (spark.read.parquet(scratch).groupBy("_metadata.file_path", "_metadata.file_modification_time")
-             .agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("file_modification_time").collect())
-    assert len(files) == 5
-    assert all(a["hi"] < b["lo"] for a, b in zip(files, files[1:], strict=False))
+def test_a_slice_is_taken_whole_however_many_files_it_has(spark, scratch):
+    # Made-up messages: every key comes twice, the later copy with another value and in another file of its slice.
+    rows = [(i, "energy/meters/m", body(f"{i % 60}", power=float(i)), "2025-02-01T00:00:00") for i in range(120)]
+    results = []
+    for files in (1, 8):
+        feed = messages_df(spark, rows).repartitionByRange(files, F.desc("seq"))
+        landing, sink = f"{scratch}/{files}", f"{scratch}/{files}-sink"
+        ingest.replay_capture(spark, feed, landing, 2)
+        landed = spark.read.parquet(f"{landing}/slices/*").groupBy("slice").agg(F.count_distinct("_metadata.file_path"), F.min("seq"), F.max("seq"))
+        assert {tuple(r) for r in landed.collect()} == {(0, max(1, files // 2), 0, 59), (1, max(1, files // 2), 60, 119)}
+        ingest.dedup_stream(spark, ingest.read_landing(spark, landing, 1), sink, f"{landing}-ckpt", "available_now").awaitTermination()
+        results.append(ingest.read_first_seen(spark, sink))
+    assert _same(*results)
+    assert {r.seq for r in results[0].collect()} == set(range(60))
+
+
+def test_a_batch_lists_only_the_partitions_it_touches(spark, scratch):
+    schema = ingest.FIRST_SEEN
+    busy_feed(spark, 0, 10).withColumn("chunk", F.col("seq") % 5).write.partitionBy("chunk").parquet(scratch)
+    part = store.read_partitions(spark, scratch, schema, "chunk", [1, 3, 99])
+    assert {r.chunk for r in part.collect()} == {1, 3} and all("chunk=1" in f or "chunk=3" in f for f in part.inputFiles())
+    assert store.read_partitions(spark, scratch, schema, "chunk", [99]).count() == 0
