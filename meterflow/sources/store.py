@@ -17,7 +17,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from meterflow.functions.filters import WIDTH_KEY, trailing_window
 from meterflow.functions.ordering import small_sorted
@@ -28,6 +27,11 @@ from meterflow.sources.messages import DECODE_MESSAGES_SQL, FIRST_SEEN_SQL, clas
 DAY = "1 day"
 COMPACTION_LOG = "_compaction_log"
 STAGING = "_staging"
+SWAPS = "_swaps"
+RETIRED = "_retired"
+COMPACTED = "chunk bigint, files array<string>, compacted_at timestamp, run string"
+# Partitions that are compacted, and whose files are swapped, at a time.
+PARTITIONS_AT_ONCE = 200
 QUARANTINE_KEY = StructType([StructField("seq", LongType()), StructField("received_day", DateType())])
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -293,28 +297,15 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("length").alias("bytes")))
 
 
-def _file_sets(spark: SparkSession, path: str) -> DataFrame:
-    return (data_files(spark, path).groupBy("chunk")
-            .agg(F.sort_array(F.collect_list("file_name")).alias("files")))
-
-
-def _file_digests(file_sets: DataFrame) -> dict:
-    """A digest of each partition's file names; only one number per partition reaches the driver."""
-    return dict(map(tuple, file_sets.select("chunk", F.xxhash64("files")).collect()))
-
-
 def _partition_state(spark: SparkSession, path: str) -> DataFrame:
     """Per partition: its current file set and whether it equals the set recorded at its last compaction."""
-    current = _file_sets(spark, path)
-    try:
-        log = spark.read.parquet(f"{path}/{COMPACTION_LOG}")
-        log.inputFiles()
-        record = log.groupBy("chunk").agg(F.max_by("files", "compacted_at").alias("recorded"))
-        state = current.join(record, "chunk", "left")
-        done = F.coalesce(F.col("recorded") == F.col("files"), F.lit(False))
-    except AnalysisException:
-        state, done = current, F.lit(False)
-    return state.select("chunk", "files", done.alias("is_compacted"))
+    current = data_files(spark, path).groupBy("chunk").agg(F.sort_array(F.collect_list("file_name")).alias("files"))
+    if not folder_exists(spark, f"{path}/{COMPACTION_LOG}"):
+        return current.withColumn("is_compacted", F.lit(False))
+    log = spark.read.schema(COMPACTED).parquet(f"{path}/{COMPACTION_LOG}")
+    record = log.groupBy("chunk").agg(F.max_by("files", "compacted_at").alias("recorded"))
+    return (current.join(record, "chunk", "left")
+            .select("chunk", "files", F.coalesce(F.col("recorded") == F.col("files"), F.lit(False)).alias("is_compacted")))
 
 
 def table_sizes(spark: SparkSession, tables: dict) -> DataFrame:
@@ -350,18 +341,56 @@ def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def write_compacted(rows: DataFrame, path: str, row_order: str = "newest_first", replace: bool = False) -> None:
+def write_compacted(rows: DataFrame, path: str, row_order: str = "newest_first") -> None:
     """Write stored rows compressed and in order within each partition.
 
     ``newest_first`` suits recent time ranges of all meters, ``by_meter`` (newest
-    first within a meter) the series of one meter.  ``replace`` swaps the
-    partitions that ``rows`` hold in an existing table.
+    first within a meter) the series of one meter.
     """
     newest = F.desc("timestamp")
     order = {"newest_first": ["chunk", newest], "by_meter": ["chunk", "meter_id", newest]}[row_order]
     (rows.repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.mode("overwrite" if replace else "errorifexists").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "zstd").partitionBy("chunk").parquet(path))
+     .write.option("compression", "zstd").partitionBy("chunk").parquet(path))
+
+
+def _move_files(spark: SparkSession, path: str, moves: list) -> None:
+    """Carry out ``(from, to)`` moves below ``path``; those already done are passed over."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = new_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for source, target in moves:
+        if files.exists(new_path(f"{path}/{source}")):
+            files.mkdirs(new_path(f"{path}/{target}").getParent())
+            if not files.rename(new_path(f"{path}/{source}"), new_path(f"{path}/{target}")):
+                raise OSError(f"could not move {source} to {target} in {path}")
+
+
+def _partition_files(rows: DataFrame) -> list[str]:
+    """``chunk=.../name`` of every file that ``rows``, a plain read of partitions, reads."""
+    return sorted("/".join(f.split("/")[-2:]) for f in rows.inputFiles())
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Complete every recorded swap of a table's files that the compaction log doesn't have yet.
+
+    A swap first moves the compacted files in and then the files they replace out,
+    to a retired folder.  Both are named in its record, so it can be taken up again
+    after any move, and files that came since stay where they are.
+    """
+    if not folder_exists(spark, f"{path}/{SWAPS}"):
+        return
+    swaps = spark.read.schema("run string, moves array<array<string>>").parquet(f"{path}/{SWAPS}")
+    if folder_exists(spark, f"{path}/{COMPACTION_LOG}"):
+        swaps = swaps.join(spark.read.schema(COMPACTED).parquet(f"{path}/{COMPACTION_LOG}").select("run"), "run", "left_anti")
+    for run, moves in swaps.collect():
+        _move_files(spark, path, moves)
+        new: dict[int, list[str]] = {}
+        for _, target in moves:
+            if target.startswith("chunk="):
+                chunk, name = target.removeprefix("chunk=").split("/")
+                new.setdefault(int(chunk), []).append(name)
+        done = spark.createDataFrame([(chunk, sorted(names), run) for chunk, names in new.items()], "chunk bigint, files array<string>, run string")
+        (done.select("chunk", "files", F.current_timestamp().alias("compacted_at"), "run")
+         .coalesce(1).write.mode("append").parquet(f"{path}/{COMPACTION_LOG}"))
 
 
 def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=None, as_of=None,
@@ -371,31 +400,36 @@ def compact_partitions(spark: SparkSession, path: str, width=DAY, older_than=Non
     Eligible: partitions whose range ends at or before ``as_of - older_than``,
     or all of them without a cutoff.  A partition whose file set equals the one
     recorded at its last compaction is skipped; a later append adds a file, so
-    it becomes eligible again.  Rows are staged first and then swapped in with a
-    dynamic partition overwrite.  A partition that got new files while it was
-    staged is left for the next run, so their rows stay; pause writers during
-    the short swap itself, which can't tell rows that arrive in it.  Output: chunk,
-    range_end, rows and ``compacted`` (rewritten by this run).  Only the list of
-    partitions to rewrite reaches the driver.
+    it becomes eligible again.
+
+    The compacted files are staged, and the swap is written down before it starts
+    (:func:`finish_swaps`).  It takes out exactly the files that were read, so rows
+    appended at any time stay, and the next run finishes an interrupted swap.  While
+    the files of a partition are exchanged, readers may see its rows twice but never
+    miss one, which keeps keyed appends right.  Replaced files stay below
+    ``_retired`` until the user's retention rule removes them.  Output: chunk,
+    range_end, rows and ``compacted`` (rewritten by this run).  Only the names of the
+    files to exchange reach the driver, for a limited number of partitions at a time.
     """
+    finish_swaps(spark, path)
     w = width_seconds(width)
     state = _partition_state(spark, path).where(~F.col("is_compacted"))
     if older_than is not None:
         cutoff = to_instant(as_of) - _as_timedelta(older_than)
         state = state.where(F.col("chunk") <= F.lit(int(cutoff.timestamp()) - w))
-    before = _file_digests(state)
-    todo = sorted(before)
-    if todo:
-        stage = f"{path}/{STAGING}/{uuid.uuid4().hex}"
-        write_compacted(read_stored(spark, path).where(F.col("chunk").isin(todo)), stage, row_order)
-        after = _file_digests(_file_sets(spark, path))
-        todo = [c for c in todo if after.get(c) == before[c]]
-        write_compacted(spark.read.schema(STORED_READINGS).parquet(stage).where(F.col("chunk").isin(todo)), path,
-                        row_order, replace=True)
+    todo = sorted(r[0] for r in state.select("chunk").collect())
+    for i in range(0, len(todo), PARTITIONS_AT_ONCE):
+        run = uuid.uuid4().hex
+        stage = f"{path}/{STAGING}/{run}"
+        rows = read_partitions(spark, path, STORED_READINGS, "chunk", todo[i:i + PARTITIONS_AT_ONCE])
+        old = _partition_files(rows)
+        write_compacted(rows, stage, row_order)
+        new = _partition_files(spark.read.schema(STORED_READINGS).parquet(stage))
+        moves = [[f"{STAGING}/{run}/{f}", f] for f in new] + [[f, f"{RETIRED}/{run}/{f}"] for f in old]
+        (spark.createDataFrame([(run, moves)], "run string, moves array<array<string>>")
+         .coalesce(1).write.mode("append").parquet(f"{path}/{SWAPS}"))
+        finish_swaps(spark, path)
         _remove_own_folder(spark, stage)
-        (_file_sets(spark, path).where(F.col("chunk").isin(todo))
-         .withColumn("compacted_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(f"{path}/{COMPACTION_LOG}"))
     todo_df = spark.createDataFrame([(c,) for c in todo], "chunk bigint")
     counts = read_stored(spark, path).groupBy("chunk").agg(F.count(F.lit(1)).alias("rows"))
     return (counts.join(todo_df.withColumn("compacted", F.lit(True)), "chunk", "left")

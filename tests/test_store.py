@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from meterflow.plans.warehouse import Warehouse
 from meterflow.sources import store
 from helpers import body, messages_df, readings_df
@@ -131,19 +133,44 @@ def test_insert_if_absent_stores_one_row_for_each_new_key(spark, scratch):
     assert store.read_stored(spark, path).count() == keys
 
 
-def test_rows_appended_while_a_partition_is_staged_are_kept(spark, scratch, monkeypatch):
+def _rows_of(wh):
+    return sorted(map(tuple, wh.readings().collect()))
+
+
+@pytest.mark.parametrize("moves_before", [0, 1, 2, 3])
+def test_rows_appended_during_the_swap_are_kept(spark, scratch, monkeypatch, moves_before):
     wh = Warehouse(spark, scratch)
     wh.load_history(_hist(spark))
     late = readings_df(spark, [(A, "2024-01-09 23:00", 1.0, 230.0, 0.0, 50.0, 1001.0)])
-    listings, list_files = [], store._file_sets
+    before, move = _rows_of(wh), store._move_files
 
-    def append_before_second_listing(session, path):
-        listings.append(path)
-        if len(listings) == 2:      # the first listing precedes the staging, the second follows it
-            store.append_new_keys(session, late, path)
-        return list_files(session, path)
+    def append_in_between(session, path, moves):
+        move(session, path, moves[:moves_before])
+        store.append_new_keys(session, late.unionByName(_hist(spark).where("meter_id is not null").dropDuplicates(["meter_id", "timestamp"])), path)
+        move(session, path, moves)
 
-    monkeypatch.setattr(store, "_file_sets", append_before_second_listing)
-    report = store.compact_partitions(spark, wh.readings_path).collect()
-    assert [r["compacted"] for r in report] == [False, True]
-    assert wh.readings().count() == 4
+    monkeypatch.setattr(store, "_move_files", append_in_between)
+    store.compact_partitions(spark, wh.readings_path)
+    monkeypatch.undo()
+    assert len(_rows_of(wh)) == len(before) + 1 and set(before) < set(_rows_of(wh))
+    # The partition with the late row is open for the next run.
+    assert [r["compacted"] for r in store.compact_partitions(spark, wh.readings_path).collect()] == [True, False]
+
+
+@pytest.mark.parametrize("moves_done", [0, 1, 2, 3, 4])
+def test_the_next_run_finishes_an_interrupted_swap(spark, scratch, monkeypatch, moves_done):
+    wh = Warehouse(spark, scratch)
+    wh.load_history(_hist(spark))
+    before, move = _rows_of(wh), store._move_files
+
+    def stop_midway(session, path, moves):
+        move(session, path, moves[:moves_done])
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(store, "_move_files", stop_midway)
+    with pytest.raises(KeyboardInterrupt):
+        store.compact_partitions(spark, wh.readings_path)
+    monkeypatch.undo()
+    assert set(_rows_of(wh)) == set(before)
+    assert not any(r["compacted"] for r in store.compact_partitions(spark, wh.readings_path).collect())
+    assert _rows_of(wh) == before
