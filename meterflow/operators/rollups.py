@@ -20,8 +20,8 @@ from meterflow.functions.timefn import (
     chunk_for_instant, chunk_of, local_date, time_bucket, to_instant, ts_lit, width_seconds,
 )
 from meterflow.functions.ordering import small_sorted
-from meterflow.schema import STORED_ROLLUP
-from meterflow.sources.store import _remove_own_folder, since
+from meterflow.schema import STORED_READINGS, STORED_ROLLUP
+from meterflow.sources.store import _remove_own_folder, file_coverage, read_partitions, since
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 ROLLUP_COLUMNS = ("meter_id", "bucket", "avg_power", "max_power", "total_energy")
@@ -163,6 +163,41 @@ def upsert_buckets(spark: SparkSession, updates: DataFrame, path: str) -> None:
         updates.unpersist()
 
 
+def roll_up_changes(spark: SparkSession, table_path: str, paths: dict, record_path: str) -> tuple[int, int]:
+    """Bring stored rollups up to date with the readings that came into a table since the last call.
+
+    ``record_path`` keeps which files of the table the rollups in ``paths`` (width
+    label -> folder) have taken in, and what each call touched.  Only buckets with a
+    new reading, however late, are computed again, from the day partitions that hold
+    them.  The files are recorded last, so a call that breaks off is done again.
+    Returns how many readings are new and how many buckets, all widths together,
+    hold one.
+    """
+    call = f"{record_path}/calls/{uuid.uuid4().hex}"
+    file_coverage(spark, table_path, f"{record_path}/files").write.parquet(f"{call}/files")
+    all_files = spark.read.parquet(f"{call}/files")
+    files = all_files.where("not covered").select("chunk", "file_name")
+    unrecorded = all_files.where("not recorded").select("chunk", "file_name")
+    days = sorted(r[0] for r in files.select("chunk").distinct().collect())
+    if not days:
+        unrecorded.write.mode("append").parquet(f"{record_path}/files")
+        return 0, 0
+    readings = read_partitions(spark, table_path, STORED_READINGS, "chunk", days)
+    finest = min(paths, key=width_seconds)
+    (readings.select("*", "_metadata.file_name").join(files, ["chunk", "file_name"], "left_semi")
+     .groupBy("meter_id", time_bucket("timestamp", finest).alias("bucket")).agg(F.count("*").alias("readings"))
+     .write.parquet(f"{call}/touched"))
+    touched = spark.read.parquet(f"{call}/touched")
+    buckets = 0
+    for width, path in paths.items():
+        keys = touched.select("meter_id", time_bucket("bucket", width).alias("bucket")).distinct()
+        buckets += keys.count()
+        changed = readings.withColumn("bucket", time_bucket("timestamp", width)).join(keys, ["meter_id", "bucket"], "left_semi")
+        upsert_buckets(spark, rollup(changed, width), path)
+    unrecorded.write.mode("append").parquet(f"{record_path}/files")
+    return touched.agg(F.coalesce(F.sum("readings"), F.lit(0))).first()[0], buckets
+
+
 def repair_rollup(spark: SparkSession, readings: DataFrame, path: str, width, report_path: str) -> DataFrame:
     """Correct the stored buckets that differ from the rollup of all ``readings``, and return them.
 

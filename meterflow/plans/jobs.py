@@ -16,6 +16,7 @@ import math
 import threading
 import time
 import uuid
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -656,6 +657,45 @@ def run_full_rebuild(spark: SparkSession, data_dir: str, as_of=AS_OF, meter_id=S
     return full_rebuild(Warehouse(spark, ws.fresh("rebuild")), ws.history_export(), ws.messages(), meter_id, as_of)
 
 
+def upkeep_run(wh: Warehouse, messages: DataFrame, as_of) -> tuple[int, int, int]:
+    """Take in a lot of messages, correct the rollups they touch and compact partitions over a day old.
+
+    Every step goes on from what is stored, so a run that broke off is simply run
+    again.  Returns how many readings are new to the rollups, how many buckets they
+    touch, and how many partitions were compacted.
+    """
+    wh.ingest(messages)
+    new_readings, buckets = wh.roll_up_changes()
+    report = store.compact_partitions(wh.spark, wh.readings_path, "1 day", "1 day", as_of)
+    return new_readings, buckets, report.where("compacted").count()
+
+
+def warehouse_upkeep(wh: Warehouse, messages: DataFrame) -> DataFrame:
+    """One :func:`upkeep_run` for each UTC week of arrival, oldest first; returns a row for each week.
+
+    Columns: ``week`` (its first instant), ``new_readings``, ``rejected`` messages,
+    ``buckets`` that hold a new reading, and ``compacted`` partitions.
+    """
+    week = F.date_trunc("week", "received_at")
+    rows = []
+    for (start,) in messages.select(week.alias("week")).where("week is not null").distinct().orderBy("week").collect():
+        end = start + timedelta(days=7)
+        in_week = (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))
+        new_readings, buckets, compacted = upkeep_run(wh, messages.where(in_week), end)
+        rejected = store.read_quarantine(wh.spark, wh.quarantine_path).where(in_week).count()
+        rows.append((start, new_readings, rejected, buckets, compacted))
+    return wh.spark.createDataFrame(rows, "week timestamp, new_readings long, rejected long, buckets long, compacted long")
+
+
+def run_warehouse_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a warehouse that starts with the history export current over the whole feed."""
+    ws = _ws(spark, data_dir)
+    wh = Warehouse(spark, ws.fresh("upkeep"))
+    wh.load_history(ws.history_export())
+    wh.roll_up_changes()
+    return warehouse_upkeep(wh, ws.messages())
+
+
 # ---------------------------------------------------------------- streams
 
 # Landed slices that a stream takes per micro-batch.
@@ -712,6 +752,14 @@ def run_hourly_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_sorted(spark.read.parquet(out), "hour")
 
 
+def run_hourly_kpis_stream_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact live figures of the feed's hours, continuing the loaded history."""
+    ws = _ws(spark, data_dir)
+    out, history = ws.fresh("exact_kpis"), ws.history().readings()
+    stream_kpis.exact_kpis_stream(spark, _first_seen(ws), history, out, ws.fresh("exact_kpis_ckpt"), "available_now").awaitTermination()
+    return stream_kpis.read_exact_kpis(spark, out, history)
+
+
 def run_stream_energy(spark: SparkSession, data_dir: str, resume_at=RESUME_AT) -> DataFrame:
     ws = _ws(spark, data_dir)
     history = ws.history().readings()
@@ -753,3 +801,37 @@ __all__ = [name for name in dir() if name.startswith("run_")] + [
     "AS_OF", "RESUME_AT", "SERIES_METER", "Workspace", "dashboard_panels", "layout_benchmark",
     "raw_vs_rollup_benchmark", "write_dashboard_snapshot",
 ]
+
+
+# What each week's run of the upkeep does, over the views ``decoded`` (accepted messages) and ``history`` (loaded rows).
+WAREHOUSE_UPKEEP_SQL = """
+WITH arrivals AS (
+  SELECT d.meter_id, d."timestamp", date_trunc('week', timezone('UTC', m.received_at)) AS week,
+         row_number() OVER (PARTITION BY d.meter_id, d."timestamp" ORDER BY seq) AS rn
+  FROM decoded d JOIN meter_messages m USING (seq)
+),
+added AS (
+  SELECT meter_id, "timestamp", week FROM arrivals a
+  WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM history h WHERE h.meter_id = a.meter_id AND h."timestamp" = a."timestamp")
+),
+runs AS (
+  SELECT week, week + INTERVAL 6 DAY AS cutoff, lag(week + INTERVAL 6 DAY) OVER (ORDER BY week) AS earlier_cutoff
+  FROM (SELECT DISTINCT date_trunc('week', timezone('UTC', received_at)) AS week FROM meter_messages)
+),
+days AS (
+  SELECT DISTINCT date_trunc('day', "timestamp") + INTERVAL 1 DAY AS day_end, week FROM added
+  UNION SELECT DISTINCT date_trunc('day', "timestamp") + INTERVAL 1 DAY, TIMESTAMP '1970-01-01' FROM history
+),
+buckets AS (
+  SELECT DISTINCT week, width, meter_id, time_bucket(width, "timestamp", TIMESTAMP '1970-01-01') AS bucket
+  FROM added, (VALUES (INTERVAL 15 MINUTE), (INTERVAL 1 HOUR), (INTERVAL 1 DAY)) AS widths(width)
+)
+SELECT week, (SELECT count(*) FROM added WHERE added.week = runs.week) AS new_readings,
+       (SELECT count(*) FROM rejected JOIN meter_messages m USING (seq)
+        WHERE date_trunc('week', timezone('UTC', m.received_at)) = runs.week) AS rejected,
+       (SELECT count(*) FROM buckets WHERE buckets.week = runs.week) AS buckets,
+       (SELECT count(DISTINCT day_end) FROM days
+        WHERE day_end <= cutoff AND days.week <= runs.week
+          AND (earlier_cutoff IS NULL OR day_end > earlier_cutoff OR days.week = runs.week)) AS compacted
+FROM runs ORDER BY week
+"""

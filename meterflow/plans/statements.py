@@ -14,8 +14,9 @@ from datetime import timedelta
 from meterflow.functions.timefn import DASHBOARD_TZ, local_period_start, to_instant
 from meterflow.operators import audits, benchmark, dashboard, energy, reports, rollups
 from meterflow.operators.rollups import POLICIES, refresh_window
-from meterflow.plans.jobs import AS_OF, RESUME_AT, SERIES_METER
+from meterflow.plans.jobs import AS_OF, RESUME_AT, SERIES_METER, WAREHOUSE_UPKEEP_SQL
 from meterflow.sources import messages, store
+from meterflow.streaming import kpis
 
 _INTERVALS = {"15 minutes": "15 MINUTE", "1 hour": "1 HOUR", "1 day": "1 DAY"}
 _SPANS = {"15 minutes": "1 DAY", "1 hour": "7 DAY", "1 day": "30 DAY"}
@@ -136,6 +137,7 @@ def statements(as_of=AS_OF, meter_id=SERIES_METER, resume_at=RESUME_AT) -> dict:
         "dedup_stream": messages.FIRST_SEEN_SQL,
     }
     hist_views = {"stored_readings": store.STORED_READINGS_SQL, "history_readings": store.HISTORY_SQL}
+    out["hourly_kpis_stream_exact_rows"] = with_views(kpis.EXACT_KPIS_SQL, hist_views)
     seeds = energy.LATEST_ENERGY_SQL.replace("stored_readings", "history_readings")
     out["resume_energy"] = with_views(
         energy.RESUME_ENERGY_SQL.format(order_col='"timestamp"', baseline=0, resume_at=_ts(resume_at)),
@@ -174,6 +176,8 @@ def statements(as_of=AS_OF, meter_id=SERIES_METER, resume_at=RESUME_AT) -> dict:
               "rejected_messages": f"({messages.REJECT_MESSAGES_SQL})"}
     out["full_rebuild"] = with_views(" UNION ALL ".join(
         f"SELECT '{name}' AS table_name, count(*) AS rows FROM {source}" for name, source in counts.items()), stored)
+    out["warehouse_upkeep"] = with_views(WAREHOUSE_UPKEEP_SQL, {
+        "decoded": messages.DECODE_MESSAGES_SQL, "history": store.HISTORY_SQL, "rejected": messages.REJECT_MESSAGES_SQL})
     panels = ["live_kpis", "first_active_meters", "sampled_meter_trace", "latest_snapshot", "today_vs_yesterday",
               "day_over_day", "weekly_trend", "monthly_by_region", "region_summary", "region_share", "top_region",
               "daily_energy_raw", "rollup_freshness"]

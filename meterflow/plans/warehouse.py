@@ -8,6 +8,7 @@ Layout under ``root``::
     energy_readings_15min/    15-minute rollup, partitioned by UTC day of bucket
     energy_readings_hourly/   hourly rollup
     energy_readings_daily/    daily rollup
+    rolled_up/                which files of the stored readings the rollups have taken in
     quarantine/               refused broker messages, partitioned by arrival day
 
 ``root`` must be shared storage (for example below ``spark.checkpoint.dir``);
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators.rollups import build_rollups, read_rollup
+from meterflow.operators.rollups import build_rollups, read_rollup, roll_up_changes
 from meterflow.schema import MESSAGES, READINGS
 from meterflow.session import configure
 from meterflow.sources.store import copy_with_layout, ingest_message_batch, load_history, read_stored
@@ -72,6 +73,10 @@ class Warehouse:
         paths = {w: self.rollup_path(w) for w in ROLLUP_TABLES}
         return build_rollups(self.spark, self.readings(), paths)
 
+    def roll_up_changes(self) -> tuple[int, int]:
+        """Correct the rollups where readings came in since the last call; see :func:`rollups.roll_up_changes`."""
+        return roll_up_changes(self.spark, self.readings_path, {w: self.rollup_path(w) for w in ROLLUP_TABLES}, self.path("rolled_up"))
+
     def copy_layouts(self) -> None:
         for layout in ("3h", "1w"):
             copy_with_layout(self.spark, self.readings_path, self.layout_path(layout), LAYOUT_WIDTHS[layout])

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # Settings every meterflow job needs.  Instants are stored and computed in UTC;
 # local calendars are derived explicitly with a zone argument.  Parquet
 # timestamps are written as INT64 microseconds so that row-group statistics
-# exist and time filters can skip data.
+# exist and time filters can skip data.  A message body may repeat a key, as JSON
+# allows; its last value counts.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,6 +19,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

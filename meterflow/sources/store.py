@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from meterflow.functions.filters import WIDTH_KEY, trailing_window
 from meterflow.functions.ordering import small_sorted
 from meterflow.functions.timefn import chunk_for_instant, chunk_of, to_instant, ts_lit, width_seconds
-from meterflow.schema import KEY, MEASURES, READING_COLUMNS, READINGS, STORED_READINGS
+from meterflow.schema import KEY, MEASURES, READING_COLUMNS, READINGS, REJECTED, STORED_READINGS
 from meterflow.sources.messages import DECODE_MESSAGES_SQL, FIRST_SEEN_SQL, classify_messages, in_topic_tree
 
 DAY = "1 day"
@@ -242,7 +242,7 @@ def write_quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> Non
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("seq", "topic", "payload", "received_at", "reason")
+    return spark.read.schema(REJECTED).parquet(path).select(*REJECTED.names)
 
 
 # ---------------------------------------------------------------- layouts
@@ -308,6 +308,35 @@ def _partition_state(spark: SparkSession, path: str) -> DataFrame:
             .select("chunk", "files", F.coalesce(F.col("recorded") == F.col("files"), F.lit(False)).alias("is_compacted")))
 
 
+def file_coverage(spark: SparkSession, path: str, record_path: str) -> DataFrame:
+    """``chunk`` and ``file_name`` of a table's files, and whether a record names (``recorded``) or ``covered`` them.
+
+    The record lists files whose rows a derived table has taken in.  A compacted file
+    is covered too if all files that it was made from are recorded.
+    """
+    files = data_files(spark, path).select("chunk", "file_name")
+    if not folder_exists(spark, record_path):
+        return files.select("*", F.lit(False).alias("recorded"), F.lit(False).alias("covered"))
+    recorded = spark.read.schema("chunk long, file_name string").parquet(record_path)
+    covered = recorded.withColumn("recorded", F.lit(True))
+    if folder_exists(spark, f"{path}/{SWAPS}"):
+        swaps = spark.read.schema("run string, moves array<array<string>>").parquet(f"{path}/{SWAPS}")
+        moved = swaps.select("run", F.explode("moves").alias("move")).select("run", F.col("move")[0].alias("source"), F.col("move")[1].alias("target"))
+
+        def named(column: str) -> list:
+            parts = F.split(F.regexp_replace(column, "^chunk=", ""), "/")
+            return ["run", parts[0].cast("long").alias("chunk"), parts[1].alias("file_name")]
+
+        made_from = (moved.where("source like 'chunk=%'").select(*named("source"))
+                     .join(covered, ["chunk", "file_name"], "left")
+                     .groupBy("run", "chunk").agg(F.bool_and(F.coalesce("recorded", F.lit(False))).alias("all")).where("all"))
+        made = moved.where("target like 'chunk=%'").select(*named("target")).join(made_from, ["run", "chunk"], "left_semi")
+        covered = covered.union(made.select("chunk", "file_name", F.lit(False)))
+    covered = covered.groupBy("chunk", "file_name").agg(F.max("recorded").alias("recorded"))
+    return (files.join(covered, ["chunk", "file_name"], "left")
+            .select("chunk", "file_name", F.coalesce("recorded", F.lit(False)).alias("recorded"), F.col("recorded").isNotNull().alias("covered")))
+
+
 def table_sizes(spark: SparkSession, tables: dict) -> DataFrame:
     """Per table: bytes of its data files, partition count and whether every partition is compacted."""
     out = None

@@ -111,3 +111,12 @@ def test_iso_timestamps_with_any_offset_form(spark):
     rows.append((9, T, json.dumps(json.loads(body()) | {"timestamp": "2024-01-10T10:00:00"}).encode(), RECEIVED))
     assert {r["timestamp"].isoformat()[:16] for r in _decoded(spark, rows).values()} == {naive("2024-01-10 10:00:00").isoformat()[:16]}
     assert _reasons(spark, rows) == {9: "bad_type"}
+
+
+def test_a_body_may_repeat_a_key(spark):
+    # Made-up bodies: an extra key twice, and a measure twice.
+    extra = body()[:-1] + b', "fw": "1", "fw": "2"}'
+    power = body(timestamp="2024-01-10T10:05:00+00:00")[:-1] + b', "power": 7.5}'
+    msgs = messages_df(spark, [(1, "energy/meters/1", extra, "2024-01-10 10:00"), (2, "energy/meters/1", power, "2024-01-10 10:05")])
+    assert [r.power for r in msg.decode_messages(msgs).orderBy("seq").collect()] == [600.0, 7.5]
+    assert msg.reject_messages(msgs).count() == 0

@@ -175,3 +175,29 @@ def test_a_batch_lists_only_the_partitions_it_touches(spark, scratch):
     part = store.read_partitions(spark, scratch, schema, "chunk", [1, 3, 99])
     assert {r.chunk for r in part.collect()} == {1, 3} and all("chunk=1" in f or "chunk=3" in f for f in part.inputFiles())
     assert store.read_partitions(spark, scratch, schema, "chunk", [99]).count() == 0
+
+
+def test_exact_kpis_do_not_depend_on_batches_or_restarts(spark, scratch):
+    # Made-up readings of two hours; the history holds every third one, and one that the feed lacks.
+    at = F.timestamp_seconds(1_740_000_000 + 60 * F.col("seq"))
+    rows = busy_feed(spark, 0, 100).withColumn("timestamp", at)
+    stray = rows.limit(1).withColumn("meter_id", F.lit("stray"))
+    history = rows.where("seq % 3 = 0").union(stray).select(*READING_COLUMNS)
+    whole = rows.union(stray).groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count_if((F.col("seq") % 3 == 0)).alias("h"), F.count_distinct("meter_id").alias("m"), F.max("power").alias("p"))
+    want = {r.hour: (r.m, r.p) for r in whole.collect()}
+    results = []
+    for files in (None, 1):
+        sink, out, ckpt = (f"{scratch}/{files}-{name}" for name in ("sink", "out", "ckpt"))
+        for first, last in ((0, 50), (50, 100)):
+            rows.where(f"seq >= {first} and seq < {last}").write.mode("append").parquet(sink)
+            kpis.exact_kpis_stream(spark, sink, history, out, ckpt, "available_now", files).awaitTermination()
+        got = kpis.read_exact_kpis(spark, out, history).collect()
+        assert {r.hour: (r.active_meters, r.peak_power) for r in got} == want
+        assert sum(r.history_rows for r in got) == 35 and sum(r.new_rows for r in got) == 66
+        results.append([(r.hour, r.history_rows, r.new_rows, round(r.avg_power, 9)) for r in got])
+        # A batch that is repeated after its part was complete counts once.
+        first_mark = spark.read.schema(kpis.MARKS).parquet(f"{out}/marks").where("batch = 0")
+        first_mark.select("batch", F.concat("part", F.lit("z")).alias("part")).write.mode("append").parquet(f"{out}/marks")
+        assert sum(r.new_rows for r in kpis.read_exact_kpis(spark, out, history).collect()) == 66
+    assert results[0] == results[1]
