@@ -22,8 +22,9 @@ from meterflow.llm.words import Words, hashed_words, mixed
 
 # N-grams are ordered by how many texts have one of the same group, then by hash.  The
 # more groups, the better a rare n-gram is told from one that many texts share.  The
-# order does not change the result.  Counts take 16 MB, and are added up in slices.
-GROUPS = 1 << 23
+# order does not change the result.  Counts are added up in slices, and kept as their
+# logarithm in a byte each, 4 MB in all.
+GROUPS = 1 << 22
 SLICE = 1 << 16
 # Bits of a set's sketch, in 64-bit numbers.
 SKETCH = 1024
@@ -48,7 +49,7 @@ def shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
 
 
 def _group_counts(docs: DataFrame, n: int) -> np.ndarray:
-    """How many texts have an n-gram of each group, over all texts.
+    """How many texts have an n-gram of each group, over all texts, as eight times the binary logarithm.
 
     Every task counts for itself and hands its counts on in slices, which are added up as they arrive.
     """
@@ -66,14 +67,14 @@ def _group_counts(docs: DataFrame, n: int) -> np.ndarray:
         for batch in batches:
             for i, part in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 sums[i] = sums.get(i, 0) + np.frombuffer(part.as_buffer(), np.uint8).astype(np.int64)
-        packed = [np.minimum(s, 65535).astype(np.uint16).tobytes() for s in sums.values()]
+        packed = [np.minimum(8 * np.log2(s + 1), 255).astype(np.uint8).tobytes() for s in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.int64()), pa.array(packed, pa.binary())], names=["slice", "counts"])
 
     schema = "slice long, counts binary"
     rows = docs.select("text").transform(map_batches, count, schema).repartition("slice").transform(map_batches, add, schema)
-    counts = np.zeros((GROUPS // SLICE, SLICE), np.uint16)
+    counts = np.zeros((GROUPS // SLICE, SLICE), np.uint8)
     for i, part in rows.collect():
-        counts[i] = np.frombuffer(part, np.uint16)
+        counts[i] = np.frombuffer(part, np.uint8)
     return counts.ravel()
 
 
