@@ -254,14 +254,30 @@ def copy_with_layout(spark: SparkSession, src: str, dst: str, width) -> DataFram
     return read_stored(spark, dst, width)
 
 
+def rows_per_partition(spark: SparkSession, path: str) -> DataFrame:
+    """``chunk`` and ``rows`` of every partition that holds rows, from the counts in the Parquet footers.
+
+    Only Spark's newer file reader answers counts from footers, so the table is
+    opened with that one; all other reads keep the session's reader.
+    """
+    name = "spark.sql.sources.useV1SourceList"
+    older = spark.conf.get(name)
+    spark.conf.set(name, ",".join(s for s in older.split(",") if s != "parquet"))
+    try:
+        table = spark.read.schema(STORED_READINGS).parquet(path)
+    finally:
+        spark.conf.set(name, older)
+    return table.groupBy("chunk").agg(F.count(F.lit(1)).alias("rows")).where("rows > 0")
+
+
 def list_partitions(spark: SparkSession, path: str, width=DAY, older_than=None, as_of=None) -> DataFrame:
     """One row per partition holding rows: chunk, range_start, range_end, rows.
 
     With ``older_than`` and ``as_of``, only partitions whose range ends at or
-    before ``as_of - older_than``.  The count reads Parquet footers only.
+    before ``as_of - older_than``.
     """
     w = width_seconds(width)
-    parts = (read_stored(spark, path).groupBy("chunk").agg(F.count(F.lit(1)).alias("rows"))
+    parts = (rows_per_partition(spark, path)
              .select("chunk", F.timestamp_seconds("chunk").alias("range_start"),
                      F.timestamp_seconds(F.col("chunk") + F.lit(w)).alias("range_end"), "rows"))
     if older_than is not None:
@@ -272,14 +288,14 @@ def list_partitions(spark: SparkSession, path: str, width=DAY, older_than=None,
 
 def partition_counts(spark: SparkSession, tables: dict, prefix: str | None = None) -> DataFrame:
     """``(table_name, chunk_count)`` for the named tables whose name starts with ``prefix``."""
-    frames = [read_stored(spark, p).select(F.lit(name).alias("table_name"), "chunk")
+    frames = [rows_per_partition(spark, p).select(F.lit(name).alias("table_name"), "chunk")
               for name, p in tables.items() if prefix is None or name.startswith(prefix)]
     if not frames:
         return spark.createDataFrame([], "table_name string, chunk_count bigint")
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
-    return small_sorted(union.groupBy("table_name").agg(F.count_distinct("chunk").alias("chunk_count")),
+    return small_sorted(union.groupBy("table_name").agg(F.count("chunk").alias("chunk_count")),
                         "table_name")
 
 

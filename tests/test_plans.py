@@ -25,3 +25,10 @@ def test_batch_jobs_stay_in_the_jvm(spark):
                 jobs.run_load_band_pivot, jobs.run_ingest_message_batch):
         plan = _plan(run(spark, data_dir))
         assert "Python" not in plan and "ArrowEval" not in plan, plan
+
+
+def test_partition_counts_come_from_footers(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = jobs.run_list_partitions(spark, data_dir)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "PushedAggregation: [COUNT(*)]" in plan and "PushedGroupBy: [chunk]" in plan, plan
