@@ -72,9 +72,14 @@ def _write_rollup(rows: DataFrame, path: str, mode: str, dynamic: bool = False)
     w.partitionBy("chunk").parquet(path)
 
 
+def store_rollup(rows: DataFrame, path: str) -> None:
+    """Replace a stored rollup with ``rows``."""
+    _write_rollup(rows, path, "overwrite")
+
+
 def rebuild_rollup(spark: SparkSession, readings: DataFrame, path: str, width) -> DataFrame:
     """Replace a stored rollup with the rollup of all ``readings``."""
-    _write_rollup(rollup(readings, width), path, "overwrite")
+    store_rollup(rollup(readings, width), path)
     return read_rollup(spark, path).select(*ROLLUP_COLUMNS)
 
 

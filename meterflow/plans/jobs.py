@@ -18,6 +18,7 @@ import time
 import uuid
 from datetime import timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -772,29 +773,48 @@ def run_stream_energy(spark: SparkSession, data_dir: str, resume_at=RESUME_AT) -
     return stream_energy_mod.read_register(spark, out)
 
 
-def _streamed_rollups(ws: Workspace, lateness: str) -> dict:
-    """Fresh folders of the three rollups (by width) as the stream leaves them."""
-    paths = {}
-    for width, name in ROLLUP_TABLES.items():
-        paths[width] = ws.fresh(f"stream_{name}")
-        stream_rollup_mod.stream_rollup(ws.spark, _first_seen(ws), paths[width], width, lateness,
-                                        ws.fresh(f"stream_{name}_ckpt"), "available_now").awaitTermination()
-    return paths
+# Parts in which the feed reaches the rollup stream, which restarts for each.
+FEED_PARTS = 4
+
+
+def _streamed_rollup(ws: Workspace, lateness: str) -> str:
+    """Folder of the rollup stream after the feed came in part by part (once per workspace and lateness)."""
+    name = f"streamed_rollup_{lateness.replace(' ', '_')}"
+    path = f"{ws.base}/{name}"
+
+    def build():
+        if ws.messages().isEmpty():
+            return
+        landing, sink, ckpt = ws.fresh("landing"), ws.fresh("first_seen"), ws.fresh(f"{name}_ckpt")
+        slices = stream_ingest.capture_slices(ws.messages())
+        cuts = [slices * i // FEED_PARTS for i in range(FEED_PARTS + 1)]
+        for first, last in pairwise(cuts):
+            stream_ingest.replay_capture(ws.spark, ws.messages(), landing, slices, first, last)
+            stream_ingest.dedup_stream(ws.spark, stream_ingest.read_landing(ws.spark, landing), sink, f"{ckpt}/first_seen",
+                                       "available_now").awaitTermination()
+            stream_rollup_mod.stream_rollup(ws.spark, sink, path, lateness, f"{ckpt}/rollup", "available_now").awaitTermination()
+    ws._once(name, build)
+    return path
 
 
 def run_stream_rollup(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:
-    paths = _streamed_rollups(_ws(spark, data_dir), lateness)
+    """The three rollups as the stream keeps them, without readings that came later than ``lateness``."""
+    path = _streamed_rollup(_ws(spark, data_dir), lateness)
     return reduce(DataFrame.unionByName, [
-        rollups.read_rollup(spark, path).select(F.lit(width).alias("width"), *rollups.ROLLUP_COLUMNS)
-        for width, path in paths.items()])
+        stream_rollup_mod.read_streamed_rollup(spark, path, width).select(F.lit(width).alias("width"), "*")
+        for width in ROLLUP_TABLES])
 
 
 def run_repair_rollups(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:
-    """Correct what readings too late for the rollup stream left wrong in its three rollups."""
+    """Store the rollup stream's three rollups, and correct what readings too late for it left wrong."""
     ws = _ws(spark, data_dir)
-    return reduce(DataFrame.unionByName, [
-        rollups.repair_rollup(spark, ws.stored().readings(), path, width, ws.fresh("repaired"))
-        .select(F.lit(width).alias("width"), "*") for width, path in _streamed_rollups(ws, lateness).items()])
+    streamed, repaired = _streamed_rollup(ws, lateness), []
+    for width, name in ROLLUP_TABLES.items():
+        path = ws.fresh(f"stream_{name}")
+        rollups.store_rollup(stream_rollup_mod.read_streamed_rollup(spark, streamed, width), path)
+        found = rollups.repair_rollup(spark, ws.stored().readings(), path, width, ws.fresh("repaired"))
+        repaired.append(found.select(F.lit(width).alias("width"), "*"))
+    return reduce(DataFrame.unionByName, repaired)
 
 
 __all__ = [name for name in dir() if name.startswith("run_")] + [

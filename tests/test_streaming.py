@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from helpers import body, messages_df
-from meterflow.operators import energy
+from helpers import body, messages_df, readings_df
+from meterflow.operators import energy, rollups
 from meterflow.plans.warehouse import Warehouse, read_history_export, read_messages
 from meterflow.schema import READING_COLUMNS
 from meterflow.sources import messages as msg
 from meterflow.sources import store
 from meterflow.streaming import energy as stream_energy
 from meterflow.streaming import ingest, kpis
+from meterflow.streaming import rollup as stream_rollup
 
 
 def _same(a, b):
@@ -119,25 +121,48 @@ def test_a_batch_landed_again_at_any_point_adds_no_readings(spark, scratch):
 
 
 def test_rollup_stream_equals_batch_rollup_when_nothing_is_late(spark, scratch, sf001):
-    from meterflow.operators import rollups
-    from meterflow.streaming import rollup as stream_rollup
     feed = read_messages(spark, f"{sf001}/meter_messages.parquet")
-    landing, sink = f"{scratch}/landing", f"{scratch}/first_seen"
-    ingest.replay_capture(spark, feed, landing, 4)
-    ingest.dedup_stream(spark, ingest.read_landing(spark, landing, 1), sink, f"{scratch}/c1",
-                        "available_now").awaitTermination()
-    out = f"{scratch}/hourly"
-    stream_rollup.stream_rollup(spark, sink, out, "1 hour", "36500 days", f"{scratch}/c2",
-                                "available_now").awaitTermination()
-    streamed = rollups.read_rollup(spark, out).select(*rollups.ROLLUP_COLUMNS)
-    batch = rollups.rollup_hourly(ingest.read_first_seen(spark, sink))
-    assert streamed.count() == batch.count()
-    joined = streamed.alias("s").join(batch.alias("b"), ["meter_id", "bucket"])
-    bad = joined.where(
-        ~F.col("s.max_power").eqNullSafe(F.col("b.max_power"))
-        | (F.abs(F.col("s.avg_power") - F.col("b.avg_power")) > 1e-9 * F.abs(F.col("b.avg_power")))
-        | (F.abs(F.col("s.total_energy") - F.col("b.total_energy")) > 1e-9 * F.abs(F.col("b.total_energy"))))
-    assert joined.count() == batch.count() and bad.count() == 0
+    landing, sink, out = f"{scratch}/landing", f"{scratch}/first_seen", f"{scratch}/partials"
+    assert stream_rollup.read_streamed_rollup(spark, out, "1 hour").count() == 0
+    for part in range(3):
+        ingest.replay_capture(spark, feed, landing, 3, part, part + 1)
+        ingest.dedup_stream(spark, ingest.read_landing(spark, landing), sink, f"{scratch}/c1", "available_now").awaitTermination()
+        stream_rollup.stream_rollup(spark, sink, out, "36500 days", f"{scratch}/c2", "available_now").awaitTermination()
+    for width in ("15 minutes", "1 day"):
+        streamed = stream_rollup.read_streamed_rollup(spark, out, width)
+        batch = rollups.rollup(ingest.read_first_seen(spark, sink), width)
+        joined = streamed.alias("s").join(batch.alias("b"), ["meter_id", "bucket"])
+        bad = joined.where(
+            ~F.col("s.max_power").eqNullSafe(F.col("b.max_power"))
+            | (F.abs(F.col("s.avg_power") - F.col("b.avg_power")) > 1e-9 * F.abs(F.col("b.avg_power")))
+            | (F.abs(F.col("s.total_energy") - F.col("b.total_energy")) > 1e-9 * F.abs(F.col("b.total_energy"))))
+        assert streamed.count() == joined.count() == batch.count() and bad.count() == 0
+
+
+def test_rollup_stream_leaves_out_late_readings_and_repeats_nothing(spark, scratch, monkeypatch):
+    def batch(number, *rows):
+        readings = readings_df(spark, [("m", f"2025-03-{time}", power, 1.0, 1.0, 1.0, 10.0) for time, power in rows])
+        stream_rollup.add_partials(spark, readings, number, scratch, "1 day")
+
+    def hours():
+        return {(r.bucket.day, r.bucket.hour): (r.avg_power, r.max_power, r.total_energy)
+                for r in stream_rollup.read_streamed_rollup(spark, scratch, "1 hour").collect()}
+
+    # Nothing is late for the first micro-batch, whatever its readings span.
+    batch(0, ("01 08:00", 5.0), ("10 12:00", 100.0), ("10 12:20", None))
+    # Within a day of 10 March 12:20: added to its hour.  One minute more: left out.
+    late = [("10 12:40", 300.0), ("09 12:20", 7.0), ("09 12:19", 9.0)]
+    # A run that dies before the micro-batch is recorded leaves figures that nothing reads.
+    with monkeypatch.context() as broken:
+        broken.setattr(stream_rollup.F, "greatest", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            batch(1, *late)
+    assert len(hours()) == 2
+    batch(1, *late)
+    batch(1, *late)
+    batch(2)
+    batch(3, ("09 12:40", 1.0), ("09 12:30", 2.0))
+    assert hours() == {(1, 8): (5.0, 5.0, 10.0), (10, 12): (200.0, 300.0, 30.0), (9, 12): (4.0, 7.0, 20.0)}
 
 
 def test_stored_key_check_reads_touched_partitions(spark, scratch, sf001):
