@@ -1,13 +1,16 @@
 """Judge URLs by fixed rules and, where none fits, by the template their site uses.
 
-Paths form a tree per host.  Digits become ``#``, rare segments of a node become
-``*``, and branches of equal shape and similar labels are merged.  The rules label
-the URLs they fit; a template is allowed while its smoothed share of allowed
+The rules label the URLs they fit.  Paths form a tree per host, which grows only where
+labels tell its branches apart: a segment that many pages share and whose labels differ
+from its siblings' keeps a branch of its own; variable segments and branches with similar
+labels merge into a wildcard.  A template is allowed while its smoothed share of allowed
 labels stays high enough.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,66 +45,79 @@ def _longest_rule(rules: list[tuple[str, str]]) -> tuple[Column, Column]:
     return name, verdict
 
 
-def _generalise(nodes: DataFrame, depth: int, min_share: float) -> DataFrame:
-    """Add ``t1`` to ``t<depth>``: each segment, or ``*`` where too few of its parent's pages have it."""
-    for level in range(1, depth + 1):
-        parent = ["host", *(f"t{i}" for i in range(1, level))]
-        segment = f"s{level}"
-        totals = nodes.groupBy(*parent).agg(F.sum("n").alias("total"))
-        common = (nodes.groupBy(*parent, segment).agg(F.sum("n").alias("found")).join(totals, parent)
-                  .where(F.col("found") >= min_share * F.col("total")).select(*parent, segment, F.lit(True).alias("common")))
-        nodes = (nodes.join(common, [*parent, segment], "left")
-                 .withColumn(f"t{level}", F.when(F.col("common"), F.col(segment)).otherwise("*")).drop("common"))
-    return nodes
+def _grow(shapes: DataFrame, owner: list[str], branch: str, min_share: float, deviations: float) -> DataFrame:
+    """Add ``branch``: the template of the branch that each shape ends in, in a tree for each ``owner``.
+
+    Each round splits every branch at its first segment where some value stands on
+    ``min_share`` of the branch's pages and has a share of allowed labels that differs from
+    the other values' by more than ``deviations`` standard deviations.  A split thus needs
+    more than ``deviations ** 2`` labels, and a round costs the same at any depth.
+    """
+    growing = shapes.withColumn(branch, F.lit("")).withColumn("at", F.lit(0))
+    node, ended = [*owner, branch], []
+    while True:
+        sums = [F.sum(c).alias(c) for c in ("n", "allow", "labels")]
+        whole = (growing.groupBy(*node).agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "allow", "labels")])
+                 .where((F.col("all_allow") > 0) & (F.col("all_allow") < F.col("all_labels")) & (F.col("all_labels") > deviations ** 2)))
+        values = (growing.select(*node, "at", "n", "allow", "labels", F.posexplode("segments").alias("place", "value"))
+                  .where("place >= at").groupBy(*node, "place", "value").agg(*sums))
+        others = F.col("all_labels") - F.col("labels")
+        share = F.col("all_allow") / F.col("all_labels")
+        gap = F.try_divide("allow", "labels") - F.try_divide(F.col("all_allow") - F.col("allow"), others)
+        chance = share * (1 - share) * (F.try_divide(F.lit(1), "labels") + F.try_divide(F.lit(1), others))
+        # At most 1 / min_share values of a place are kept apart.
+        splits = stored(values.join(whole, node)
+                        .where((F.col("n") >= min_share * F.col("all_n")) & (gap * gap > deviations ** 2 * chance))
+                        .groupBy(*node, "place").agg(F.collect_set("value").alias("kept"))
+                        .groupBy(*node).agg(F.min(F.struct("place", "kept")).alias("split")))
+        if splits.isEmpty():
+            break
+        value = F.get("segments", F.col("split.place"))
+        token = F.when(F.array_contains("split.kept", value), value).otherwise("*")
+        grown = F.concat(branch, F.repeat(F.lit("/*"), F.col("split.place") - F.col("at")), F.lit("/"), token)
+        step = stored(growing.join(splits, node, "left"))
+        ended.append(step.where("split is null").drop("split", "at"))
+        growing = step.where("split is not null").withColumns({branch: grown, "at": F.col("split.place") + 1}).drop("split")
+    return reduce(DataFrame.unionByName, ended, growing.drop("at"))
 
 
 def filter_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules: list[tuple[str, str]] | None = None,
-                depth: int = 3, min_share: float = 0.05, prior: float = 4.0, min_purity: float = 0.5) -> DataFrame:
+                min_share: float = 0.01, deviations: float = 2.0, prior: float = 4.0, min_purity: float = 0.5) -> DataFrame:
     """Verdict on every URL: ``key``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     ``rule`` is the longest fitting one, else null.  Without a rule, ``verdict``
     is ``allow`` where the template's ``purity`` is at least ``min_purity``.
-    Purity is the share of allowed labels under the template, smoothed by
-    ``prior`` labels at the share that the same template has on all hosts, which
-    is smoothed likewise by the overall share.  The first ``depth`` segments of a
-    path form its template; what follows is one more wildcard.  A null url has an
-    empty host and path and is judged like any other.  Each repeated row counts.
+    Purity is the share of allowed labels under the template on its host,
+    smoothed by ``prior`` labels at the share of the branch that the path takes in
+    one tree over all hosts, which is smoothed likewise by the overall share.
+    Digits in a path are alike; ``/**`` ends every template.  A null url has an
+    empty host and path and is judged like any other.  Each repeated row counts,
+    and an empty table gives no rows.
     """
     rules = RULES if rules is None else rules
     host, path = split_url(F.col(url))
     name, decision = _longest_rule(rules)
-    segments = F.split(F.regexp_replace("path", "[0-9]+", "#"), "/")
-    shape = [F.coalesce(F.get(segments, F.lit(i)), F.lit("")).alias(f"s{i}") for i in range(1, depth + 1)]
-    shape_names = ["host", *(f"s{i}" for i in range(1, depth + 1)), "deeper"]
     judged = (pages.select(F.col(key), host.alias("host"), path.alias("path"))
-              .select(key, "host", "path", name.alias("rule"), decision.alias("decision"), *shape,
-                      (F.size(segments) > depth + 1).alias("deeper")))
+              .select(key, "host", "path", name.alias("rule"), decision.alias("decision"),
+                      F.regexp_replace("path", "[0-9]+", "#").alias("shape")))
 
     # From here on a row is a distinct shape of a host, not a page.
-    nodes = judged.groupBy(*shape_names).agg(F.count("*").alias("n"), F.count_if(F.col("decision") == "allow").alias("allow"),
-                                             F.count("decision").alias("labels"))
-    names = [f"t{i}" for i in range(1, depth + 1)]
-    nodes = stored(_generalise(stored(nodes), depth, min_share))
-    templates = nodes.groupBy("host", *names, "deeper").agg(F.sum("allow").alias("allow"), F.sum("labels").alias("labels"))
-
-    # Branches below a host merge where their subtrees have the same templates and their labels a similar share.
-    lean = F.round(4 * (F.sum("allow") + 1) / (F.sum("labels") + 2))
-    branches = templates.groupBy("host", "t1").agg(
-        F.bit_xor(F.xxhash64(*names[1:], "deeper")).alias("subtree"), lean.alias("lean"))
-    merged = (templates.join(branches, ["host", "t1"]).groupBy("host", "subtree", "lean", *names[1:], "deeper")
-              .agg(F.sum("allow").alias("own_allow"), F.sum("labels").alias("own_labels")))
-    everywhere = templates.groupBy(*names, "deeper").agg(F.sum("allow").alias("all_allow"), F.sum("labels").alias("all_labels"))
-    overall = templates.agg(F.sum("allow").alias("a"), F.sum("labels").alias("n")).first()
-    base = ((overall.a or 0) + 1) / ((overall.n or 0) + 2)
-    shared = (F.col("all_allow") + prior * base) / (F.col("all_labels") + prior)
+    shapes = stored(judged.groupBy("host", "shape").agg(
+        F.count("*").alias("n"), F.count_if(F.col("decision") == "allow").alias("allow"), F.count("decision").alias("labels"))
+        .withColumn("segments", F.split(F.regexp_replace("shape", "^/", ""), "/")))
+    grown = stored(_grow(_grow(shapes, ["host"], "template", min_share, deviations), [], "anywhere", min_share, deviations))
+
+    def labels(owner: str) -> list[Column]:
+        return [F.sum("allow").alias(f"{owner}_allow"), F.sum("labels").alias(f"{owner}_labels")]
+
+    overall = grown.agg(*labels("all")).first()
+    base = ((overall.all_allow or 0) + 1) / ((overall.all_labels or 0) + 2)
+    shared = (F.col("any_allow") + prior * base) / (F.col("any_labels") + prior)
     purity = (F.col("own_allow") + prior * shared) / (F.col("own_labels") + prior)
-    scored = (templates.select("host", *names, "deeper").join(branches, ["host", "t1"])
-              .join(merged, ["host", "subtree", "lean", *names[1:], "deeper"]).join(everywhere, [*names, "deeper"])
-              .select("host", *names, "deeper", purity.alias("purity")))
-    template = F.concat(F.lit("/"), F.array_join(F.filter(F.array(*names), lambda t: t != ""), "/"),
-                        F.when(F.col("deeper"), "/**").otherwise(""))
-    verdicts = nodes.join(scored, ["host", *names, "deeper"]).select(*shape_names, template.alias("template"), "purity")
-    return judged.join(verdicts, shape_names, "left").select(
+    verdicts = (grown.join(grown.groupBy("host", "template").agg(*labels("own")), ["host", "template"])
+                .join(grown.groupBy("anywhere").agg(*labels("any")), "anywhere")
+                .select("host", "shape", F.concat("template", F.lit("/**")).alias("template"), purity.alias("purity")))
+    return judged.join(verdicts, ["host", "shape"], "left").select(
         key, "host", "path", "rule",
         F.coalesce("decision", F.when(F.col("purity") >= min_purity, "allow").otherwise("block")).alias("verdict"),
         "template", "purity")
