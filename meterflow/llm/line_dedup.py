@@ -11,16 +11,18 @@ def _lines(text: Column) -> Column:
 
 
 def drop_boilerplate_lines(docs: DataFrame, site: str = "source", key: str = "doc_id", text: str = "text",
-                           max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
+                           max_ratio: float = 0.01, prior: float = 100.0) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``lines_dropped``.
 
-    A line is boilerplate where it stands on at least ``min_pages`` pages of a
-    site and on more than the share ``max_ratio`` of them.  The page with the
-    smallest key keeps it, so that its content is never lost altogether.  Lines
-    are compared without surrounding blanks; blank lines always stay.  Every
-    row is returned: a page that held nothing else keeps an empty text.  A null
-    text stays null, null sites form one site, and each repeated row counts as
-    a page.  A column of ``docs`` named ``lines_dropped`` is replaced.
+    A line is boilerplate where its repeats, the pages of a site that hold it but
+    one, make up more than the share ``max_ratio`` of the site's pages.  The share
+    is smoothed by ``prior`` further pages without the line, so that a small site
+    needs a few repeats.  The page with the smallest key keeps it, so that its
+    content is never lost altogether.  Lines are compared without surrounding
+    blanks; blank lines always stay.  Every row is returned: a page that held
+    nothing else keeps an empty text.  A null text stays null, null sites form one
+    site, and each repeated row counts as a page.  A column of ``docs`` named
+    ``lines_dropped`` is replaced.
     """
     # The shuffled rows are 64-bit hashes of lines.  Texts move once, to meet their own list of positions.
     site_key, same_text = F.coalesce(F.col(site).cast("string"), F.lit("")), F.xxhash64(text)
@@ -29,8 +31,8 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", key: str = "do
     totals = docs.groupBy(site_key.alias("site")).agg(F.count("*").alias("pages"))
     shared = (hashed.select("site", "page", F.explode(F.array_distinct("hashes")).alias("line")).where("line is not null")
               .groupBy("site", "line").agg(F.count("*").alias("found"), F.min("page").alias("keeper"))
-              .where(F.col("found") >= min_pages))
-    boilerplate = (shared.join(totals, "site").where(F.col("found") > max_ratio * F.col("pages"))
+              .where(F.col("found") - 1 > max_ratio * prior))
+    boilerplate = (shared.join(totals, "site").where(F.col("found") - 1 > max_ratio * (F.col("pages") + prior))
                    .select("site", "line", "keeper"))
     positions = (hashed.select("site", "page", "same", F.posexplode("hashes").alias("at", "line"))
                  .join(boilerplate, ["site", "line"]).where(~F.col("page").eqNullSafe(F.col("keeper")))
