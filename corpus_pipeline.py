@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import bpe, decontaminate, line_dedup, ngram_join, toxicity
 from meterflow.llm.jobs import training_labels
-from meterflow.llm.tables import read_table, rows_without_ids, stored
+from meterflow.llm.tables import read_table, rows_with_ids, rows_without_ids, stored
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,9 +28,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates: 80 % of their 5-word sequences are shared."""
+    """The document with the smallest id of each group of near duplicates: 80 % of their 5-word sequences are shared.
+
+    A row that repeats with the same id and text stays once.  Documents without words
+    are near duplicates of nothing, and rows without an id all stay.
+    """
     linked = ngram_join.link_similar_texts(docs, n=5, percent=80)
-    return rows_without_ids(docs, stored(linked.where("component_id <> doc_id").select("doc_id").distinct()), "doc_id")
+    kept = rows_without_ids(docs, stored(linked.where("component_id <> doc_id").select("doc_id").distinct()), "doc_id")
+    # Only ids are grouped here; texts move only for ids that repeat.
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    return rows_without_ids(kept, repeated, "doc_id").unionByName(
+        rows_with_ids(kept, repeated, "doc_id").dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -216,6 +216,15 @@ def test_copies_with_text_added_are_near_duplicates(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {0, 2}
 
 
+def test_repeated_rows_stay_once(spark):
+    import corpus_pipeline
+    docs = documents(spark, ["one two three four five six", "", None])
+    unnamed = docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit("seven"))
+    found = corpus_pipeline.keep_one_of_each_group(spark, docs.union(docs).union(unnamed).union(unnamed), "").collect()
+    assert sorted((r.doc_id, r.text) for r in found if r.doc_id is not None) == [(0, "one two three four five six"), (1, ""), (2, None)]
+    assert [r.text for r in found if r.doc_id is None] == ["seven", "seven"]
+
+
 def test_pipeline_on_a_small_folder(spark):
     import corpus_pipeline
     tokens = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
