@@ -3,8 +3,10 @@
 Texts are cut into passages and described by the TF-IDF of the benchmark's
 telling words.  A randomised singular value decomposition over all passages,
 summed up by Spark, gives the latent space in which windows of every text are
-compared with the benchmark.  Candidates are confirmed word by word: by their
-longest common subsequence and, for paraphrases, by the item's answer.
+compared with the benchmark.  A window that holds an item's two rarest words is a
+candidate as well, so that no word-for-word copy depends on the latent space.
+Candidates are confirmed word by word: by their longest common subsequence and,
+for paraphrases, by the item's answer.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from meterflow.llm.words import PUNCTUATION, hashed_words
 WINDOW, STRIDE = 64, 32
 # Longer items are searched in parts of at most this many words.
 PART_WORDS = 48
-# Benchmark items compared in one sweep over the corpus.
+# Benchmark items compared in one sweep over the corpus, give or take a few.
 ITEMS_PER_SWEEP = 5000
 # Latent dimensions summed in one row.
 LANES = 32
@@ -176,8 +178,27 @@ def common_subsequence(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return best[:, -1]
 
 
+def _rarest_words(parts: list[np.ndarray], rarity: np.ndarray) -> np.ndarray:
+    """The rarest and the second rarest word of each part, twice the same where it has only one; one row per rank."""
+    out = np.zeros((2, len(parts)), np.int64)
+    for i, part in enumerate(parts):
+        words = np.unique(part)
+        words = words[np.argsort(-rarity[words], kind="stable")]
+        out[:, i] = words[0], words[min(1, len(words) - 1)]
+    return out
+
+
+def _sharing_rarest(ids: np.ndarray, rarest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of a position in ``ids`` and a part whose rarest word stands there."""
+    order = np.argsort(rarest[0], kind="stable")
+    low, high = (np.searchsorted(rarest[0][order], ids, side) for side in ("left", "right"))
+    count = high - low
+    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(np.arange(len(ids)), count), order[np.repeat(low, count) + step]
+
+
 def _search(ids: np.ndarray, starts: np.ndarray, weight: np.ndarray, space: np.ndarray, latent: np.ndarray,
-            padded: np.ndarray, sizes: np.ndarray, answers: np.ndarray, least_cosine: float, verbatim: float,
+            rarest: np.ndarray, padded: np.ndarray, sizes: np.ndarray, answers: np.ndarray, least_cosine: float, verbatim: float,
             paraphrase: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, part and similarity of every confirmed find among some texts."""
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
@@ -199,9 +220,24 @@ def _search(ids: np.ndarray, starts: np.ndarray, weight: np.ndarray, space: np.n
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         row, item = np.nonzero(vectors @ latent.T >= least_cosine)
         found.append(np.stack([part[row], item], 1))
-    row, part = np.concatenate(found).T
-    owner = text[word[row]]
-    begin = starts[:-1][owner] + (window[row] - base[owner] - 1) * STRIDE - STRIDE // 2
+
+    def reach(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text of each window, and where its surroundings begin."""
+        owner = text[word[row]]
+        return owner, starts[:-1][owner] + (window[row] - base[owner] - 1) * STRIDE - STRIDE // 2
+
+    at, part = _sharing_rarest(ids[word], rarest)
+    at = first[np.searchsorted(first, at, "right") - 1]
+    for i in range(0, len(at), 4096):
+        row, p = at[i:i + 4096], part[i:i + 4096]
+        owner, begin = reach(row)
+        near = begin[:, None] + np.arange(WINDOW + STRIDE)
+        inside = (near >= starts[:-1][owner][:, None]) & (near < starts[1:][owner][:, None])
+        both = ((ids[np.clip(near, 0, len(ids) - 1)] == rarest[1][p][:, None]) & inside).any(1)
+        found.append(np.stack([row[both], p[both]], 1))
+    pairs = np.concatenate(found)
+    row, part = np.divmod(np.unique(pairs[:, 0] * len(sizes) + pairs[:, 1]), len(sizes))
+    owner, begin = reach(row)
     out = []
     for i in range(0, len(row), 2048):
         b, o, p = begin[i:i + 2048], owner[i:i + 2048], part[i:i + 2048]
@@ -246,7 +282,8 @@ def _sweep(docs: DataFrame, bench: Benchmark, key: str, text: str, rank: int, le
         padded[i, :len(part)] = part
         answers[i, :n] = part[len(part) - n:]
     sizes = np.array([len(p) for p in bench.parts])
-    shared = spark.sparkContext.broadcast((weight > 0, space, latent, padded, sizes, answers, np.array(bench.items)))
+    rarest = _rarest_words(bench.parts, rarity)
+    shared = spark.sparkContext.broadcast((weight > 0, space, latent, rarest, padded, sizes, answers, np.array(bench.items)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *tables, items = shared.value
@@ -276,9 +313,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     kind = docs.schema[key].dataType.simpleString()
     leaks = spark.createDataFrame([], f"`{key}` {kind}, item_id long, similarity double")
     rows = benchmark.select(F.col(item).cast("long").alias("item"), F.col(item_text).alias("text")).where("item is not null")
-    table = rows.distinct().toArrow().sort_by([("item", "ascending"), ("text", "ascending")])
-    for i in range(0, len(table), ITEMS_PER_SWEEP):
-        bench = _benchmark(table.slice(i, ITEMS_PER_SWEEP), answer_words)
+    rows = stored(rows.distinct())
+    sweeps = -(-rows.count() // ITEMS_PER_SWEEP)
+    for i in range(sweeps):
+        # Only the items of one sweep are on the driver at a time.
+        table = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(sweeps)) == i).toArrow()
+        bench = _benchmark(table.sort_by([("item", "ascending"), ("text", "ascending")]), answer_words)
         if bench.parts:
             leaks = leaks.unionByName(_sweep(docs, bench, key, text, rank, least_cosine, verbatim, paraphrase))
     return leaks.groupBy(key, "item_id").agg(F.max("similarity").alias("similarity"))
