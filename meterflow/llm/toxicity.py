@@ -9,12 +9,13 @@ overlap by half and cover the whole text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.tables import map_batches
@@ -254,20 +255,32 @@ def _calibrate(model: ToxicityModel, logits: np.ndarray, toxic: np.ndarray) -> N
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id",
-                 most_per_class: int = 1000, longest: int = 50_000) -> ToxicityModel:
+                 most_per_class: int = 1000, most_characters: int = 5_000_000) -> ToxicityModel:
     """Train on the texts of at most ``most_per_class`` labels of each class.
 
     Labels are drawn in the order of their keys' hashes, so the same rows give
-    the same sample.  Null labels and texts, and texts of over ``longest``
-    characters, are left out.
+    the same sample.  A class takes no further text once it has
+    ``most_characters``; texts are read whole, however long.  Null labels and
+    texts are left out.  The sample is bounded, so one task trains on it, and
+    Spark repeats that task elsewhere if its executor is lost.
     """
     rows = labels.select(F.col(key), F.col(toxic).alias("toxic")).where(F.col("toxic").isin(0, 1)).distinct()
     drawn = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64(key), key).limit(most_per_class) for k in (0, 1)]
     # A few thousand rows at most, so the texts are not shuffled to meet them.
-    sample = (docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(drawn[0].unionByName(drawn[1])), key)
-              .where(F.length("text") <= longest).select(key, "text", "toxic").toArrow().sort_by([(key, "ascending")]))
-    texts = pa.concat_arrays(sample.column("text").chunks) if len(sample) else pa.array([], pa.string())
-    return fit_texts(texts, sample.column("toxic").to_numpy())
+    sample = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+              .join(F.broadcast(drawn[0].unionByName(drawn[1]).withColumnRenamed(key, "key")), "key").where("text is not null"))
+    earlier = Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key", "text").rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0))
+    sample = sample.withColumn("taken", taken).where(F.col("taken") < most_characters).select("key", "text", "toxic")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            rows = pa.Table.from_batches(parts).sort_by([("key", "ascending"), ("text", "ascending")])
+            model = fit_texts(pa.concat_arrays(rows.column("text").chunks), rows.column("toxic").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((model.keys, model.weights))], pa.binary())], names=["model"])
+
+    trained = sample.repartition(1).transform(map_batches, run, "model binary").first()
+    return ToxicityModel(*pickle.loads(trained["model"])) if trained else fit_texts(pa.array([], pa.string()), np.zeros(0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
