@@ -7,8 +7,9 @@ arrays.  Where a state meets a class decides where a piece begins: a run of lett
 numbers or other characters with the space before it, a contraction such as ``'ll``, or
 the blanks that are left over.
 
-Each different piece is merged once and then remembered.  Tokens come with the byte at
-which each one ends, so any span of them can be decoded or found in the text.
+Each different piece is merged once and then remembered.  New pieces of one length are
+merged side by side, each step joining one pair in every piece.  Tokens come with the byte
+at which each one ends, so any span of them can be decoded or found in the text.
 """
 
 from __future__ import annotations
@@ -47,8 +48,12 @@ NEW_NUMBERS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16
 # Characters that are scanned side by side.
 WIDTH = 256
 # Characters of text cut at a time, and encoded pieces that a Python worker remembers before it starts afresh.
-CHUNK_CHARS = 500_000
+CHUNK_CHARS = 2_000_000
 REMEMBERED = 200_000
+# Bytes of the longest pieces that are merged side by side; longer ones are rare and merged one by one.
+SIDE_BY_SIDE = 1 << 6
+# In place of a rank where two tokens form none; above all ranks, and with the place of a pair still an int32.
+NO_RANK = 1 << 24
 
 
 @lru_cache(maxsize=1)
@@ -125,6 +130,49 @@ def cut(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
     return joined, np.flatnonzero(begins), bounds
 
 
+class PairRanks:
+    """Ranks of the tokens that two neighbouring tokens form, looked up for whole arrays of pairs."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = max(ranks.values()) + 1
+        found = [(ranks[token[:i]] * self.tokens + ranks[token[i:]], rank) for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+        keys, values = np.array(found, np.int64).reshape(-1, 2).T
+        # A hash table with at least three free slots for each pair; a pair whose slot is taken goes to the next free one.
+        self.bits = max(4 * len(keys), 16).bit_length()
+        self.keys, self.values = np.full(1 << self.bits, -1, np.int64), np.full(1 << self.bits, NO_RANK, np.int32)
+        slots = self._slots(keys)
+        while len(keys):
+            free = np.flatnonzero(self.keys[slots] < 0)
+            self.keys[slots[free]] = keys[free]
+            placed = self.keys[slots] == keys
+            self.values[slots[placed]] = values[placed]
+            keys, values, slots = keys[~placed], values[~placed], self._next(slots[~placed])
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _next(self, slots: np.ndarray) -> np.ndarray:
+        return (slots + 1) & ((1 << self.bits) - 1)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left.astype(np.int64) * self.tokens + right
+        slots = self._slots(keys)
+        there = self.keys[slots]
+        hit = there == keys
+        out = np.where(hit, self.values[slots], np.int32(NO_RANK))
+        sought = np.flatnonzero(~hit & (there >= 0))
+        slots = slots[sought]
+        while len(sought):
+            slots = self._next(slots)
+            there = self.keys[slots]
+            hit = there == keys[sought]
+            out[sought[hit]] = self.values[slots[hit]]
+            more = ~hit & (there >= 0)
+            sought, slots = sought[more], slots[more]
+        return out
+
+
 class RankCodec:
     """Encoder and decoder by a file of tokens and their merge ranks."""
 
@@ -138,6 +186,8 @@ class RankCodec:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
         self.known: dict[str, bytes] = {}
+        self.pair_ranks = PairRanks(self.ranks)
+        self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
 
     def merge(self, piece: bytes) -> list[int]:
         """Tokens of one piece: the neighbours that form the lowest rank are joined first, the leftmost of equal ones."""
@@ -162,6 +212,51 @@ class RankCodec:
                 heappush(pairs, (rank, h, stop))
         return [ranks[piece[i:stop]] for i, stop in enumerate(end) if stop]
 
+    def merge_side_by_side(self, pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tokens of pieces of one length: the numbers of pieces with equally many tokens, and a row of tokens for each."""
+        at, size = np.arange(len(pieces)), len(pieces[0])
+        whole = np.array([self.ranks.get(piece, -1) for piece in pieces])
+        yield at[whole >= 0], whole[whole >= 0, None]
+        at = at[whole < 0]
+        # One row for each place, so that a step over all pieces runs along memory.
+        parts = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8).reshape(-1, size)[at].T]
+        ranks = self.pair_ranks(parts[:-1].ravel(), parts[1:].ravel()).reshape(size - 1, len(at))
+        places = np.arange(size, dtype=np.int32)[:, None]
+        while len(at) and len(ranks):
+            # The lowest rank, and the leftmost place that has it.
+            lowest = (ranks * np.int32(SIDE_BY_SIDE) + places[:len(ranks)]).min(0)
+            best, place = lowest // SIDE_BY_SIDE, lowest % SIDE_BY_SIDE
+            done = best == NO_RANK
+            if done.any():
+                yield at[done], parts[:, done].T
+                at, parts, ranks, best, place = at[~done], parts[:, ~done], ranks[:, ~done], best[~done], place[~done]
+            after = places[:len(ranks)] > place
+            parts = np.where(after, parts[1:], parts[:-1])
+            column = np.arange(len(at))
+            parts[place, column] = best
+            ranks = np.where(after[1:], ranks[1:], ranks[:-1])
+            for left in (place - 1, place):
+                inside = np.flatnonzero((left >= 0) & (left < len(ranks)))
+                i, k = left[inside], column[inside]
+                ranks[i, k] = self.pair_ranks(parts[i, k], parts[i + 1, k])
+        yield at, parts.T
+
+    def learn(self, pieces: set[str]) -> None:
+        """Remember the tokens of new pieces."""
+        by_size: dict[int, tuple[list[str], list[bytes]]] = {}
+        for piece in pieces:
+            spelled = piece.encode()
+            if len(spelled) > SIDE_BY_SIDE:
+                self.known[piece] = np.array(self.merge(spelled), np.int32).tobytes()
+            else:
+                names, same = by_size.setdefault(len(spelled), ([], []))
+                names.append(piece)
+                same.append(spelled)
+        for names, same in by_size.values():
+            for at, tokens in self.merge_side_by_side(same):
+                packed, step = tokens.astype(np.int32).tobytes(), 4 * tokens.shape[1]
+                self.known.update((names[k], packed[i * step:(i + 1) * step]) for i, k in enumerate(at.tolist()))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Tokens of each text as packed 32-bit integers."""
         if len(self.known) > REMEMBERED:
@@ -170,8 +265,7 @@ class RankCodec:
         at = begins.tolist()
         pieces = [joined[a:b] for a, b in zip(at, at[1:], strict=False)]
         known = self.known
-        for piece in set(pieces).difference(known):
-            known[piece] = np.array(self.merge(piece.encode()), np.int32).tobytes()
+        self.learn(set(pieces).difference(known))
         firsts = np.searchsorted(begins, bounds).tolist()
         # The last piece of a text is the mark at its end.
         return [b"".join(map(known.__getitem__, pieces[a:b - 1])) for a, b in zip(firsts, firsts[1:], strict=False)]

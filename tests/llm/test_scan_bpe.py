@@ -72,3 +72,13 @@ def test_classes_of_characters_equal_the_library():
         single = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
         matched = single.decode(single.encode_ordinary("".join(characters)))
         assert set(matched) == {c for c in characters if classes[ord(c)] in own}
+
+
+def test_pieces_merged_side_by_side_equal_those_merged_alone():
+    codec = scan_bpe.RankCodec(scan_bpe.default_ranks())
+    pieces = {p for text in strange_texts(3, 2000, 70) for p in text.split() if p} | {"the", " everything", "a" * 63, "a" * 64, "ab" * 40}
+    codec.learn(pieces)
+    assert {p: np.frombuffer(t, np.int32).tolist() for p, t in codec.known.items()} == {p: codec.merge(p.encode()) for p in pieces}
+    # An empty table of pairs still answers: no two single bytes form a token.
+    alone = scan_bpe.PairRanks({bytes([b]): b for b in range(256)})
+    assert alone(np.array([1, 2]), np.array([3, 4])).tolist() == [scan_bpe.NO_RANK] * 2
