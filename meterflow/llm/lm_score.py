@@ -37,9 +37,10 @@ FINE = 32
 # Variance of a word's neighbourhoods, and how many sightings the class's own neighbourhood weighs in a word's.
 SPREAD = 0.5
 PRIOR = 40
-# While training, one word in so many of every text is a target.
-TARGET_STEP = 8
+# Passes over the corpus in training; each has its share of every text's words as targets, and together they have all.
 ROUNDS = 2
+# Words in a step of gradient descent.
+STEP_WORDS = 1024
 # Words whose hidden states, and whose class probabilities, are held at a time.
 PART = 1 << 16
 BATCH = 192
@@ -140,8 +141,13 @@ def unflatten(values: np.ndarray, classes: int) -> dict[str, np.ndarray]:
     return {k: v.reshape(s).astype(np.float32) for (k, s), v in zip(parts.items(), np.split(values, sizes), strict=True)}
 
 
+def round_targets(words: int, turn: int) -> np.ndarray:
+    """Numbers of the words that round ``turn`` predicts; the rounds share all words among them."""
+    return np.arange(turn, words, ROUNDS)
+
+
 def train(docs: DataFrame, shared: Broadcast[Vocabulary], text: str = "text") -> np.ndarray:
-    """Weights trained on every text: each task trains on its rows, and Spark averages the results."""
+    """Weights trained on every word of every text: each task trains on its rows, and Spark averages the results."""
     total = int(sum(np.prod(s) for s in shapes(len(shared.value)).values()))
     weights = np.random.default_rng(3).standard_normal(total) * 0.1
     for turn in range(ROUNDS):
@@ -152,10 +158,10 @@ def train(docs: DataFrame, shared: Broadcast[Vocabulary], text: str = "text") ->
             for batch in batches:
                 for chunk in hashed_words(batch.column(0)):
                     _, classes = vocabulary.read(chunk.hashes)
-                    targets = np.arange(turn, len(classes), TARGET_STEP)
+                    targets = round_targets(len(classes), turn)
                     inputs = input_numbers(classes, chunk.hashes)
-                    for i in range(0, len(targets), 512):
-                        train_step(net, past, contexts(inputs, chunk.starts, targets[i:i + 512]), classes[targets[i:i + 512]], 0.05)
+                    for i in range(0, len(targets), STEP_WORDS):
+                        train_step(net, past, contexts(inputs, chunk.starts, targets[i:i + STEP_WORDS]), classes[targets[i:i + STEP_WORDS]], 0.05)
                     seen += len(targets)
             if seen:
                 flat = np.concatenate([v.ravel() for v in net.values()]).astype(np.float64)
