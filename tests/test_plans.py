@@ -32,3 +32,14 @@ def test_partition_counts_come_from_footers(spark):
     plan = jobs.run_list_partitions(spark, data_dir)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "PushedAggregation: [COUNT(*)]" in plan and "PushedGroupBy: [chunk]" in plan, plan
+
+
+def test_only_the_rollup_that_is_read_is_built(spark, scratch):
+    from meterflow.schema import MESSAGES, READINGS
+    from meterflow.sources.store import folder_exists
+    spark.sql("select 'm1' meter_id, timestamp'2025-02-01 10:00:00' timestamp, 1D power, 2D voltage, 3D current, 50D frequency, 4D energy"
+              ).to(READINGS).write.parquet(f"{scratch}/readings.parquet")
+    spark.createDataFrame([], MESSAGES).write.parquet(f"{scratch}/meter_messages.parquet")
+    ws = jobs.Workspace(spark, scratch)
+    assert ws.frame("1 day").count() == 1
+    assert [w for w in ("15 minutes", "1 hour", "1 day") if folder_exists(spark, ws.stored().rollup_path(w))] == ["1 day"]
