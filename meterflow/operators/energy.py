@@ -25,7 +25,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.numeric import BIG, cents, round_ratio
+from meterflow.functions.numeric import BIG, cents, measure_ratio, round_ratio
 from meterflow.functions.timefn import local_hour, micros, to_instant, ts_lit, width_seconds
 from meterflow.operators.reports import pivot_by_label
 from meterflow.sources.store import since
@@ -230,7 +230,7 @@ def derive_current(readings: DataFrame) -> DataFrame:
     Null when either is null or the voltage is 0.
     """
     return readings.select("meter_id", "timestamp",
-                           round_ratio(cents("power"), cents("voltage"), 2).alias("current"))
+                           measure_ratio("power", "voltage", 2).alias("current"))
 
 
 def band_of(hour: F.Column) -> F.Column:
