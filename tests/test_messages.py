@@ -120,3 +120,16 @@ def test_a_body_may_repeat_a_key(spark):
     msgs = messages_df(spark, [(1, "energy/meters/1", extra, "2024-01-10 10:00"), (2, "energy/meters/1", power, "2024-01-10 10:05")])
     assert [r.power for r in msg.decode_messages(msgs).orderBy("seq").collect()] == [600.0, 7.5]
     assert msg.reject_messages(msgs).count() == 0
+
+
+def test_simple_and_other_bodies_are_judged_alike(spark):
+    # Bodies made up for the test.
+    rest = '"timestamp": "2025-02-04T11:43:31+00:00", "power": 1.5, "voltage": 2.5, "current": 3, "frequency": 50, "energy": 1'
+    bodies = {
+        '{"meter_id": "a", %s}': "accepted", '{"meter_id": "a}", %s}': "accepted", '{"meter_id": "a", "fw": 1, %s}': "accepted",
+        '{"meter_id": 5, %s}': "bad_type", '{"meter_id": 5, "fw": 1, %s}': "bad_type", '{"meter_id": "a", "meter_id": 5, %s}': "bad_type",
+        '{"meter_id": "a", %s} {}': "bad_json", '7 {"meter_id": "a", %s}': "bad_json", "{'meter_id': 'a', %s}": "bad_json", '{"id": "a", %s}': "missing_key",
+    }
+    rows = [(i, "energy/meters/a", (body % rest).encode(), None) for i, body in enumerate(bodies)]
+    found = msg.classify_messages(spark.createDataFrame(rows, "seq long, topic string, payload binary, received_at timestamp"))
+    assert [r.outcome for r in found.orderBy("seq").collect()] == list(bodies.values())
