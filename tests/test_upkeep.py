@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.operators import rollups
 from meterflow.plans import jobs
@@ -89,3 +90,19 @@ def test_only_changed_buckets_are_computed_again(spark, scratch, history):
     assert wh.roll_up_changes() == (2, 6)
     store.compact_partitions(spark, wh.readings_path)
     assert wh.roll_up_changes() == (0, 0)
+
+
+def test_a_week_of_the_feed_is_decoded_by_many_tasks(spark, scratch, monkeypatch):
+    # Made-up bodies in one partition, as a week of a feed lies in few files.
+    feed = spark.range(0, 800, 1, 1).selectExpr("id seq", "'energy/meters/7' topic", "cast('{}' as binary) payload", "timestamp'2024-01-10' received_at")
+    tasks = []
+    monkeypatch.setattr(Warehouse, "ingest", lambda wh, lot: tasks.extend(lot.groupBy(F.spark_partition_id()).count().collect()))
+    monkeypatch.setattr(Warehouse, "roll_up_changes", lambda wh: (0, 0))
+    monkeypatch.setattr(store, "compact_partitions", lambda *args: spark.createDataFrame([], "compacted boolean"))
+    wh = Warehouse(spark, scratch)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.upkeep_run(wh, feed, "2024-01-15T00:00:00+00:00")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) == 8 and sum(r["count"] for r in tasks) == 800
