@@ -105,12 +105,17 @@ def ingest_message_stream(spark: SparkSession, feed: DataFrame, table_path: str,
 
 def append_first_seen(spark: SparkSession, decoded: DataFrame, sink_path: str) -> None:
     """Append the lowest-``seq`` row of each key not yet in the sink (partitioned by UTC day)."""
-    rows = lowest_seq_per_key(decoded).withColumn("chunk", chunk_of("timestamp", "1 day"))
-    if folder_exists(spark, sink_path):
-        seen = read_partitions(spark, sink_path, FIRST_SEEN, "chunk", touched_chunks(decoded, "1 day")).select("chunk", *KEY)
-        rows = rows.join(seen, ["chunk", *KEY], "left_anti")
-    (rows.select("seq", *READING_COLUMNS, "chunk").hint("rebalance", "chunk")
-     .write.mode("append").partitionBy("chunk").parquet(sink_path))
+    # Both the list of touched days and the append need the readings, which are costly to decode.
+    decoded = decoded.persist()
+    try:
+        rows = lowest_seq_per_key(decoded).withColumn("chunk", chunk_of("timestamp", "1 day"))
+        if folder_exists(spark, sink_path):
+            seen = read_partitions(spark, sink_path, FIRST_SEEN, "chunk", touched_chunks(decoded, "1 day")).select("chunk", *KEY)
+            rows = rows.join(seen, ["chunk", *KEY], "left_anti")
+        (rows.select("seq", *READING_COLUMNS, "chunk").hint("rebalance", "chunk")
+         .write.mode("append").partitionBy("chunk").parquet(sink_path))
+    finally:
+        decoded.unpersist()
 
 
 def dedup_stream(spark: SparkSession, feed: DataFrame, sink_path: str, checkpoint: str,

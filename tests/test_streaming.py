@@ -226,3 +226,18 @@ def test_exact_kpis_do_not_depend_on_batches_or_restarts(spark, scratch):
         first_mark.select("batch", F.concat("part", F.lit("z")).alias("part")).write.mode("append").parquet(f"{out}/marks")
         assert sum(r.new_rows for r in kpis.read_exact_kpis(spark, out, history).collect()) == 66
     assert results[0] == results[1]
+
+
+def test_a_micro_batch_is_decoded_once(spark, scratch):
+    decoded_rows = spark.sparkContext.accumulator(0)
+
+    def count(meter):
+        decoded_rows.add(1)
+        return meter
+
+    readings = readings_df(spark, [(str(i), "2024-01-10 10:00", 1.0, 230.0, 1.0, 50.0, 1.0) for i in range(20)])
+    decoded = readings.select(F.monotonically_increasing_id().alias("seq"), F.udf(count, "string")("meter_id").alias("meter_id"), *READING_COLUMNS[1:])
+    for _ in range(2):
+        ingest.append_first_seen(spark, decoded, f"{scratch}/sink")
+    assert decoded_rows.value == 40
+    assert ingest.read_first_seen(spark, f"{scratch}/sink").count() == 20
