@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from meterflow.sources import messages as msg
 from helpers import body, messages_df, naive, readings_df
 
@@ -133,3 +135,25 @@ def test_simple_and_other_bodies_are_judged_alike(spark):
     rows = [(i, "energy/meters/a", (body % rest).encode(), None) for i, body in enumerate(bodies)]
     found = msg.classify_messages(spark.createDataFrame(rows, "seq long, topic string, payload binary, received_at timestamp"))
     assert [r.outcome for r in found.orderBy("seq").collect()] == list(bodies.values())
+
+
+def test_ordinary_bodies_decode_like_any_other_spelling(spark):
+    # Made up for the test: instants and numbers at the edge of what the quick pattern takes.
+    instants = ["2025-02-01T00:00:00+00:00", "2025-02-01T02:30:00.5+02:30", "2025-02-01T00:00:00.123456Z", "2025-02-01T00:00:00-00:00",
+                "2025-02-30T00:00:00+00:00", "2025-02-01T24:00:00Z", "2025-02-01T00:00:60Z", "2025-02-01T00:00:00+19:00",
+                "2025-02-01T00:00:00+02:75", "2025-13-01T00:00:00Z", "0000-01-01T00:00:00Z", "2025-02-01T00:00:00+18:00"]
+    numbers = ["0", "-1.5", "0.1", "999999999999999.99", "12345.678901234567890123", "7", "-20"]
+    body = '{{"meter_id": "{}", "timestamp": "{}", "power": {}, "voltage": 1, "current": 2.50, "frequency": 50, "energy": 0.0}}'
+    bodies = [body.format("7 [a]", t, "1.5") for t in instants] + [body.format("", instants[0], n) for n in numbers]
+    rows = [(i, "energy/meters/7", bytearray((b + end).encode())) for i, b in enumerate(bodies) for end in ("", " ")]
+    decoded = msg.classify_messages(spark.createDataFrame(rows, "seq long, topic string, payload binary"))
+    decoded = decoded.withColumn("timestamp", F.unix_micros("timestamp"))
+    plain = decoded.where(F.expr("cast(payload as string)").rlike(msg.PLAIN_BODY)).drop("payload")
+    assert plain.count() == len(bodies)
+    other = decoded.where("endswith(cast(payload as string), ' ')").drop("payload")
+    assert sorted(map(str, plain.collect())) == sorted(map(str, other.collect()))
+
+
+def test_exported_readings_are_ordinary_bodies(spark):
+    row = spark.sql("SELECT '7' meter_id, timestamp'2025-02-01 00:00:00.25' timestamp, 1.5D power, 230D voltage, -2D current, 50D frequency, 9D energy")
+    assert msg.encode_messages(row).where(F.col("value").rlike(msg.PLAIN_BODY)).count() == 1
