@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.timefn import chunk_of
 from meterflow.schema import DECODED, KEY, MESSAGES, READING_COLUMNS
-from meterflow.sources.messages import decode_messages
+from meterflow.sources.messages import decode_messages, spread_messages
 from meterflow.sources.store import folder_exists, ingest_message_batch, lowest_seq_per_key, read_partitions, touched_chunks
 
 INTERVAL = "2 seconds"
@@ -48,12 +48,12 @@ def read_landing(spark: SparkSession, landing_dir: str, slices_per_batch: int |
 
 
 def landed_messages(spark: SparkSession, marks: DataFrame) -> DataFrame:
-    """The messages of the slices that ``marks``, one micro-batch of :func:`read_landing`, names."""
+    """The messages of the slices that ``marks``, one micro-batch of :func:`read_landing`, names, spread over all tasks."""
     slices: dict[str, list[int]] = {}
     for path, number in marks.collect():
         slices.setdefault(path, []).append(number)
     parts = [read_partitions(spark, path, LANDED, "slice", numbers).select(*MESSAGES.names) for path, numbers in slices.items()]
-    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], MESSAGES))
+    return spread_messages(reduce(DataFrame.unionByName, parts, spark.createDataFrame([], MESSAGES)))
 
 
 def capture_slices(messages: DataFrame, fewest: int = 8, rows_per_slice: int = 2_000_000) -> int:

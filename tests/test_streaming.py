@@ -228,6 +228,20 @@ def test_exact_kpis_do_not_depend_on_batches_or_restarts(spark, scratch):
     assert results[0] == results[1]
 
 
+def test_a_slice_in_one_file_is_decoded_by_many_tasks(spark, scratch):
+    # Made-up bodies, landed by a single task.
+    feed = spark.range(0, 800, 1, 1).selectExpr("id seq", "'energy/meters/7' topic", "cast('{}' as binary) payload", "timestamp'2024-01-10' received_at")
+    ingest.replay_capture(spark, feed, f"{scratch}/landing", 1)
+    marks = spark.read.schema(ingest.MARKS).parquet(f"{scratch}/landing/marks")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = ingest.landed_messages(spark, marks).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(r["count"] for r in spread) == 800
+    assert len(spread) == 8 and max(r["count"] for r in spread) < 200
+
+
 def test_a_micro_batch_is_decoded_once(spark, scratch):
     decoded_rows = spark.sparkContext.accumulator(0)
 
